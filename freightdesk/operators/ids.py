@@ -1,14 +1,14 @@
 """Surrogate ids: unique, gap-free, increasing after the largest stored id.
 
-The rows are first checkpointed, so their partitions and the order inside
-each partition are fixed.  Each row's position inside its partition comes
+The rows are first materialised (written as Parquet and read back), so
+their partitions and the order inside each partition are fixed.  Each row's position inside its partition comes
 from ``monotonically_increasing_id`` (partition index in the upper bits, row
 number in the lower 33), the per-partition row counts are aggregated (one
 row per partition: bounded by the partition count, not by the data), and a
 running offset per partition is broadcast back.  No window runs over all
 rows, nothing but the partition counts reaches the driver, and an id never
 changes when the rows are read again, because they are read from the
-checkpoint.
+written copy.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ def max_id(table: DataFrame, id_col: str) -> int:
 def assign_ids(df: DataFrame, start: int, id_col: str, stable: bool = True) -> DataFrame:
     """Prepend ``id_col`` holding ``start + 1, start + 2, ...`` to every row.
 
-    With ``stable`` the input is checkpointed first; pass ``stable=False``
-    only for an input that is already a checkpoint or a written table.
+    With ``stable`` the input is materialised first; pass ``stable=False``
+    only for an input that is already a written table.
     """
     spark = df.sparkSession
     base = materialize(df) if stable else df

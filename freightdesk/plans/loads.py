@@ -130,8 +130,8 @@ def run_load(kind: Kind, spec: LoadSpec, staged: DataFrame, header: DataFrame,
         insert = insert_cost_lines if spec.fee_rules else insert_children
 
         def child_step():
-            return materialize(insert(staged, new_header, child, spec, max_id(child, cid),
-                                      parent_cols=log_cols))
+            return insert(staged, new_header, child, spec, max_id(child, cid),
+                          parent_cols=log_cols)
 
         children = _run_step(s3, child_step, spec.fail_fast)
         if children is None:

@@ -2,8 +2,9 @@
 
 Loads cut their lineage at step boundaries so that surrogate ids, once
 given, never change and a lost executor never forces a recomputation of
-earlier steps.  They do so with ``DataFrame.checkpoint`` into the folder the
-cluster names in ``spark.checkpoint.dir`` (a shared file system), and write
+earlier steps.  They do so by writing each step's rows as Parquet into the
+folder the cluster names in ``spark.checkpoint.dir`` (a shared file
+system) and reading them back, and write
 their result tables under ``spark.freightdesk.output.dir`` or, when that is
 unset, next to the checkpoints.  A folder under ``/tmp`` is only made for a
 local-mode session that names no checkpoint folder.
@@ -42,9 +43,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return the stable copy."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as Parquet under the checkpoint folder and return the stable copy.
+
+    One write job, then a lazy columnar read: unlike an eager ``checkpoint``
+    the plan is not computed twice, and the copy survives lost executors.
+    Reading the same files again gives the same partitions in the same
+    order, which keeps surrogate ids assigned over the copy stable.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/freightdesk-steps/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_root(spark: SparkSession) -> str:
