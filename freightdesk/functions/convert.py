@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 TEXT_LENGTH = 255
 DATE_PATTERN = "d.M.yyyy[ H:mm[:ss]]"
 
-INT_RE = r"^ *[+-]?[0-9]+ *$"
 NUMBER_RE = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 DATE_RE = r"^[0-9]{1,2}[.][0-9]{1,2}[.][0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
 
@@ -69,13 +68,14 @@ def _fail(c: Column, type_name: str) -> Column:
     )
 
 
-def _checked(c: Column, ok: Column, value: Column, type_name: str) -> Column:
-    """``value`` for a valid cell, NULL for a blank one, an error otherwise."""
-    return (
-        F.when(is_blank(c), F.lit(None))
-        .when(ok & value.isNotNull(), value)
-        .otherwise(_fail(c, type_name))
-    )
+def _checked(c: Column, value: Column, type_name: str) -> Column:
+    """``value`` (NULL when the cell does not convert); NULL for a blank cell;
+    an error for any other cell whose ``value`` is NULL.
+
+    ``value`` is evaluated once per cell: ``coalesce`` only looks at the
+    blank test and the error when the conversion gave nothing.
+    """
+    return F.coalesce(value, F.when(F.trim(c) != "", _fail(c, type_name)))
 
 
 def to_text(c: Column | str, length: int = TEXT_LENGTH) -> Column:
@@ -84,27 +84,62 @@ def to_text(c: Column | str, length: int = TEXT_LENGTH) -> Column:
     return F.when(F.trim(c) != "", F.substring(c, 1, length))
 
 
+def int_value(c: Column, dtype: T.DataType = T.IntegerType()) -> Column:
+    """The integer a cell denotes, or NULL (ANSI rules: '1.0' and '1 234' give NULL)."""
+    return F.trim(c).try_cast(dtype)
+
+
 def to_int(c: Column | str, dtype: T.DataType = T.IntegerType()) -> Column:
     """Signed decimal integer with optional surrounding spaces ('007' is 7)."""
     c = _col(c)
-    value = F.trim(c).try_cast(dtype)
-    return _checked(c, c.rlike(INT_RE), value, dtype.simpleString())
+    return _checked(c, int_value(c, dtype), dtype.simpleString())
+
+
+def float_value(c: Column, dtype: T.DataType = T.DoubleType()) -> Column:
+    """The finite number a cell denotes with a decimal comma, or NULL."""
+    dotted = F.translate(c, ",", ".")
+    v = F.when(dotted.rlike(NUMBER_RE), F.trim(dotted).try_cast(dtype))
+    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 
 def to_float(c: Column | str, dtype: T.DataType = T.DoubleType()) -> Column:
     """Finite decimal number whose separator may be a comma ('1,5' is 1.5)."""
     c = _col(c)
-    dotted = F.translate(c, ",", ".")
-    value = F.trim(dotted).try_cast(dtype)
-    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return _checked(c, dotted.rlike(NUMBER_RE) & finite, value, dtype.simpleString())
+    return _checked(c, float_value(c, dtype), dtype.simpleString())
+
+
+def decimal_value(c: Column, dtype: T.DecimalType = T.DecimalType(18, 0)) -> Column:
+    """The decimal a cell denotes, rounded half away from zero, or NULL."""
+    return F.when(c.rlike(NUMBER_RE), F.trim(c).try_cast(dtype))
 
 
 def to_decimal(c: Column | str, dtype: T.DecimalType = T.DecimalType(18, 0)) -> Column:
     """Decimal number rounded half away from zero to the type's scale."""
     c = _col(c)
-    value = F.trim(c).try_cast(dtype)
-    return _checked(c, c.rlike(NUMBER_RE), value, dtype.simpleString())
+    return _checked(c, decimal_value(c, dtype), dtype.simpleString())
+
+
+def datetime_value(c: Column, dtype: T.DataType = T.TimestampNTZType(),
+                   pattern: str = DATE_PATTERN, regex: str | None = DATE_RE,
+                   check_only: bool = False) -> Column:
+    """The zone-free timestamp a cell denotes day first, or NULL.
+
+    The wall-clock value is parsed without a time zone.  A cell that matches
+    the shape but names no real date (31.02) fails the parse under ANSI
+    rules; ``check_only`` parses leniently instead, for validity tests.
+    """
+    trimmed = F.trim(c)
+    if check_only:
+        parsed = F.try_to_timestamp(trimmed, F.lit(pattern))
+    else:
+        parsed = F.to_timestamp_ntz(trimmed, F.lit(pattern))
+    if regex:
+        parsed = F.when(trimmed.rlike(regex), parsed)
+    if isinstance(dtype, T.DateType):
+        return parsed.cast(T.DateType())
+    if isinstance(dtype, T.TimestampType) or check_only:
+        return parsed.cast(dtype)
+    return parsed
 
 
 def to_datetime(
@@ -115,27 +150,22 @@ def to_datetime(
 ) -> Column:
     """Zone-free timestamp read day first ('15.05.2012 9:05')."""
     c = _col(c)
-    trimmed = F.trim(c)
-    ok = trimmed.rlike(regex) if regex else F.lit(True)
-    parsed = F.when(ok, F.to_timestamp_ntz(trimmed, F.lit(pattern)))
-    if isinstance(dtype, T.DateType):
-        parsed = parsed.cast(T.DateType())
-    elif isinstance(dtype, T.TimestampType):
-        parsed = parsed.cast(T.TimestampType())
-    return _checked(c, ok, parsed, dtype.simpleString())
+    return _checked(c, datetime_value(c, dtype, pattern, regex), dtype.simpleString())
+
+
+def bit_value(c: Column) -> Column:
+    """'true', 'false', or an integer where non-zero is true; NULL otherwise."""
+    low = F.lower(F.trim(c))
+    as_int = F.trim(c).try_cast(T.LongType())
+    return (F.when(low == "true", F.lit(True))
+            .when(low == "false", F.lit(False))
+            .when(as_int.isNotNull(), as_int != 0))
 
 
 def to_bit(c: Column | str) -> Column:
     """'true', 'false', or an integer where non-zero is true."""
     c = _col(c)
-    low = F.lower(F.trim(c))
-    as_int = F.trim(c).try_cast(T.LongType())
-    value = (
-        F.when(low == "true", F.lit(True))
-        .when(low == "false", F.lit(False))
-        .when(c.rlike(INT_RE) & as_int.isNotNull(), as_int != 0)
-    )
-    return _checked(c, value.isNotNull(), value, "boolean")
+    return _checked(c, bit_value(c), "boolean")
 
 
 def text_length(field: T.StructField) -> int:
@@ -173,28 +203,19 @@ def convertible(c: Column | str, dtype: T.DataType,
     if isinstance(dtype, T.StringType):
         return F.lit(True)
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        ok = c.rlike(INT_RE) & F.trim(c).try_cast(dtype).isNotNull()
+        v = int_value(c, dtype)
     elif isinstance(dtype, (T.DoubleType, T.FloatType)):
-        dotted = F.translate(c, ",", ".")
-        v = F.trim(dotted).try_cast(dtype)
-        ok = dotted.rlike(NUMBER_RE) & v.isNotNull() & ~F.isnan(v) & (
-            F.abs(v) != F.lit(float("inf")))
+        v = float_value(c, dtype)
     elif isinstance(dtype, T.DecimalType):
-        ok = c.rlike(NUMBER_RE) & F.trim(c).try_cast(dtype).isNotNull()
+        v = decimal_value(c, dtype)
     elif isinstance(dtype, (T.TimestampNTZType, T.TimestampType, T.DateType)):
-        trimmed = F.trim(c)
-        if date_pattern == DATE_PATTERN:
-            ok = trimmed.rlike(DATE_RE) & F.try_to_timestamp(
-                trimmed, F.lit(date_pattern)).isNotNull()
-        else:
-            ok = F.try_to_timestamp(trimmed, F.lit(date_pattern)).isNotNull()
+        regex = DATE_RE if date_pattern == DATE_PATTERN else None
+        v = datetime_value(c, dtype, date_pattern, regex, check_only=True)
     elif isinstance(dtype, T.BooleanType):
-        low = F.lower(F.trim(c))
-        ok = low.isin("true", "false") | (
-            c.rlike(INT_RE) & F.trim(c).try_cast(T.LongType()).isNotNull())
+        v = bit_value(c)
     else:
-        ok = blank_to_null(c).try_cast(dtype).isNotNull()
-    return is_blank(c) | F.coalesce(ok, F.lit(False))
+        v = blank_to_null(c).try_cast(dtype)
+    return is_blank(c) | v.isNotNull()
 
 
 def qcol(name: str) -> Column:

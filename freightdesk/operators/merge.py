@@ -182,33 +182,41 @@ def rows_with_ids(df: DataFrame, target: DataFrame, id_col: str, start: int | No
 
 # -- steps ------------------------------------------------------------------
 
-def insert_candidates(staged: DataFrame, target: DataFrame, spec: LoadSpec) -> DataFrame:
+def insert_candidates(staged: DataFrame, target: DataFrame, spec: LoadSpec,
+                      latest: DataFrame | None = None) -> DataFrame:
     """Converted header rows that the insert step adds, without ids yet.
 
-    Latest version (J1), status filter after the pick, conversion, optional
+    Latest version, status filter after the pick, conversion, optional
     de-duplication of the converted header tuple, then an anti-join on the
     business key against the stored rows.
     """
     header = spec.header
     keys = spec.key_rules
     kn = key_names(len(keys))
-    latest = latest_rows(staged, spec, status=True)
+    if latest is None:
+        latest = latest_rows(staged, spec, status=True)
     keyed = with_staged_keys(latest, keys, header, spec)
     out_cols = [r.dst_field for r in spec.header_rules]
     stored = stored_keys(target, keys, header, spec)
-    if spec.dedupe:
-        conv = keyed.select(*kn, *[converted(r, header, spec).alias(r.dst_field)
-                                   for r in spec.header_rules]).distinct()
-        fresh = new_rows(conv, stored, kn)
-        return fresh.select(*[qcol(c) for c in out_cols])
     fresh = new_rows(keyed, stored, kn)
-    return fresh.select(*[converted(r, header, spec).alias(r.dst_field) for r in spec.header_rules])
+    conv = [converted(r, header, spec).alias(r.dst_field) for r in spec.header_rules]
+    if spec.dedupe:
+        # Repeated raw header cells collapse first (map-side partial
+        # aggregation, then a shuffle that spreads the survivors), so only
+        # distinct raw tuples are converted; equal converted tuples from
+        # different raw spellings collapse in the second, smaller distinct.
+        raw = fresh.select(*[cell(r) for r in spec.header_rules]).distinct()
+        return raw.select(*conv).distinct().select(*[qcol(c) for c in out_cols])
+    return fresh.select(*conv)
 
 
 def insert_new(staged: DataFrame, target: DataFrame, spec: LoadSpec,
-               start: int | None = None) -> DataFrame:
-    """Header rows to insert, each with a fresh surrogate id (M1)."""
-    return rows_with_ids(insert_candidates(staged, target, spec), target,
+               start: int | None = None, latest: DataFrame | None = None) -> DataFrame:
+    """Header rows to insert, each with a fresh surrogate id.
+
+    ``latest`` may pass rows already picked by ``latest_rows(..., status=True)``.
+    """
+    return rows_with_ids(insert_candidates(staged, target, spec, latest), target,
                          spec.header.id_column, start)
 
 
@@ -280,15 +288,16 @@ def apply_updates(target: DataFrame, matches: DataFrame, id_col: str,
 
 
 def update_existing(staged: DataFrame, target: DataFrame, spec: LoadSpec):
-    """(new target, matched rows) for the update step (M2)."""
+    """(new target, matched rows) for the update step."""
     ups = [r.dst_field for r in spec.update_rules]
     matches = update_matches(staged, target, spec)
     return apply_updates(target, matches, spec.header.id_column, ups), matches
 
 
 def child_candidates(staged: DataFrame, parent: DataFrame, child: DataFrame, spec: LoadSpec,
-                     parent_cols: Sequence[str] = ()) -> DataFrame:
-    """Child rows to insert, converted, without ids (M3 minus M5).
+                     parent_cols: Sequence[str] = (),
+                     latest: DataFrame | None = None) -> DataFrame:
+    """Child rows to insert, converted, without ids.
 
     Latest rows find their parent's id by business key, then rows whose
     (parent id, child key) is already stored are dropped.  ``parent_cols``
@@ -298,7 +307,8 @@ def child_candidates(staged: DataFrame, parent: DataFrame, child: DataFrame, spe
     keys = spec.key_rules
     kn = key_names(len(keys))
     pid = spec.parent_id
-    latest = latest_rows(staged, spec, status=True)
+    if latest is None:
+        latest = latest_rows(staged, spec, status=True)
     keyed = with_staged_keys(latest, keys, header, spec)
     pk = stored_keys(parent, keys, header, spec,
                      extra=[qcol(header.id_column).alias(pid)] +
@@ -318,15 +328,17 @@ def child_candidates(staged: DataFrame, parent: DataFrame, child: DataFrame, spe
 
 
 def insert_children(staged: DataFrame, parent: DataFrame, child: DataFrame, spec: LoadSpec,
-                    start: int | None = None, parent_cols: Sequence[str] = ()) -> DataFrame:
-    """Child rows to insert with fresh ids (M3)."""
-    return rows_with_ids(child_candidates(staged, parent, child, spec, parent_cols), child,
-                         spec.child.id_column, start)
+                    start: int | None = None, parent_cols: Sequence[str] = (),
+                    latest: DataFrame | None = None) -> DataFrame:
+    """Child rows to insert with fresh ids."""
+    return rows_with_ids(child_candidates(staged, parent, child, spec, parent_cols, latest),
+                         child, spec.child.id_column, start)
 
 
 def cost_line_candidates(staged: DataFrame, parent: DataFrame, lines: DataFrame, spec: LoadSpec,
-                         parent_cols: Sequence[str] = ()) -> DataFrame:
-    """Fee lines to insert, without ids (M4 minus M5).
+                         parent_cols: Sequence[str] = (),
+                         latest: DataFrame | None = None) -> DataFrame:
+    """Fee lines to insert, without ids.
 
     Latest unspoiled rows join their parent by business key; the fee
     columns are unpivoted in one pass, zero fees dropped on their raw text,
@@ -340,7 +352,8 @@ def cost_line_candidates(staged: DataFrame, parent: DataFrame, lines: DataFrame,
     if not fees:
         raise ValueError(f"{spec.source}: no fee rules")
     amount_col = fees[0].dst_field
-    latest = latest_rows(staged, spec, status=True)
+    if latest is None:
+        latest = latest_rows(staged, spec, status=True)
     keyed = with_staged_keys(latest, keys, header, spec).select(
         *kn, *[cell(r).alias(f"__fee{i}") for i, r in enumerate(fees)])
     pk = stored_keys(parent, keys, header, spec,
@@ -360,10 +373,11 @@ def cost_line_candidates(staged: DataFrame, parent: DataFrame, lines: DataFrame,
 
 
 def insert_cost_lines(staged: DataFrame, parent: DataFrame, lines: DataFrame, spec: LoadSpec,
-                      start: int | None = None, parent_cols: Sequence[str] = ()) -> DataFrame:
-    """Fee lines to insert with fresh ids (M4)."""
-    return rows_with_ids(cost_line_candidates(staged, parent, lines, spec, parent_cols), lines,
-                         spec.child.id_column, start)
+                      start: int | None = None, parent_cols: Sequence[str] = (),
+                      latest: DataFrame | None = None) -> DataFrame:
+    """Fee lines to insert with fresh ids."""
+    return rows_with_ids(cost_line_candidates(staged, parent, lines, spec, parent_cols, latest),
+                         lines, spec.child.id_column, start)
 
 
 def delete_cascade(parent: DataFrame, child: DataFrame, ids: DataFrame, parent_id: str,

@@ -26,6 +26,7 @@ from freightdesk.operators.merge import (
     insert_children,
     insert_cost_lines,
     insert_new,
+    latest_rows,
     update_matches,
 )
 from freightdesk.presets import Kind
@@ -89,10 +90,6 @@ def _run_step(step: StepResult, fn, fail_fast: bool):
         return None
 
 
-def _empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0)
-
-
 def run_load(kind: Kind, spec: LoadSpec, staged: DataFrame, header: DataFrame,
              child: DataFrame | None = None) -> LoadResult:
     """Run the steps of one load of ``kind`` and return its result."""
@@ -105,8 +102,14 @@ def run_load(kind: Kind, spec: LoadSpec, staged: DataFrame, header: DataFrame,
     # Step 1: insert the latest versions of unseen documents.
     s1 = StepResult(1, kind.header, "I")
     steps.append(s1)
-    inserted = _run_step(s1, lambda: insert_new(staged, header, spec, max_id(header, idc)),
-                         spec.fail_fast)
+    picked: list[DataFrame] = []
+
+    def insert_step():
+        latest = materialize(latest_rows(staged, spec, status=True))
+        picked.append(latest)
+        return insert_new(staged, header, spec, max_id(header, idc), latest=latest)
+
+    inserted = _run_step(s1, insert_step, spec.fail_fast)
     header_after = header if inserted is None else header.unionByName(
         inserted, allowMissingColumns=True)
 
@@ -130,8 +133,9 @@ def run_load(kind: Kind, spec: LoadSpec, staged: DataFrame, header: DataFrame,
         insert = insert_cost_lines if spec.fee_rules else insert_children
 
         def child_step():
+            latest = picked[0] if picked else None
             return insert(staged, new_header, child, spec, max_id(child, cid),
-                          parent_cols=log_cols)
+                          parent_cols=log_cols, latest=latest)
 
         children = _run_step(s3, child_step, spec.fail_fast)
         if children is None:
