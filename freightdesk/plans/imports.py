@@ -52,7 +52,7 @@ def import_reports(job: Job, text: DataFrame | None = None) -> LoadResult:
     """Stage one kind's report files and load them; tables written under the run folder."""
     run = new_run_dir(job.spark, f"import-{job.kind.folder}")
     if text is None:
-        text = report_text(job.spark, job.folder)
+        text = report_text(job.spark, job.folder, job.kind.folder, keep=True)
     staged = stage_reports(job, text, run)
     result = run_load(job.kind, job.spec, staged, job.header, job.child)
     write_tables(result, run)
@@ -86,7 +86,7 @@ def import_request_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_all_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Route every report file by kind to its import; one summary row per step."""
-    text = report_text(spark, folder)
+    text = report_text(spark, folder, keep=True)
     frames = []
     for make in (waybill_job, statement_job, card_job, request_job):
         job = make(spark, folder)
@@ -118,7 +118,7 @@ def import_reports_in_file_order(spark: SparkSession, folder: str) -> DataFrame:
     load whose tables are written before the next one reads them.
     """
     job = waybill_job(spark, folder)
-    text = report_text(spark, folder)
+    text = report_text(spark, folder, "bill", keep=True)
     run = new_run_dir(spark, "replay-waybills")
     staged = stage_reports(job, text, run)
     files = [r["file_path"] for r in staged.select("file_path").distinct().collect()]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightdesk.plans.context import waybill_job
-from freightdesk.session import new_run_dir
+from freightdesk.session import materialize, new_run_dir
 from freightdesk.sources import checks
 from freightdesk.sources import reports as R
 from freightdesk.sources.tables import Tables, stage, write_table
@@ -21,14 +21,24 @@ RECORDS = "report_records"
 TARGETS = ("bills", "bill_cars", "statements", "statement_costs", "cards", "requests")
 
 
-def report_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded records of every report file."""
-    return R.decoded(Tables(spark, folder)[RECORDS])
+def report_text(spark: SparkSession, folder: str, kind: str | None = None,
+                keep: bool = False) -> DataFrame:
+    """Decoded records of every report file, or of one kind's folder.
+
+    With ``keep`` the decoded records are written once and read back, for
+    jobs that use them several times (cells, quarantine checks, staging);
+    otherwise each use re-reads the raw records, which lets a header-only
+    job read just the header records.
+    """
+    text = R.decoded(Tables(spark, folder)[RECORDS])
+    if kind is not None:
+        text = text.filter(F.col("file_path").contains(f"/{kind}/"))
+    return materialize(text) if keep else text
 
 
 def read_report_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of every readable report file, named by the file's header."""
-    text = report_text(spark, folder)
+    text = report_text(spark, folder, keep=True)
     bad = R.barred_files(R.malformed_files(text), [R.DUPLICATE_HEADER, R.WIDE_RECORD])
     return R.cells(R.named_records(text, exclude=bad))
 
@@ -100,8 +110,8 @@ def stage_waybill_reports(spark: SparkSession, folder: str) -> DataFrame:
     """
     job = waybill_job(spark, folder)
     columns = job["bill_stage"].columns
-    named, malformed, missing = accepted_named_records(report_text(spark, folder),
-                                                       job["field_rules"], "bill")
+    named, malformed, missing = accepted_named_records(
+        report_text(spark, folder, "bill", keep=True), job["field_rules"], "bill")
     batch = R.by_name(named, columns)
     run = new_run_dir(spark, "stage-waybills")
     write_table(quarantine_table(malformed, missing), f"{run}/quarantine")
@@ -112,7 +122,7 @@ def stage_waybill_reports(spark: SparkSession, folder: str) -> DataFrame:
 def conversion_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Mapped report cells that cannot be converted to their target type."""
     t = Tables(spark, folder)
-    text = report_text(spark, folder)
+    text = report_text(spark, folder, keep=True)
     bad = R.barred_files(R.malformed_files(text), [R.DUPLICATE_HEADER, R.WIDE_RECORD])
     cells = R.cells(R.named_records(text, exclude=bad)).withColumn(
         "kind", R.kind_of(F.col("file_path")))
