@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from freightdesk.operators.changes import load_summary
 from freightdesk.plans.context import Job, card_job, request_job, statement_job, waybill_job
 from freightdesk.plans.loads import LoadResult, run_load, write_tables
-from freightdesk.plans.reports import accepted_named_records, quarantine_table, report_text
+from freightdesk.plans.reports import accepted_records, report_text, write_quarantine
 from freightdesk.session import new_run_dir
 from freightdesk.sources import reports as R
-from freightdesk.sources.tables import stage, write_table
+from freightdesk.sources.tables import stage
 
 STAGE_TABLES = {"bill": "bill_stage", "vpu": "statement_stage"}
 
@@ -41,9 +41,9 @@ def batch_columns(job: Job) -> list[str]:
 
 def stage_reports(job: Job, text: DataFrame, run: str) -> DataFrame:
     """Quarantine and stage one kind's report files; return the staged batch."""
-    named, malformed, missing = accepted_named_records(text, job["field_rules"], job.kind.folder)
-    write_table(quarantine_table(malformed, missing), f"{run}/quarantine")
-    batch = R.by_name(named, batch_columns(job))
+    folder = job.kind.folder
+    quarantine = write_quarantine(text, job["field_rules"], folder, f"{run}/quarantine")
+    batch = R.by_name(accepted_records(text, quarantine, folder), batch_columns(job))
     path = stage(batch, f"{run}/{job.kind.folder}_stage")
     return job.spark.read.parquet(path)
 

@@ -104,8 +104,13 @@ def run_load(kind: Kind, spec: LoadSpec, staged: DataFrame, header: DataFrame,
     steps.append(s1)
     picked: list[DataFrame] = []
 
+    has_children = kind.child is not None and child is not None and spec.child is not None
+
     def insert_step():
-        latest = materialize(latest_rows(staged, spec, status=True))
+        # The pick is written once only when the child step reuses it.
+        latest = latest_rows(staged, spec, status=True)
+        if has_children:
+            latest = materialize(latest)
         picked.append(latest)
         return insert_new(staged, header, spec, max_id(header, idc), latest=latest)
 
@@ -126,7 +131,7 @@ def run_load(kind: Kind, spec: LoadSpec, staged: DataFrame, header: DataFrame,
 
     tables = {kind.header: new_header}
     children = None
-    if kind.child is not None and child is not None and spec.child is not None:
+    if has_children:
         s3 = StepResult(3, kind.child, "I")
         steps.append(s3)
         cid = spec.child.id_column

@@ -81,27 +81,37 @@ def report_layouts(spark: SparkSession, folder: str) -> DataFrame:
     return R.layouts(R.headers(report_text(spark, folder)))
 
 
-def accepted_named_records(text: DataFrame, field_rules: DataFrame, folder_name: str):
-    """Kept records of one kind's acceptable files, and the rejected files.
+def quarantine_files(text: DataFrame, field_rules: DataFrame, folder_name: str) -> DataFrame:
+    """One kind's files that must not be loaded: ``(file_path, reason, first_record)``.
 
-    A file is rejected when it is malformed for any reason or lacks a
-    mapped column.  Returns ``(named records, rejected file list)``.
+    A file is rejected when it is malformed for any reason (one row per
+    reason) or lacks a mapped column (reason ``missing_field``).
     """
     text = text.filter(F.col("file_path").contains(f"/{folder_name}/"))
-    hdr = R.headers(text)
     malformed = R.malformed_files(text)
-    missing = checks.missing_fields(hdr, field_rules)
-    rejected = malformed.select("file_path").unionByName(missing.select("file_path")).distinct()
-    return R.named_records(text, exclude=rejected), malformed, missing
-
-
-def quarantine_table(malformed: DataFrame, missing: DataFrame) -> DataFrame:
-    """Rejected files with reasons: malformed reasons and one 'missing_field' row."""
+    missing = checks.missing_fields(R.headers(text), field_rules)
     miss = missing.groupBy("file_path").agg(F.lit("missing_field").alias("reason"),
                                             F.lit(0).alias("first_record"))
     return malformed.unionByName(miss)
 
 
+def accepted_records(text: DataFrame, quarantine: DataFrame, folder_name: str) -> DataFrame:
+    """Kept, named records of one kind's files that the quarantine list does not name."""
+    text = text.filter(F.col("file_path").contains(f"/{folder_name}/"))
+    return R.named_records(text, exclude=quarantine.select("file_path").distinct())
+
+
+def write_quarantine(text: DataFrame, field_rules: DataFrame, folder_name: str,
+                     path: str) -> DataFrame:
+    """Write one kind's quarantine list to ``path`` and return the written copy.
+
+    The checks run once; excluding the rejected files then reads the small
+    written list instead of repeating them.
+    """
+    write_table(quarantine_files(text, field_rules, folder_name), path)
+    return text.sparkSession.read.parquet(path)
+
+
 def stage_waybill_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Acceptable waybill files as one all-text batch in the staged waybill columns.
 
@@ -110,11 +120,10 @@ def stage_waybill_reports(spark: SparkSession, folder: str) -> DataFrame:
     """
     job = waybill_job(spark, folder)
     columns = job["bill_stage"].columns
-    named, malformed, missing = accepted_named_records(
-        report_text(spark, folder, "bill", keep=True), job["field_rules"], "bill")
-    batch = R.by_name(named, columns)
+    text = report_text(spark, folder, "bill", keep=True)
     run = new_run_dir(spark, "stage-waybills")
-    write_table(quarantine_table(malformed, missing), f"{run}/quarantine")
+    quarantine = write_quarantine(text, job["field_rules"], "bill", f"{run}/quarantine")
+    batch = R.by_name(accepted_records(text, quarantine, "bill"), columns)
     path = stage(batch, f"{run}/bill_stage")
     return spark.read.parquet(path).select("file_path", "record_no", *columns)
 
