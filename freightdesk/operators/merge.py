@@ -111,6 +111,19 @@ def latest_rows(staged: DataFrame, spec: LoadSpec, order: str | None = None,
     return rows
 
 
+def conform(df: DataFrame, spec: LoadSpec, table: TableSpec | None = None) -> DataFrame:
+    """Select, rename and convert staged columns as the mapping directs.
+
+    One output column per rule of ``table`` (the header table by default),
+    named by the rule's target column and converted to its type; one output
+    row per input row.
+    """
+    table = table or spec.header
+    rules = spec.header_rules if table is spec.header else [
+        r for r in spec.rules if r.dst_table == table.name]
+    return df.select(*[converted(r, table, spec).alias(r.dst_field) for r in rules])
+
+
 # -- joins ------------------------------------------------------------------
 
 def new_rows(src: DataFrame, target_keys: DataFrame, keys: Sequence[str]) -> DataFrame:

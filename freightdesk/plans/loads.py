@@ -29,7 +29,7 @@ from freightdesk.operators.merge import (
     latest_rows,
     update_matches,
 )
-from freightdesk.presets import Kind
+from freightdesk.presets import Kind, make_spec
 from freightdesk.session import materialize
 from freightdesk.spec import LoadSpec
 
@@ -201,3 +201,14 @@ def write_tables(result: LoadResult, folder: str) -> dict[str, str]:
         df.write.mode("overwrite").parquet(path)
         paths[name] = path
     return paths
+
+
+def load_documents(kind: Kind, staged: DataFrame, field_rules: DataFrame, header: DataFrame,
+                   child: DataFrame | None = None, **options) -> LoadResult:
+    """Load one staged batch of ``kind``: the spec comes from the mapping and the targets.
+
+    ``options`` override spec settings such as ``order="typed"``,
+    ``fee_mode="numeric"``, ``case_sensitive=True`` or ``fail_fast=True``.
+    """
+    spec = make_spec(kind, field_rules, header, child, **options)
+    return run_load(kind, spec, staged, header, child)

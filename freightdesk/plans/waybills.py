@@ -19,6 +19,7 @@ from freightdesk.operators.merge import (
     apply_updates,
     cell,
     child_candidates,
+    conform,
     converted,
     delete_cascade,
     insert_new,
@@ -132,9 +133,7 @@ def repeated_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
 def conform_waybill_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged row converted to the typed header columns."""
     job = waybill_job(spark, folder)
-    spec = job.spec
-    return _staged(job).select(*[converted(r, spec.header, spec).alias(r.dst_field)
-                                 for r in spec.header_rules])
+    return conform(_staged(job), job.spec)
 
 
 def new_waybills(spark: SparkSession, folder: str) -> DataFrame:
