@@ -239,8 +239,8 @@ def best_updates(staged: DataFrame, spec: LoadSpec, order: str | None = None) ->
     Every staged row counts, whatever its version or status.  The best row
     has the greatest version (NULL lowest), then the greatest raw update
     cells in rule order (NULL lowest).  It is found with ``max`` over a
-    struct, a partially aggregated hash aggregate, so a hot key is reduced on
-    the map side.  Only the chosen cells are converted.
+    struct, an aggregate partially computed on the map side, so a hot key is
+    reduced before the shuffle.  Only the chosen cells are converted.
     """
     header = spec.header
     keys = spec.key_rules

@@ -23,7 +23,7 @@ from freightdesk.plans.loads import LoadResult, run_load, write_tables
 from freightdesk.plans.reports import accepted_records, report_text, write_quarantine
 from freightdesk.session import new_run_dir
 from freightdesk.sources import reports as R
-from freightdesk.sources.tables import stage
+from freightdesk.sources.tables import path_exists, stage, table_path
 
 STAGE_TABLES = {"bill": "bill_stage", "vpu": "statement_stage"}
 
@@ -31,11 +31,8 @@ STAGE_TABLES = {"bill": "bill_stage", "vpu": "statement_stage"}
 def batch_columns(job: Job) -> list[str]:
     """Columns of the staged batch: the staging table's, else the mapped ones."""
     stage_name = STAGE_TABLES.get(job.kind.folder)
-    if stage_name is not None:
-        try:
-            return job[stage_name].columns
-        except Exception:
-            pass
+    if stage_name is not None and path_exists(job.spark, table_path(job.folder, stage_name)):
+        return job[stage_name].columns
     return job.spec.source_fields()
 
 

@@ -21,6 +21,25 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(conf)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the session's file system."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file (not a folder) on the session's file system."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.isFile(p))
+
+
 def read_table(spark: SparkSession, source: str, name: str | None = None,
                fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Scan a staging, target, mapping or dictionary table.

@@ -32,31 +32,17 @@ from freightdesk.plans.context import waybill_job
 from freightdesk.plans.imports import import_reports
 from freightdesk.session import materialize, new_run_dir
 from freightdesk.sources import reports as R
-from freightdesk.sources.tables import table_path
+from freightdesk.sources.tables import is_file, path_exists, table_path
 
 BUCKETS = 64
 CELL_COLUMNS = ["file_path", "record_no", "position", "column_name", "value"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).isFile(p)
-
-
 def source_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
     """A Parquet folder (or single file) read as a stream, ``max_files`` files per batch."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if _is_file(spark, path):
+    if is_file(spark, path):
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
@@ -100,7 +86,7 @@ def parse_record_stream(spark: SparkSession, source: DataFrame, run: str) -> Dat
     """Run the report-record stream to the end; the current cells."""
     landed, output = f"{run}/landed", f"{run}/cells"
     run_to_end(source, cells_batch(landed, output), f"{run}/checkpoint")
-    if not _exists(spark, output):
+    if not path_exists(spark, output):
         return spark.createDataFrame([], "file_path string, record_no int, position int, "
                                          "column_name string, value string")
     return spark.read.parquet(output).filter(F.col("position").isNotNull()).select(*CELL_COLUMNS)
@@ -129,7 +115,7 @@ def state_batch(state: str, group: str, version: str, vtype, buckets: int = BUCK
         rows = rows.withColumn("__bucket", F.pmod(F.xxhash64("__key"), F.lit(buckets)))
         touched = rows.select("__bucket").distinct()
         combined = rows
-        if _exists(spark, state):
+        if path_exists(spark, state):
             old = spark.read.parquet(state).join(touched, "__bucket", "left_semi").filter(
                 F.col("__batch") != batch_id)
             combined = old.unionByName(rows)
@@ -153,7 +139,7 @@ def stream_latest_waybill_state(spark: SparkSession, folder: str) -> DataFrame:
     state = f"{run}/state"
     run_to_end(source_stream(spark, path), state_batch(state, g.src_field, v.src_field, vtype),
                f"{run}/checkpoint")
-    if not _exists(spark, state):
+    if not path_exists(spark, state):
         return spark.read.parquet(path).limit(0)
     return spark.read.parquet(state).select(*cols)
 
@@ -166,7 +152,7 @@ def imports_batch(spark: SparkSession, folder: str, run: str):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         done = []
-        if _exists(spark, log_path):
+        if path_exists(spark, log_path):
             done = spark.read.parquet(log_path).orderBy(F.col("batch_id").desc()).collect()
         if any(r["batch_id"] == batch_id for r in done[:1]):
             return
@@ -193,7 +179,7 @@ def stream_waybill_imports(spark: SparkSession, folder: str) -> DataFrame:
     source = source_stream(spark, table_path(folder, "report_records"))
     run_to_end(source, imports_batch(spark, folder, run), f"{run}/checkpoint")
     path = f"{run}/changes"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "batch_id long, table_name string, bill_num string, "
                                          "dep_st int, car_num int, op string")
     return spark.read.parquet(path).select("batch_id", "table_name", "bill_num", "dep_st",
