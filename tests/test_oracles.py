@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the rows DuckDB computes from the same tables.
+"""Every query with SQL beside its code returns the rows DuckDB computes from the same tables.
 
 The SQL states each result relationally (aggregate self-joins, outer joins
 with IS NULL, window ranks), independently of the Spark plans.
