@@ -110,7 +110,8 @@ def run_load(kind: Kind, spec: LoadSpec, staged: DataFrame, header: DataFrame,
         # The pick is written once only when the child step reuses it.
         latest = latest_rows(staged, spec, status=True)
         if has_children:
-            latest = materialize(latest)
+            mapped = [qcol(f) for f in spec.source_fields()]
+            latest = materialize(latest.select(*mapped))
         picked.append(latest)
         return insert_new(staged, header, spec, max_id(header, idc), latest=latest)
 
