@@ -7,11 +7,11 @@ function is idempotent, so the replay of a batch that failed halfway writes
 the same result again.
 
 * Report records may arrive in any order, a header after its data.  Each
-  batch appends its records to a landed table partitioned by file, then
-  recomputes the cells of only the files it touched from everything landed
-  for them, and replaces those files' partitions of the output (dynamic
-  partition overwrite).  A file found to be barred keeps just a marker row,
-  so its earlier cells disappear.
+  batch appends its records to a landed table partitioned by a hash bucket
+  of the file path, recomputes the cells of only the files it touched from
+  everything landed for them, and replaces the touched buckets of the
+  output (dynamic partition overwrite).  A file found to be barred loses
+  its earlier cells.
 * Latest waybill state is a table partitioned by a hash bucket of the
   document key.  Each batch merges its rows into the touched buckets with
   the batch version pick (``latest_version``), leaving rows a failed
@@ -23,7 +23,7 @@ the same result again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightdesk.functions.convert import convert, norm_text
@@ -36,6 +36,8 @@ from freightdesk.sources.tables import is_file, path_exists, table_path
 
 BUCKETS = 64
 CELL_COLUMNS = ["file_path", "record_no", "position", "column_name", "value"]
+CELL_TYPES = [("file_path", "string"), ("record_no", "int"), ("position", "int"),
+              ("column_name", "string"), ("value", "string")]
 
 
 def source_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
@@ -59,25 +61,48 @@ def run_to_end(df: DataFrame, fn, checkpoint: str) -> None:
 
 # -- report records -----------------------------------------------------------
 
-def cells_batch(landed: str, output: str):
-    """The batch function of the report-record stream."""
+def path_bucket(path: Column, buckets: int) -> Column:
+    """A hash bucket of a file path, the partition column of stream tables."""
+    return F.pmod(F.xxhash64(path), F.lit(buckets)).cast("int")
+
+
+def cells_batch(landed: str, output: str, buckets: int = BUCKETS):
+    """The batch function of the report-record stream.
+
+    Landed records and output cells are partitioned by a hash bucket of
+    the file path, so the number of folders stays bounded however many
+    files arrive.  A batch reads only its touched buckets (partition
+    pruning), recomputes the cells of the files it touched from everything
+    landed for them, keeps the other files' cells of those buckets, and
+    overwrites the touched buckets.  One marker row per touched bucket
+    makes sure a bucket is replaced even when none of its files has cells
+    left (all barred).
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        recs = batch.select("file_path", "record_no", "record")
-        recs.write.mode("append").partitionBy("file_path").parquet(landed)
+        recs = batch.select("file_path", "record_no", "record",
+                            path_bucket(F.col("file_path"), buckets).alias("__bucket"))
+        recs.write.mode("append").partitionBy("__bucket").parquet(landed)
         touched = batch.select("file_path").distinct()
-        every = spark.read.parquet(landed).join(touched, "file_path", "left_semi")
+        hit = [r[0] for r in recs.select("__bucket").distinct().collect()]
+        every = spark.read.parquet(landed).filter(F.col("__bucket").isin(hit)).join(
+            touched, "file_path", "left_semi").drop("__bucket")
         text = R.decoded(every)
         bad = R.barred_files(R.malformed_files(text), [R.DUPLICATE_HEADER, R.WIDE_RECORD])
-        cells = R.cells(R.named_records(text, exclude=bad))
-        marker = touched.select("file_path", F.lit(None).cast("int").alias("record_no"),
-                                F.lit(None).cast("int").alias("position"),
-                                F.lit(None).cast("string").alias("column_name"),
-                                F.lit(None).cast("string").alias("value"))
-        out = materialize(cells.select(*CELL_COLUMNS).unionByName(marker))
+        cells = R.cells(R.named_records(text, exclude=bad)).select(
+            *CELL_COLUMNS, path_bucket(F.col("file_path"), buckets).alias("__bucket"))
+        marker = spark.createDataFrame([(b,) for b in hit], "__bucket int").select(
+            *[F.lit(None).cast(t).alias(c) for c, t in CELL_TYPES], "__bucket")
+        out = cells.unionByName(marker)
+        if path_exists(spark, output):
+            kept = spark.read.parquet(output).filter(
+                F.col("__bucket").isin(hit) & F.col("file_path").isNotNull()).join(
+                touched, "file_path", "left_anti")
+            out = kept.select(*CELL_COLUMNS, "__bucket").unionByName(out)
+        out = materialize(out)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_path").parquet(output))
+         .partitionBy("__bucket").parquet(output))
 
     return process
 
