@@ -79,6 +79,27 @@ def test_rerun_inserts_only_null_keys(spark, sf0001):
     assert updated
 
 
+def test_second_run_updates_every_matching_row_once(spark, sf0001):
+    job = waybill_job(spark, sf0001)
+    first = waybills.run_waybill_load(job)
+    bills = spark.read.parquet(first.extra["folder"] + "/bills")
+    cars = spark.read.parquet(first.extra["folder"] + "/bill_cars")
+    again = waybill_job(spark, sf0001)
+    again.tables._cache["bills"] = bills
+    again.tables._cache["bill_cars"] = cars
+    second = waybills.run_waybill_load(again, write=False)
+    staged = job["bill_stage"].select(
+        F.when(F.trim("bill_no") != "", F.lower(F.rtrim("bill_no"))).alias("k"),
+        F.trim("dep_station").try_cast("int").alias("st")).distinct()
+    matched = bills.join(staged, (F.lower(F.rtrim("bill_num")) == F.col("k")) &
+                         (F.col("dep_st") == F.col("st")), "left_semi")
+    want = Counter((r["bill_num"], r["dep_st"]) for r in matched.collect())
+    got = Counter((r["bill_num"], r["dep_st"]) for r in second.changes.collect()
+                  if r["op"] == "U")
+    assert got == want
+    assert {s.step_no: s.rows_affected for s in second.steps}[2] == sum(want.values())
+
+
 def test_bad_value_fails_only_its_step(spark, sf0001):
     job = waybill_job(spark, sf0001)
     # Made-up corrupt cell: a wagon count that is not a number, in every staged row.
