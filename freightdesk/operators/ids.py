@@ -34,6 +34,12 @@ def assign_ids(df: DataFrame, start: int, id_col: str, stable: bool = True) -> D
     With ``stable`` the input is materialised first; pass ``stable=False``
     only for an input that is already a written table.
     """
+    return assign_ids_counted(df, start, id_col, stable)[0]
+
+
+def assign_ids_counted(df: DataFrame, start: int, id_col: str,
+                       stable: bool = True) -> tuple[DataFrame, int]:
+    """``assign_ids`` that also returns the number of rows, known from the partition counts."""
     spark = df.sparkSession
     base = materialize(df) if stable else df
     tagged = base.select(
@@ -57,4 +63,4 @@ def assign_ids(df: DataFrame, start: int, id_col: str, stable: bool = True) -> D
         (F.col("__offset") + F.col("__pos") + F.lit(1)).cast("bigint").alias(id_col),
         *[F.col(f"`{c}`") for c in base.columns],
     )
-    return out
+    return out, running - start

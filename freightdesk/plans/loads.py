@@ -20,17 +20,17 @@ from pyspark.sql import functions as F
 
 from freightdesk.functions.convert import qcol
 from freightdesk.operators.changes import StepResult, load_summary
-from freightdesk.operators.ids import max_id
+from freightdesk.operators.ids import assign_ids_counted, max_id
 from freightdesk.operators.merge import (
     apply_updates,
-    insert_children,
-    insert_cost_lines,
-    insert_new,
+    child_candidates,
+    cost_line_candidates,
+    insert_candidates,
     latest_rows,
     update_matches,
 )
 from freightdesk.presets import Kind, make_spec
-from freightdesk.session import materialize
+from freightdesk.session import materialize, materialize_counted
 from freightdesk.spec import LoadSpec
 
 
@@ -76,10 +76,18 @@ def check_batch(staged: DataFrame, spec: LoadSpec) -> None:
 
 
 def _run_step(step: StepResult, fn, fail_fast: bool):
+    """Run one step inside its error boundary.
+
+    ``fn`` returns the step's rows, or ``(rows, count)`` when the count is
+    already known from writing them.
+    """
     try:
-        rows = fn()
+        result = fn()
+        rows, count = result if isinstance(result, tuple) else (result, None)
         step.rows = rows
-        step.rows_affected = rows.count() if rows is not None else 0
+        if count is None:
+            count = rows.count() if rows is not None else 0
+        step.rows_affected = count
         return rows
     except Exception as exc:
         if fail_fast:
@@ -113,7 +121,8 @@ def run_load(kind: Kind, spec: LoadSpec, staged: DataFrame, header: DataFrame,
             mapped = [qcol(f) for f in spec.source_fields()]
             latest = materialize(latest.select(*mapped))
         picked.append(latest)
-        return insert_new(staged, header, spec, max_id(header, idc), latest=latest)
+        candidates = insert_candidates(staged, header, spec, latest)
+        return assign_ids_counted(candidates, max_id(header, idc), idc)
 
     inserted = _run_step(s1, insert_step, spec.fail_fast)
     header_after = header if inserted is None else header.unionByName(
@@ -126,7 +135,8 @@ def run_load(kind: Kind, spec: LoadSpec, staged: DataFrame, header: DataFrame,
     matched = None
     if ups:
         matched = _run_step(
-            s2, lambda: materialize(update_matches(staged, header_after, spec, keep=log_cols)),
+            s2, lambda: materialize_counted(
+                update_matches(staged, header_after, spec, keep=log_cols)),
             spec.fail_fast)
     new_header = header_after if matched is None else apply_updates(header_after, matched, idc, ups)
 
@@ -136,12 +146,12 @@ def run_load(kind: Kind, spec: LoadSpec, staged: DataFrame, header: DataFrame,
         s3 = StepResult(3, kind.child, "I")
         steps.append(s3)
         cid = spec.child.id_column
-        insert = insert_cost_lines if spec.fee_rules else insert_children
+        candidates_of = cost_line_candidates if spec.fee_rules else child_candidates
 
         def child_step():
             latest = picked[0] if picked else None
-            return insert(staged, new_header, child, spec, max_id(child, cid),
-                          parent_cols=log_cols, latest=latest)
+            candidates = candidates_of(staged, new_header, child, spec, log_cols, latest)
+            return assign_ids_counted(candidates, max_id(child, cid), cid)
 
         children = _run_step(s3, child_step, spec.fail_fast)
         if children is None:

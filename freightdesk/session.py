@@ -16,7 +16,8 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_CONF = "spark.freightdesk.output.dir"
 
@@ -51,11 +52,27 @@ def materialize(df: DataFrame) -> DataFrame:
     order, which keeps surrogate ids assigned over the copy stable.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/freightdesk-steps/{uuid.uuid4().hex}"
+    path = _step_path(spark)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` that also returns the number of rows written.
+
+    The count is observed during the write itself, so no second job runs.
+    """
+    spark = df.sparkSession
+    path = _step_path(spark)
+    obs = Observation(f"rows-{uuid.uuid4().hex}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), int(obs.get["rows"])
+
+
+def _step_path(spark: SparkSession) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/')}/freightdesk-steps/{uuid.uuid4().hex}"
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which load runs write their result tables."""
     out = spark.conf.get(OUTPUT_CONF, None)
