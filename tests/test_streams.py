@@ -53,3 +53,23 @@ def test_stream_matches_batch_and_survives_restart(spark, scratch):
     assert got[(F_PATH, 3, 2, "note", "x3")] == 1
     again = parse_record_stream(spark, source_stream(spark, src), run)
     assert Counter(map(tuple, again.collect())) == want
+
+
+def test_waybill_import_stream_imports_each_batch_once(spark, sf0001, scratch):
+    from freightdesk.plans import imports
+    from freightdesk.sources.tables import table_path
+    from freightdesk.streaming.jobs import imports_batch, run_to_end
+
+    run = os.path.join(scratch, "imports")
+    source = table_path(sf0001, "report_records")
+    process = imports_batch(spark, sf0001, run)
+    run_to_end(source_stream(spark, source), process, os.path.join(run, "checkpoint"))
+    run_to_end(source_stream(spark, source), process, os.path.join(run, "checkpoint"))
+    # A replayed batch that was already logged is skipped.
+    process(spark.read.parquet(source), 0)
+    log = spark.read.parquet(os.path.join(run, "imports")).collect()
+    assert sorted(r["batch_id"] for r in log) == [0]
+    changes = spark.read.parquet(os.path.join(run, "changes")).drop("batch_id")
+    direct = imports.import_waybill_reports(spark, sf0001)
+    assert Counter(map(tuple, changes.select(*direct.columns).collect())) == Counter(
+        map(tuple, direct.collect()))
