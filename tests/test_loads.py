@@ -177,3 +177,25 @@ def test_latest_pick_is_not_a_window(spark, sf0001):
     df = spark.read.parquet(sf0001 + "/bill_stage.parquet")
     scan = plan_text(df.select("bill_no").filter(F.col("bill_no").isNotNull()))
     assert "PushedFilters: [IsNotNull(bill_no)]" in scan
+
+
+def test_replay_leaves_untouched_waybills_alone(spark, sf001):
+    out = imports.import_reports_in_file_order(spark, sf001)
+    staged = reports.stage_waybill_reports(spark, sf001).select(
+        F.when(F.trim("bill_no") != "", F.lower(F.rtrim("bill_no"))).alias("k"),
+        F.trim("dep_station").try_cast("int").alias("st")).distinct()
+    job = waybill_job(spark, sf001)
+    wagons = job.child.groupBy("bill_id").agg(F.count(F.lit(1)).alias("wagons"))
+    stored = job.header.join(wagons, "bill_id", "left").select(
+        "bill_num", "dep_st", "bill_state", "bill_create_date",
+        F.coalesce("wagons", F.lit(0)).cast("bigint").alias("wagons"))
+
+    def untouched(df):
+        keyed = df.filter(F.col("bill_num").isNotNull() & (F.trim("bill_num") != "")
+                          & F.col("dep_st").isNotNull())
+        return keyed.join(staged, (F.lower(F.rtrim("bill_num")) == F.col("k")) &
+                          (F.col("dep_st") == F.col("st")), "left_anti")
+
+    got = Counter(map(tuple, untouched(out).collect()))
+    want = Counter(map(tuple, untouched(stored).collect()))
+    assert got == want and sum(want.values()) > 0
