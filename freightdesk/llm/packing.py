@@ -80,32 +80,29 @@ def plan(histogram: dict[int, int], capacity: int) -> list[Run]:
         if not length:
             runs.append((0, 0, 0, 0))
             continue
-        while left and (at := bisect_left(rooms, length)) < len(rooms):
-            room = rooms[at]
-            first, count = open_runs[room].pop()
-            if not open_runs[room]:
-                del open_runs[room], rooms[at]
-            used = min(left, count)
-            runs.append((length, rank, first, capacity - room))
+        while left:
+            at = bisect_left(rooms, length)
+            if at < len(rooms):
+                room = rooms[at]
+                first, count = open_runs[room].pop()
+                if not open_runs[room]:
+                    del open_runs[room], rooms[at]
+            else:
+                room, first, count = capacity, opened, -(-left // (capacity // length))
+                opened += count
+            # A sequence that got a piece has the least room for the next one, so each is filled in turn.
+            each = room // length
+            whole = min(count, left // each)
+            rest = min(left - whole * each, each - 1) if whole < count else 0
+            for some, start, number in ((each, first, whole), (rest, first + whole, 1)):
+                if some and number:
+                    for slot in range(some):
+                        runs.append((length, rank, start, capacity - room + slot * length))
+                        rank += number
+                    left -= some * number
+                    leave(room - some * length, start, number)
+            used = whole + (rest > 0)
             leave(room, first + used, count - used)
-            leave(room - length, first, used)
-            left, rank = left - used, rank + used
-        each = capacity // length
-        whole, rest = divmod(left, each)
-        for slot in range(each):
-            count = whole + (slot < rest and whole == 0)
-            if count:
-                runs.append((length, rank, opened, slot * length))
-                rank += count
-        leave(capacity - each * length, opened, whole)
-        opened += whole
-        if whole and rest:
-            for slot in range(rest):
-                runs.append((length, rank, opened, slot * length))
-                rank += 1
-        if rest:
-            leave(capacity - rest * length, opened, 1)
-            opened += 1
     return runs
 
 
