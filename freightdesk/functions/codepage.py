@@ -37,8 +37,3 @@ def decode_bytes(col: Column | str, encoding: str = "windows-1251") -> Column:
         return latin
     src, dst = upper_half(encoding)
     return F.translate(latin, src, dst)
-
-
-def encode_text(text: str, encoding: str = "windows-1251") -> bytes:
-    """Encode text the way a report writer in ``encoding`` does (for fixtures)."""
-    return text.encode(encoding)

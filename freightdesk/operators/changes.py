@@ -104,16 +104,3 @@ def load_summary(spark: SparkSession, steps: Sequence[StepResult],
     for name, value in (extra or {}).items():
         df = df.select(F.lit(value).alias(name), *df.columns)
     return df
-
-
-def summary_from_logs(logs: DataFrame, steps: DataFrame) -> DataFrame:
-    """Rows per (table, operation) of a change log, 0 for steps with none.
-
-    ``steps`` lists ``(step_no, table_name, operation)``; the counts are a
-    grouped aggregate left-joined to it.
-    """
-    counts = logs.groupBy("table_name", F.col("op").alias("operation")).agg(
-        F.count(F.lit(1)).alias("rows_affected"))
-    return steps.join(counts, ["table_name", "operation"], "left").select(
-        "step_no", "table_name", "operation",
-        F.coalesce(F.col("rows_affected"), F.lit(0)).cast("bigint").alias("rows_affected"))

@@ -1,14 +1,11 @@
 """Surrogate ids: unique, gap-free, increasing after the largest stored id.
 
-The rows are first materialised (written as Parquet and read back), so
-their partitions and the order inside each partition are fixed.  Each row's position inside its partition comes
-from ``monotonically_increasing_id`` (partition index in the upper bits, row
-number in the lower 33), the per-partition row counts are aggregated (one
-row per partition: bounded by the partition count, not by the data), and a
-running offset per partition is broadcast back.  No window runs over all
-rows, nothing but the partition counts reaches the driver, and an id never
-changes when the rows are read again, because they are read from the
-written copy.
+The rows are first written as Parquet and read back.  A row's place is its
+file and its index in that file, which stay the same however Spark splits
+the files into partitions, so an id never changes when the rows are read
+again.  Rows are counted per file, and each file's ids start after those of
+the files before it.  The counts have one row per written file: their number
+follows that of the write's tasks, not the data.
 """
 
 from __future__ import annotations
@@ -19,8 +16,6 @@ from pyspark.sql import types as T
 
 from freightdesk.session import materialize
 
-_LOW_BITS = (1 << 33) - 1
-
 
 def max_id(table: DataFrame, id_col: str) -> int:
     """The largest id stored in ``table`` (0 for an empty table)."""
@@ -28,39 +23,26 @@ def max_id(table: DataFrame, id_col: str) -> int:
     return int(row["m"]) if row is not None and row["m"] is not None else 0
 
 
-def assign_ids(df: DataFrame, start: int, id_col: str, stable: bool = True) -> DataFrame:
-    """Prepend ``id_col`` holding ``start + 1, start + 2, ...`` to every row.
-
-    With ``stable`` the input is materialised first; pass ``stable=False``
-    only for an input that is already a written table.
-    """
-    return assign_ids_counted(df, start, id_col, stable)[0]
+def assign_ids(df: DataFrame, start: int, id_col: str) -> DataFrame:
+    """Prepend ``id_col`` holding ``start + 1, start + 2, ...`` to every row."""
+    return assign_ids_counted(df, start, id_col)[0]
 
 
-def assign_ids_counted(df: DataFrame, start: int, id_col: str,
-                       stable: bool = True) -> tuple[DataFrame, int]:
-    """``assign_ids`` that also returns the number of rows, known from the partition counts."""
-    spark = df.sparkSession
-    base = materialize(df) if stable else df
-    tagged = base.select(
-        F.spark_partition_id().alias("__part"),
-        (F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))).alias("__pos"),
-        *[F.col(f"`{c}`") for c in base.columns],
-    )
-    counts = (
-        tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("n")).orderBy("__part").collect()
-    )
+def assign_ids_counted(df: DataFrame, start: int, id_col: str) -> tuple[DataFrame, int]:
+    """``assign_ids`` that also returns the number of rows, known from the file counts."""
+    base = materialize(df)
+    columns = [F.col(f"`{c}`") for c in base.columns]
+    tagged = base.select(F.col("_metadata.file_name").alias("__file"),
+                         F.col("_metadata.row_index").alias("__row"), *columns)
     offsets, running = [], start
-    for r in counts:
-        offsets.append((int(r["__part"]), running))
-        running += int(r["n"])
+    for file, rows in tagged.groupBy("__file").count().orderBy("__file").collect():
+        offsets.append((file, running))
+        running += rows
     schema = T.StructType([
-        T.StructField("__part", T.IntegerType(), False),
+        T.StructField("__file", T.StringType(), False),
         T.StructField("__offset", T.LongType(), False),
     ])
-    table = spark.createDataFrame(offsets, schema)
-    out = tagged.join(F.broadcast(table), "__part", "inner").select(
-        (F.col("__offset") + F.col("__pos") + F.lit(1)).cast("bigint").alias(id_col),
-        *[F.col(f"`{c}`") for c in base.columns],
-    )
+    table = df.sparkSession.createDataFrame(offsets, schema)
+    out = tagged.join(table, "__file").select(
+        (F.col("__offset") + F.col("__row") + F.lit(1)).cast("bigint").alias(id_col), *columns)
     return out, running - start

@@ -234,13 +234,13 @@ def insert_new(staged: DataFrame, target: DataFrame, spec: LoadSpec,
 
 
 def best_updates(staged: DataFrame, spec: LoadSpec, order: str | None = None) -> DataFrame:
-    """Per staged business key, the converted update cells of its best row.
+    """Per staged business key, the raw update cells and versions of its best row.
 
     Every staged row counts, whatever its version or status.  The best row
     has the greatest version (NULL lowest), then the greatest raw update
     cells in rule order (NULL lowest).  It is found with ``max`` over a
     struct, an aggregate partially computed on the map side, so a hot key is
-    reduced before the shuffle.  Only the chosen cells are converted.
+    reduced before the shuffle.
     """
     header = spec.header
     keys = spec.key_rules
@@ -251,11 +251,7 @@ def best_updates(staged: DataFrame, spec: LoadSpec, order: str | None = None) ->
         cell(r).alias(f"u{j}") for j, r in enumerate(ups)]
     keyed = with_staged_keys(staged, keys, header, spec).filter(_all_not_null(kn))
     best = keyed.groupBy(*kn).agg(F.max(F.struct(*parts)).alias("__best"))
-    vals = []
-    for j, r in enumerate(ups):
-        f = header.field(r.dst_field)
-        vals.append(convert(F.col("__best").getField(f"u{j}"), f.dataType, text_length(f),
-                            spec.date_pattern).alias(r.dst_field))
+    vals = [F.col("__best").getField(f"u{j}").alias(f"__cell{j}") for j in range(len(ups))]
     extra = [F.col("__best").getField(f"v{i}").alias(f"__version{i}") for i in range(len(vers))]
     return best.select(*kn, *vals, *extra)
 
@@ -265,6 +261,8 @@ def update_matches(staged: DataFrame, target: DataFrame, spec: LoadSpec,
     """Target rows the update matches: id, ``keep`` columns, new update values.
 
     One row per matched target row (a stored duplicate key is matched twice).
+    Cells are converted after the join, so a bad cell in a staged row that
+    matches nothing does no harm.
     """
     header = spec.header
     keys = spec.key_rules
@@ -277,7 +275,10 @@ def update_matches(staged: DataFrame, target: DataFrame, spec: LoadSpec,
                         extra=[qcol(idc)] + [qcol(c) for c in keep])
     joined = tkeys.join(best, kn, "inner")
     versions = [c for c in best.columns if c.startswith("__version")]
-    return joined.select(qcol(idc), *[qcol(c) for c in keep], *[qcol(c) for c in ups],
+    fields = [header.field(c) for c in ups]
+    new = [convert(F.col(f"__cell{j}"), f.dataType, text_length(f), spec.date_pattern).alias(f.name)
+           for j, f in enumerate(fields)]
+    return joined.select(qcol(idc), *[qcol(c) for c in keep], *new,
                          *[qcol(c) for c in versions])
 
 
@@ -300,13 +301,6 @@ def apply_updates(target: DataFrame, matches: DataFrame, id_col: str,
     return joined.select(*out)
 
 
-def update_existing(staged: DataFrame, target: DataFrame, spec: LoadSpec):
-    """(new target, matched rows) for the update step."""
-    ups = [r.dst_field for r in spec.update_rules]
-    matches = update_matches(staged, target, spec)
-    return apply_updates(target, matches, spec.header.id_column, ups), matches
-
-
 def child_candidates(staged: DataFrame, parent: DataFrame, child: DataFrame, spec: LoadSpec,
                      parent_cols: Sequence[str] = (),
                      latest: DataFrame | None = None) -> DataFrame:

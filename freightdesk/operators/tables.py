@@ -11,7 +11,6 @@ from pyspark.sql.window import Window
 from freightdesk.functions.convert import qcol
 
 ALL = "</>"
-BROADCAST_ROWS = 100_000
 
 
 def select_where(df: DataFrame, column: Column | str, value) -> DataFrame:
@@ -26,16 +25,6 @@ def select_where(df: DataFrame, column: Column | str, value) -> DataFrame:
     return df.filter(c == F.lit(value))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The count is an action on a dimension table; a table beyond the bound
-    keeps a shuffled join instead of being copied to every executor.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def label_costs(df: DataFrame, dictionary: DataFrame, cost_col: str = "cost_id",
                 name_col: str = "cost_name") -> DataFrame:
     """Add the cost name for a nullable cost id (left join to the dictionary).
@@ -45,7 +34,7 @@ def label_costs(df: DataFrame, dictionary: DataFrame, cost_col: str = "cost_id",
     """
     names = dictionary.groupBy(qcol(cost_col).alias(cost_col)).agg(
         F.min(qcol(name_col)).alias(name_col))
-    return df.join(bounded_broadcast(names), cost_col, "left").select(
+    return df.join(names, cost_col, "left").select(
         *[qcol(c) for c in df.columns], qcol(name_col))
 
 

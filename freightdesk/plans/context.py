@@ -33,9 +33,12 @@ class Job:
 
     @property
     def spec(self) -> LoadSpec:
+        """The load spec; a mapping with a finding is an error for every job of its source."""
         if self._spec is None:
-            self._spec = make_spec(self.kind, self.tables["field_rules"], self.header,
-                                   self.child, **self.options)
+            spec = make_spec(self.kind, self.tables["field_rules"], self.header,
+                             self.child, **self.options)
+            spec.check()
+            self._spec = spec
         return self._spec
 
 

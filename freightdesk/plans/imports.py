@@ -4,10 +4,10 @@ An import decodes the records of one kind's report files, drops noise,
 quarantines files that are malformed or lack a mapped column, stages the
 kept records of the other files as one all-text batch (cells placed by
 header name, so column order may differ between files), and loads that
-batch with the kind's preset.  The quarantine list, the staged batch and
-the new target tables are written to a fresh run folder; the staged batch
-is read back from what was written, which also cuts the lineage before
-the load.
+batch with the kind's preset.  The staged batch replaces the kind's previous one and is
+read back from what was written, which also cuts the lineage before the load.
+The quarantine list, the new target tables and the outcome of each step are
+written to a fresh run folder.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from freightdesk.operators.changes import load_summary
 from freightdesk.plans.context import Job, card_job, request_job, statement_job, waybill_job
 from freightdesk.plans.loads import LoadResult, run_load, write_tables
-from freightdesk.plans.reports import accepted_records, report_text, write_quarantine
+from freightdesk.plans.reports import accepted_records, report_text, staging_path, write_quarantine
 from freightdesk.session import new_run_dir
+from freightdesk.sources import checks
 from freightdesk.sources import reports as R
-from freightdesk.sources.tables import path_exists, stage, table_path
+from freightdesk.sources.tables import Tables, path_exists, stage, table_path
 
 STAGE_TABLES = {"bill": "bill_stage", "vpu": "statement_stage"}
 
@@ -40,8 +41,9 @@ def stage_reports(job: Job, text: DataFrame, run: str) -> DataFrame:
     """Quarantine and stage one kind's report files; return the staged batch."""
     folder = job.kind.folder
     quarantine = write_quarantine(text, job["field_rules"], folder, f"{run}/quarantine")
-    batch = R.by_name(accepted_records(text, quarantine, folder), batch_columns(job))
-    path = stage(batch, f"{run}/{job.kind.folder}_stage")
+    columns = batch_columns(job)
+    batch = R.by_name(accepted_records(text, quarantine, folder), columns)
+    path = stage(batch, staging_path(job.spark, folder), columns=columns)
     return job.spark.read.parquet(path)
 
 
@@ -105,33 +107,66 @@ def file_order_key(path: str) -> tuple[str, str]:
     return (m.group(1) if m else "", path)
 
 
-def import_reports_in_file_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Import accepted waybill files one at a time in file-date order; the final waybills.
+def replay_in_file_order(job: Job) -> tuple[DataFrame, DataFrame]:
+    """Import a kind's accepted files one at a time in file-date order; the final tables.
 
     Each file is one load against the tables the previous import wrote, so
     versions compare within one file only and a later import of an older
     report overwrites newer values.  The loop runs over the list of file
     names (metadata, one entry per file); each iteration is a distributed
-    load whose tables are written before the next one reads them.
+    load whose tables and step outcomes are written before the next one
+    reads them.
     """
-    job = waybill_job(spark, folder)
-    text = report_text(spark, folder, "bill", keep=True)
-    run = new_run_dir(spark, "replay-waybills")
-    staged = stage_reports(job, text, run)
+    spark, kind = job.spark, job.kind
+    run = new_run_dir(spark, f"replay-{kind.name}")
+    staged = stage_reports(job, report_text(spark, job.folder, kind.folder, keep=True), run)
     files = [r["file_path"] for r in staged.select("file_path").distinct().collect()]
-    bills, cars = job.header, job.child
+    header, child = job.header, job.child
     for i, path in enumerate(sorted(files, key=file_order_key)):
-        step = Job(spark, folder, job.kind)
-        step.tables._cache["bills"] = bills
-        step.tables._cache["bill_cars"] = cars
         batch = staged.filter(F.col("file_path") == path)
-        result = run_load(step.kind, step.spec, batch, bills, cars)
         out = f"{run}/after-{i:05d}"
-        write_tables(result, out)
-        bills = spark.read.parquet(f"{out}/bills")
-        cars = spark.read.parquet(f"{out}/bill_cars")
+        write_tables(run_load(kind, job.spec, batch, header, child), out)
+        header, child = spark.read.parquet(f"{out}/{kind.header}"), spark.read.parquet(f"{out}/{kind.child}")
+    return header, child
+
+
+def import_reports_in_file_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay waybill files in file-date order; the final waybills with their number of wagons."""
+    bills, cars = replay_in_file_order(waybill_job(spark, folder))
     wagons = cars.filter(F.col("bill_id").isNotNull()).groupBy("bill_id").agg(
         F.count(F.lit(1)).alias("wagons"))
     return bills.join(wagons, "bill_id", "left").select(
         "bill_num", "dep_st", "bill_state", "bill_create_date",
         F.coalesce(F.col("wagons"), F.lit(0)).cast("bigint").alias("wagons"))
+
+
+def replay_statements_in_file_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay statement files in file-date order; the final statements with their fee-line totals."""
+    statements, costs = replay_in_file_order(statement_job(spark, folder))
+    sums = costs.groupBy("statement_id").agg(
+        F.count(F.lit(1)).alias("cost_lines"), F.sum("amount").alias("cost_sum"))
+    return statements.join(sums, "statement_id", "left").select(
+        "statement_num", "pu_state", "pu_date", "total",
+        F.coalesce("cost_lines", F.lit(0)).cast("bigint").alias("cost_lines"),
+        F.coalesce("cost_sum", F.lit(0.0)).alias("cost_sum"))
+
+
+def import_summary_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """For every report file: whether an import accepts it, why not, and how many rows it stages."""
+    text = report_text(spark, folder, keep=True)
+    kept = (F.col("record_no") > 0) & R.noise_reason(F.col("text")).isNull()
+    files = text.groupBy("file_path").agg(
+        F.max((F.col("record_no") == 0).cast("int")).alias("headers"), F.count_if(kept).alias("rows"))
+    missing = checks.missing_list(checks.missing_fields(
+        R.headers(text), Tables(spark, folder)["field_rules"]))
+    bad = R.malformed_files(text).groupBy("file_path").agg(F.collect_set("reason").alias("bad"))
+    kind = F.nullif(R.kind_of(F.col("file_path")), F.lit(""))
+    found = F.concat(F.coalesce("bad", F.array().cast("array<string>")), F.array_compact(F.array(
+        F.when(F.col("missing").isNotNull(), "missing_field"), F.when(F.col("kind").isNull(), "unknown_kind"))))
+    reasons = F.when(F.col("headers") == 0, F.array(F.lit("no_header"))).otherwise(F.array_sort(found))
+    return files.join(bad, "file_path", "left").join(missing, "file_path", "left").withColumn(
+        "kind", kind).withColumn("why", reasons).select(
+        "file_path", "kind", (F.size("why") == 0).alias("accepted"),
+        F.nullif(F.array_join("why", ", "), F.lit("")).alias("reasons"),
+        F.when(F.col("headers") == 1, F.col("missing")).alias("missing"),
+        F.when(F.size("why") == 0, F.col("rows")).otherwise(0).cast("bigint").alias("rows_staged"))

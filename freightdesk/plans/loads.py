@@ -43,10 +43,8 @@ class MissingFieldsError(ValueError):
 
 
 def error_text(exc: BaseException) -> str:
-    """A one-line description of a failed step."""
-    msg = str(exc).strip().splitlines()
-    first = msg[0] if msg else type(exc).__name__
-    return f"{type(exc).__name__}: {first}"[:1000]
+    """The kind and whole text of a failed step's error."""
+    return f"{type(exc).__name__}: {exc}"
 
 
 @dataclass
@@ -205,7 +203,8 @@ def change_log(kind: Kind, spark: SparkSession, inserted: DataFrame | None,
 
 
 def write_tables(result: LoadResult, folder: str) -> dict[str, str]:
-    """Write every result table as Parquet under ``folder``; return the paths."""
+    """Write every result table and the steps' outcomes as Parquet under ``folder``; return the tables' paths."""
+    result.summary(next(iter(result.tables.values())).sparkSession).write.mode("overwrite").parquet(f"{folder}/steps")
     paths = {}
     for name, df in result.tables.items():
         path = f"{folder}/{name}"

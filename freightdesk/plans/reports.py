@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightdesk.plans.context import waybill_job
-from freightdesk.session import materialize, new_run_dir
+from freightdesk.session import materialize, new_run_dir, output_root
 from freightdesk.sources import checks
 from freightdesk.sources import reports as R
 from freightdesk.sources.tables import Tables, stage, write_table
@@ -32,7 +32,7 @@ def report_text(spark: SparkSession, folder: str, kind: str | None = None,
     """
     text = R.decoded(Tables(spark, folder)[RECORDS])
     if kind is not None:
-        text = text.filter(F.col("file_path").contains(f"/{kind}/"))
+        text = text.filter(R.kind_of(F.col("file_path")) == kind)
     return materialize(text) if keep else text
 
 
@@ -56,8 +56,8 @@ def report_noise_records(spark: SparkSession, folder: str) -> DataFrame:
 def malformed_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine list of files with every reason that bars them; also written."""
     bad = R.malformed_files(report_text(spark, folder))
-    write_table(bad, f"{new_run_dir(spark, 'quarantine')}/malformed_report_files")
-    return bad
+    path = write_table(bad, f"{new_run_dir(spark, 'quarantine')}/malformed_report_files")
+    return spark.read.parquet(path)
 
 
 def missing_mapped_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +87,7 @@ def quarantine_files(text: DataFrame, field_rules: DataFrame, folder_name: str)
     A file is rejected when it is malformed for any reason (one row per
     reason) or lacks a mapped column (reason ``missing_field``).
     """
-    text = text.filter(F.col("file_path").contains(f"/{folder_name}/"))
+    text = text.filter(R.kind_of(F.col("file_path")) == folder_name)
     malformed = R.malformed_files(text)
     missing = checks.missing_fields(R.headers(text), field_rules)
     miss = missing.groupBy("file_path").agg(F.lit("missing_field").alias("reason"),
@@ -97,7 +97,7 @@ def quarantine_files(text: DataFrame, field_rules: DataFrame, folder_name: str)
 
 def accepted_records(text: DataFrame, quarantine: DataFrame, folder_name: str) -> DataFrame:
     """Kept, named records of one kind's files that the quarantine list does not name."""
-    text = text.filter(F.col("file_path").contains(f"/{folder_name}/"))
+    text = text.filter(R.kind_of(F.col("file_path")) == folder_name)
     return R.named_records(text, exclude=quarantine.select("file_path").distinct())
 
 
@@ -112,11 +112,16 @@ def write_quarantine(text: DataFrame, field_rules: DataFrame, folder_name: str,
     return text.sparkSession.read.parquet(path)
 
 
+def staging_path(spark: SparkSession, folder_name: str) -> str:
+    """Where the staged batch of one kind lies; each import replaces the one before it."""
+    return f"{output_root(spark)}/staging/{folder_name}_stage"
+
+
 def stage_waybill_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Acceptable waybill files as one all-text batch in the staged waybill columns.
 
-    The batch replaces the previous staged table (written to a new staging
-    folder) and is returned from what was written.
+    The batch replaces the previous staged table and is returned from what was
+    written.
     """
     job = waybill_job(spark, folder)
     columns = job["bill_stage"].columns
@@ -124,7 +129,7 @@ def stage_waybill_reports(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stage-waybills")
     quarantine = write_quarantine(text, job["field_rules"], "bill", f"{run}/quarantine")
     batch = R.by_name(accepted_records(text, quarantine, "bill"), columns)
-    path = stage(batch, f"{run}/bill_stage")
+    path = stage(batch, staging_path(spark, "bill"), columns=columns)
     return spark.read.parquet(path).select("file_path", "record_no", *columns)
 
 

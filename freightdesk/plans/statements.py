@@ -20,9 +20,12 @@ from freightdesk.operators.merge import (
     drop_zero_amounts,
     insert_cost_lines,
     insert_new,
+    key_names,
     latest_rows,
+    stored_keys,
     unpivot_costs,
     update_matches,
+    with_staged_keys,
 )
 from freightdesk.operators.versions import exclude_status, is_excluded_status
 from freightdesk.plans.context import Job, statement_job
@@ -73,6 +76,21 @@ def insert_statement_costs(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("cost_line_id", "statement_id", "cost_id", "amount")
 
 
+def fee_line_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored fees that differ from the latest staged statement, which a load never corrects."""
+    job = statement_job(spark, folder)
+    spec = job.spec
+    keys = key_names(len(spec.key_rules))
+    latest = with_staged_keys(latest_rows(_staged(job), spec, status=True), spec.key_rules, spec.header, spec)
+    amount = F.coalesce(to_float(F.col("fee_text")), F.lit(0.0))
+    staged = unpivot_costs(latest, keys, _fees(job)).groupBy(*keys, "cost_id").agg(F.max(amount).alias("staged"))
+    parents = stored_keys(job.header, spec.key_rules, spec.header, spec, extra=[F.col("statement_id")])
+    stored = job.child.filter(F.col("amount").isNotNull()).groupBy("statement_id", "cost_id").agg(
+        F.sum("amount").alias("stored"))
+    return staged.join(parents, keys).join(stored, ["statement_id", "cost_id"]).filter(
+        F.abs(F.col("stored") - F.col("staged")) >= 0.005).select("statement_id", "cost_id", "stored", "staged")
+
+
 def run_statement_load(job: Job, staged: DataFrame | None = None, write: bool = True):
     """Run the three statement steps on ``staged`` (default: the staged table)."""
     result = run_load(job.kind, job.spec, _staged(job) if staged is None else staged,

@@ -190,6 +190,22 @@ def update_waybills(spark: SparkSession, folder: str) -> DataFrame:
     return matched.select("bill_id", *ups)
 
 
+def waybill_update_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored waybill value that the update replaces, fills or blanks out."""
+    job = waybill_job(spark, folder)
+    ups = [r.dst_field for r in job.spec.update_rules]
+    new = update_matches(_staged(job), job.header, job.spec).select(
+        "bill_id", *[qcol(c).alias(f"__new_{c}") for c in ups])
+    cells = [F.when(~qcol(c).eqNullSafe(qcol(f"__new_{c}")), F.struct(
+        F.lit(c).alias("column_name"), qcol(c).cast("string").alias("old_value"),
+        qcol(f"__new_{c}").cast("string").alias("new_value"))) for c in ups]
+    changed = job.header.join(new, "bill_id").select(
+        "bill_id", F.inline(F.array_compact(F.array(*cells))))
+    change = F.when(F.col("old_value").isNull(), "filled").when(
+        F.col("new_value").isNull(), "blanked").otherwise("changed")
+    return changed.select("bill_id", "column_name", change.alias("change"), "old_value", "new_value")
+
+
 def last_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Change log of the header update: one 'U' row per matched bills row."""
     job = waybill_job(spark, folder)

@@ -58,10 +58,6 @@ KINDS = {k.folder: k for k in (WAYBILLS, STATEMENTS, CARDS, REQUESTS)}
 BY_SOURCE = {k.source: k for k in KINDS.values()}
 
 
-def kind_of_folder(folder: str) -> Kind:
-    return KINDS[folder]
-
-
 def make_spec(kind: Kind, field_rules: DataFrame, header: DataFrame,
               child: DataFrame | None = None, **options) -> LoadSpec:
     """The load spec of ``kind`` from the mapping table and the target tables."""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freightdesk.functions.convert import convertible, is_blank
-from freightdesk.operators.tables import bounded_broadcast
 from freightdesk.presets import KINDS
 
 
@@ -36,11 +35,10 @@ def missing_fields(hdr: DataFrame, field_rules: DataFrame) -> DataFrame:
     """Mapped source columns each file's header lacks: ``(file_path, rule_id, src_field)``.
 
     Header names and rule fields compare trimmed of spaces, otherwise
-    exactly.  The mapping is a fixed, small table and is broadcast behind a
-    row-count check.
+    exactly.
     """
     spark = hdr.sparkSession
-    rules = bounded_broadcast(trimmed_rules(field_rules).select("rule_id", "source", "src_field"))
+    rules = trimmed_rules(field_rules).select("rule_id", "source", "src_field")
     files = hdr.join(F.broadcast(kind_sources(spark)), "kind", "inner").select(
         "file_path", "source", F.transform("names", lambda x: F.trim(x)).alias("tnames"))
     joined = files.join(rules, "source", "inner")
@@ -96,7 +94,7 @@ def conversion_failures(cells_df: DataFrame, field_rules: DataFrame,
         "kind", F.col("src_field").alias("__name"), "target_type")
     c = cells_df.select("file_path", "record_no", "column_name", "value", "kind",
                         F.trim("column_name").alias("__name"))
-    joined = c.join(bounded_broadcast(mapped), ["kind", "__name"], "inner")
+    joined = c.join(mapped, ["kind", "__name"], "inner")
     ok = None
     for name, dtype in types.items():
         if isinstance(dtype, T.StringType):

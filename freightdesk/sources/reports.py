@@ -31,6 +31,8 @@ from pyspark.sql.window import Window
 
 from freightdesk.functions.codepage import decode_bytes
 from freightdesk.functions.convert import TEXT_LENGTH, qcol
+from freightdesk.presets import KINDS
+from freightdesk.session import materialize
 
 ENCODING = "windows-1251"
 SEP = "\t"
@@ -56,14 +58,14 @@ def _sep_regex(sep: str) -> str:
 
 
 def kind_of(path: Column) -> Column:
-    """The document kind: the path segment after ``/inbox/``."""
-    return F.regexp_extract(path, r"/inbox/([^/]+)/", 1)
+    """The document kind: the first folder named after one; '' without any."""
+    return F.regexp_extract(path, "/(" + "|".join(KINDS) + ")/", 1)
 
 
 # -- records ----------------------------------------------------------------
 
 def records_from_files(spark: SparkSession, paths: str | Sequence[str],
-                       line_ending: str = "\r", broadcast_splits: int = 2_000_000) -> DataFrame:
+                       line_ending: str = "\r") -> DataFrame:
     """Raw records of report files as ``(file_path, record_no, record)``.
 
     Files are read as text split at ``line_ending`` (CR for CRLF reports,
@@ -74,27 +76,24 @@ def records_from_files(spark: SparkSession, paths: str | Sequence[str],
     Record numbers follow file order without moving a file into one task:
     each input split of a file is counted (one row per split), a running sum
     over a file's splits gives each split's first record number, and a row's
-    number is that plus its position inside the split.  The split table is
-    broadcast when it has at most ``broadcast_splits`` rows, else joined by
-    a shuffle.
+    number is that plus its position inside the split.  The records are
+    written first, so both passes see the same splits.
     """
     if isinstance(paths, str):
         paths = [paths]
     raw = spark.read.option("lineSep", line_ending).text(list(paths))
-    tagged = raw.select(
+    tagged = materialize(raw.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__seq"),
         F.col("value").cast("binary").alias("record"),
-    )
+    ))
     splits = tagged.groupBy("file_path", "__block").agg(
         F.min("__seq").alias("__first"), F.count(F.lit(1)).alias("__n"))
     w = Window.partitionBy("file_path").orderBy("__block").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.select("file_path", "__block", "__first",
                            F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__start"))
-    if splits.limit(broadcast_splits + 1).count() <= broadcast_splits:
-        splits = F.broadcast(splits)
     out = tagged.join(splits, ["file_path", "__block"], "inner").select(
         "file_path",
         (F.col("__start") + F.col("__seq") - F.col("__first")).cast("int").alias("record_no"),
@@ -103,11 +102,11 @@ def records_from_files(spark: SparkSession, paths: str | Sequence[str],
     return out.filter(F.length("record") > 0)
 
 
-def decoded(records: DataFrame, encoding: str = ENCODING, dedupe: bool = True) -> DataFrame:
+def decoded(records: DataFrame, encoding: str = ENCODING, dedupe: bool = False) -> DataFrame:
     """Records with their text decoded: ``(file_path, record_no, text)``.
 
-    With ``dedupe`` repeated copies of one ``(file_path, record_no)`` count
-    once.
+    A table of records has each ``(file_path, record_no)`` once.  Where copies
+    can arrive, as in a stream, ``dedupe`` counts them once.
     """
     if dedupe:
         records = records.dropDuplicates(["file_path", "record_no"])

@@ -97,13 +97,13 @@ def overlong_cells_guard(df: DataFrame, limit: int = TEXT_LENGTH,
 
 
 def stage(df: DataFrame, path: str, limit: int = TEXT_LENGTH, fmt: str = "parquet",
-          options: dict | None = None) -> str:
+          options: dict | None = None, columns: Iterable[str] | None = None) -> str:
     """Replace the staging table at ``path`` with ``df`` (all text).
 
-    A cell over ``limit`` characters fails the write, as a staging column
-    of that width would.  ``fmt="jdbc"`` writes through JDBC with ``options``.
+    A cell of ``columns`` (all by default) over ``limit`` characters fails the
+    write, as a staging column of that width would.  ``fmt="jdbc"`` writes through JDBC with ``options``.
     """
-    guarded = overlong_cells_guard(df, limit)
+    guarded = overlong_cells_guard(df, limit, columns)
     writer = guarded.write.mode("overwrite")
     for k, v in (options or {}).items():
         writer = writer.option(k, v)

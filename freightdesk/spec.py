@@ -6,9 +6,8 @@ column that groups the versions of one document (role 1), or the version
 itself (role 2).  Rules for a child table name their parent table; fee rules
 carry the cost id given to the column when fees are unpivoted.
 
-The mapping is configuration, a few dozen rows, so it is collected to the
-driver once and turned into frozen dataclasses; ``rules_from_table`` refuses
-an unexpectedly large table rather than pulling data through the driver.
+The mapping is configuration with a rule per column, so it is collected to the
+driver once and turned into frozen dataclasses.
 """
 
 from __future__ import annotations
@@ -19,8 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_RULES = 100_000
-
 VERSION_GROUP = 1
 VERSION = 2
 
@@ -77,10 +74,7 @@ def rules_from_table(field_rules: DataFrame, source: str | None = None) -> list[
     df = field_rules
     if source is not None:
         df = df.filter(F.trim(F.col("src_table")) == source)
-    rows = df.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"mapping has more than {MAX_RULES} rules; it is not a mapping table")
-    return rules_from_rows(rows)
+    return rules_from_rows(df.collect())
 
 
 @dataclass(frozen=True)
@@ -189,6 +183,10 @@ def spec_errors(spec: LoadSpec) -> list[str]:
             errors.append(f"rule {r.rule_id}: {r.dst_table} has no column {r.dst_field!r}")
     if not spec.key_rules:
         errors.append(f"{spec.source}: no business-key rule")
+    if not spec.version_rules:
+        errors.append(f"{spec.source}: no version rule")
+    if not spec.group_rules:
+        errors.append(f"{spec.source}: no version-group rule")
     seen: dict[int, int] = {}
     for r in spec.fee_rules:
         if r.cost_id in seen:

@@ -16,9 +16,9 @@ the same result again.
   document key.  Each batch merges its rows into the touched buckets with
   the batch version pick (``latest_version``), leaving rows a failed
   attempt of the same batch wrote out, and overwrites those buckets.
-* Waybill imports load the files of each batch as one import against the
-  tables the previous batch wrote, and log the batch; a logged batch is
-  not imported again.
+* Waybill imports load the files that got new records in a batch, as one
+  import against the tables the previous batch wrote, and log the batch; a
+  logged batch is not imported again.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def cells_batch(landed: str, output: str, buckets: int = BUCKETS):
         hit = [r[0] for r in recs.select("__bucket").distinct().collect()]
         every = spark.read.parquet(landed).filter(F.col("__bucket").isin(hit)).join(
             touched, "file_path", "left_semi").drop("__bucket")
-        text = R.decoded(every)
+        text = R.decoded(every, dedupe=True)
         bad = R.barred_files(R.malformed_files(text), [R.DUPLICATE_HEADER, R.WIDE_RECORD])
         cells = R.cells(R.named_records(text, exclude=bad)).select(
             *CELL_COLUMNS, path_bucket(F.col("file_path"), buckets).alias("__bucket"))
@@ -172,23 +172,36 @@ def stream_latest_waybill_state(spark: SparkSession, folder: str) -> DataFrame:
 # -- waybill imports --------------------------------------------------------------
 
 def imports_batch(spark: SparkSession, folder: str, run: str):
-    """The batch function of the waybill-import stream."""
-    log_path = f"{run}/imports"
+    """The batch function of the waybill-import stream.
+
+    Records are landed under their batch's number.  A file is imported, with
+    all of its landed records, when a batch brings new ones and its header is
+    there: a file split over batches ends up whole, one whose header comes
+    last waits for it, and one that arrives again changes nothing.
+    """
+    log_path, landed = f"{run}/imports", f"{run}/landed"
+    names = ["file_path", "record_no", "record"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        done = []
+        last = None
         if path_exists(spark, log_path):
-            done = spark.read.parquet(log_path).orderBy(F.col("batch_id").desc()).collect()
-        if any(r["batch_id"] == batch_id for r in done[:1]):
+            last = spark.read.parquet(log_path).orderBy(F.col("batch_id").desc()).first()
+        if last is not None and last["batch_id"] >= batch_id:
             return
+        bills = batch.filter(R.kind_of(F.col("file_path")) == "bill").select(*names)
+        seen = spark.createDataFrame([], bills.schema)
+        if path_exists(spark, landed):
+            seen = spark.read.parquet(landed).filter(F.col("batch_id") < batch_id).select(*names)
+        new = materialize(bills.dropDuplicates(["file_path", "record_no"]).join(
+            seen, ["file_path", "record_no"], "left_anti"))
+        new.write.mode("overwrite").parquet(f"{landed}/batch_id={batch_id}")
+        every = seen.unionByName(new).join(new.select("file_path").distinct(), "file_path", "left_semi")
+        whole = every.join(every.filter("record_no = 0").select("file_path"), "file_path", "left_semi")
         job = waybill_job(spark, folder)
-        if done:
-            last = done[0]["folder"]
-            job.tables._cache["bills"] = spark.read.parquet(f"{last}/bills")
-            job.tables._cache["bill_cars"] = spark.read.parquet(f"{last}/bill_cars")
-        bill_files = batch.filter(F.col("file_path").contains("/bill/")).select(
-            "file_path", "record_no", "record")
-        result = import_reports(job, R.decoded(bill_files))
+        if last is not None:
+            job.tables._cache["bills"] = spark.read.parquet(f"{last['folder']}/bills")
+            job.tables._cache["bill_cars"] = spark.read.parquet(f"{last['folder']}/bill_cars")
+        result = import_reports(job, materialize(R.decoded(whole)))
         changes = result.changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
         changes.write.mode("overwrite").parquet(f"{run}/changes/batch_id={batch_id}")
         entry = spark.createDataFrame([(batch_id, result.extra["folder"])],

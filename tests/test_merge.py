@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 import cases
@@ -17,7 +19,7 @@ from freightdesk.operators.merge import (
     update_matches,
 )
 from freightdesk.sources.tables import append_rows
-from freightdesk.spec import LoadSpec
+from freightdesk.spec import FieldRule, LoadSpec, TableSpec
 
 M1_ROWS = [
     ("A", "28.05.2012", "open"), ("A", "02.06.2012", "open"),
@@ -73,6 +75,45 @@ def test_ids_are_gap_free_after_start(spark):
     assert again.count() == 1000
 
 
+def test_ids_stay_when_rows_are_read_in_other_partitions(spark):
+    out = assign_ids(spark.range(0, 8000, numPartitions=5).select(F.col("id").alias("x")), 0, "row_id")
+    setting = "spark.sql.leafNodeDefaultParallelism"
+    read = []
+    try:
+        for cores in ("4", "16"):
+            spark.conf.set(setting, cores)
+            read.append(sorted(out.select("*").collect()))
+    finally:
+        spark.conf.unset(setting)
+    assert read[0] == read[1]
+    assert [r["row_id"] for r in read[0]] == list(range(1, 8001))
+
+
+def test_bad_cell_counts_only_where_a_row_matches(spark):
+    rules = cases.HEADER_RULES + (FieldRule(4, "Src", "place", "docs", "station", update=True),)
+    spec = LoadSpec("Src", TableSpec("docs", cases.HEADER, "doc_id"), rules)
+    target = spark.createDataFrame([(1, "A", None, None, "open")], cases.HEADER)
+    stage = cases.STAGE + ", place string"
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        unmatched = spark.createDataFrame([("A", "01.06.2012", "open", "7"), ("X", "01.06.2012", "open", "bad")], stage)
+        assert [r["station"] for r in update_matches(unmatched, target, spec).collect()] == [7]
+        matched = spark.createDataFrame([("A", "01.06.2012", "open", "bad")], stage)
+        with pytest.raises(Exception, match="bad"):
+            update_matches(matched, target, spec).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+@pytest.mark.parametrize(("drop", "error"), [("key", "business-key"), ("version_role", "version")])
+def test_mapping_without_a_role_is_rejected(drop, error):
+    spec = cases.header_spec()
+    rules = tuple(replace(r, **{drop: None}) for r in spec.rules)
+    with pytest.raises(ValueError, match=error):
+        replace(spec, rules=rules).check()
+
+
 def test_update_overwrites_with_blank_and_counts_unchanged(spark):
     target = spark.createDataFrame(
         [(i + 1, n, None, None, "open") for i, n in enumerate("ABCD")], cases.HEADER)

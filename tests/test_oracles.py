@@ -9,11 +9,11 @@ from __future__ import annotations
 import pytest
 
 import compare as C
-from freightdesk.plans import costs, imports, reports, statements, waybills
+from freightdesk.plans import batches, costs, imports, reports, statements, waybills
 
-MODULES = (waybills, statements, costs, reports, imports)
+MODULES = (waybills, statements, costs, reports, imports, batches)
 TABLES = ["report_records", "bill_stage", "statement_stage", "bills", "bill_cars", "statements",
-          "statement_costs", "cards", "requests", "field_rules", "cost_names"]
+          "statement_costs", "cards", "requests", "card_stage", "request_stage", "field_rules", "cost_names"]
 ORDERED = {"cost_names_sorted"}
 NAMES = sorted(p.stem for p in C.SQL_DIR.glob("*.sql"))
 

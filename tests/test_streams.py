@@ -36,7 +36,7 @@ def write_batches(folder):
 
 def batch_cells(spark):
     rows = [(p, n, bytearray(t.encode("cp1251"))) for b in BATCHES for p, n, t in b]
-    text = R.decoded(spark.createDataFrame(rows, R.RECORD_SCHEMA))
+    text = R.decoded(spark.createDataFrame(rows, R.RECORD_SCHEMA), dedupe=True)
     bad = R.barred_files(R.malformed_files(text), [R.DUPLICATE_HEADER, R.WIDE_RECORD])
     return Counter(map(tuple, R.cells(R.named_records(text, exclude=bad)).collect()))
 
@@ -73,3 +73,21 @@ def test_waybill_import_stream_imports_each_batch_once(spark, sf0001, scratch):
     direct = imports.import_waybill_reports(spark, sf0001)
     assert Counter(map(tuple, changes.select(*direct.columns).collect())) == Counter(
         map(tuple, direct.collect()))
+
+
+def test_split_late_and_repeated_files_are_imported_whole(spark, sf0001, scratch):
+    from freightdesk.plans import imports
+    from freightdesk.streaming.jobs import imports_batch
+
+    records = spark.read.parquet(f"{sf0001}/report_records.parquet")
+    run = os.path.join(scratch, "imports")
+    process = imports_batch(spark, sf0001, run)
+    process(records.filter("record_no % 2 = 1"), 0)  # no header yet
+    assert spark.read.parquet(f"{run}/changes").count() == 0
+    process(records.filter("record_no % 2 = 0"), 1)
+    process(records, 2)  # everything again
+    imports_batch(spark, sf0001, run)(records, 2)  # and a restart
+    changes = spark.read.parquet(f"{run}/changes")
+    assert {r[0] for r in changes.select("batch_id").distinct().collect()} == {1}
+    direct = imports.import_waybill_reports(spark, sf0001)
+    assert Counter(map(tuple, changes.select(*direct.columns).collect())) == Counter(map(tuple, direct.collect()))

@@ -16,7 +16,6 @@ from freightdesk.operators.changes import (
 )
 from freightdesk.operators.merge import conform, delete_cascade, match_rows
 from freightdesk.operators.tables import (
-    bounded_broadcast,
     label_costs,
     page,
     select_where,
@@ -40,12 +39,6 @@ def test_label_costs_keeps_every_line(spark):
     assert got == {1: "delivery", 2: None, 3: None}
 
 
-def test_bounded_broadcast_falls_back_above_bound(spark):
-    df = spark.range(10)
-    plan = df.join(bounded_broadcast(spark.range(5), max_rows=2), "id")._jdf.queryExecution()
-    assert "broadcast" not in plan.analyzed().toString().lower()
-
-
 def test_sorted_and_paged(spark):
     df = spark.createDataFrame([("b", 2), (None, 1), ("a", 3), ("a", 1)], "name string, n int")
     assert [tuple(r) for r in sorted_by(df, ["name", "n"]).collect()] == [
