@@ -7,7 +7,6 @@ the stage needs beside the documents, and works on what the one before it kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from freightdesk.llm import contamination, digests, quality, queries, simhash
 from freightdesk.session import materialize
