@@ -76,7 +76,7 @@ def stored_keys(target: DataFrame, rules: Sequence[FieldRule], table: TableSpec,
 def _all_not_null(names: Sequence[str]) -> Column:
     cond = F.lit(True)
     for n in names:
-        cond = cond & F.col(n).isNotNull()
+        cond = cond & qcol(n).isNotNull()
     return cond
 
 
@@ -127,8 +127,14 @@ def conform(df: DataFrame, spec: LoadSpec, table: TableSpec | None = None) -> Da
 # -- joins ------------------------------------------------------------------
 
 def new_rows(src: DataFrame, target_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Source rows whose key is absent from the target; a NULL part never matches."""
-    return src.join(target_keys.select(*keys), list(keys), "left_anti")
+    """Source rows whose key is absent from the target; a NULL part never matches.
+
+    Rows with a NULL part stay out of the join, where they would all meet in
+    one task.
+    """
+    whole = _all_not_null(keys)
+    return src.filter(whole).join(target_keys.select(*keys), list(keys), "left_anti").select(
+        *[qcol(c) for c in src.columns]).unionByName(src.filter(~whole))
 
 
 def match_rows(target: DataFrame, src: DataFrame, keys: Sequence[str],
@@ -144,8 +150,8 @@ def attach_parent_id(src: DataFrame, parent_keys: DataFrame, keys: Sequence[str]
 
 
 def new_children(src: DataFrame, child_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Child rows not yet stored under their parent."""
-    return src.join(child_keys.select(*keys), list(keys), "left_anti")
+    """Child rows not yet stored under their parent; a NULL part never matches."""
+    return new_rows(src, child_keys, keys)
 
 
 def new_cost_lines(src: DataFrame, lines: DataFrame, parent_id: str,
