@@ -37,12 +37,25 @@ def report_text(spark: SparkSession, folder: str, kind: str | None = None,
 
 
 def read_report_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Cells of every readable report file, named by the file's header."""
+    """Cells of every readable report file, named by the file's header.
+
+    Files that can't be read are listed with the reason, and with the column
+    that a header repeats, in ``unreadable_report_files`` of a new run folder.
+    """
     text = report_text(spark, folder, keep=True)
-    bad = R.barred_files(R.malformed_files(text), [R.DUPLICATE_HEADER, R.WIDE_RECORD])
+    path = write_table(unreadable_files(text), f"{new_run_dir(spark, 'read-reports')}/unreadable_report_files")
+    bad = spark.read.parquet(path).select("file_path").distinct()
     return R.cells(R.named_records(text, exclude=bad))
 
 
+def unreadable_files(text: DataFrame) -> DataFrame:
+    """Files whose cells can't be named: ``(file_path, reason, first_record, column_name)``."""
+    bad = R.malformed_files(text).filter(F.col("reason").isin(R.DUPLICATE_HEADER, R.WIDE_RECORD))
+    repeated = R.headers(text).select("file_path", R.duplicated_name(F.col("names")).alias("column_name"))
+    return bad.join(repeated, "file_path", "left").withColumn(
+        "column_name", F.when(F.col("reason") == R.DUPLICATE_HEADER, F.col("column_name")))
+
+
 def report_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Header audit: each column of each file with its position and repeats."""
     return R.header_audit(R.headers(report_text(spark, folder)))

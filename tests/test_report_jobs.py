@@ -112,3 +112,10 @@ def test_missing_fields(spark, sf001, files):
             if src == sources.get(kind(path)) and field not in names:
                 want[(path, rid, field)] += 1
     assert rows(reports.missing_mapped_fields(spark, sf001)) == want
+
+
+def test_unreadable_files_name_the_repeated_column(spark):
+    rows = [("/bill/a.txt", 0, "no\tname\tno"), ("/bill/b.txt", 0, "no"), ("/bill/b.txt", 1, "\n1\t2"), ("/bill/c.txt", 0, "no")]
+    text = spark.createDataFrame(rows, "file_path string, record_no int, text string")
+    found = {(r.file_path, r.reason, r.first_record, r.column_name) for r in reports.unreadable_files(text).collect()}
+    assert found == {("/bill/a.txt", "duplicate_header", 0, "no"), ("/bill/b.txt", "wide_record", 1, None)}
