@@ -1,12 +1,15 @@
-"""Card and request imports against a brute-force import written in plain Python."""
+"""Imports against brute-force imports in plain Python, or SQL over rows parsed in plain Python."""
 
 from __future__ import annotations
 
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+import compare as C
 from freightdesk.plans import imports
 
 
@@ -89,3 +92,28 @@ def brute_import(folder, kind, source, table, num_col, spoiled):
 def test_import_matches_brute_force(spark, sf001, kind, source, table, num_col, spoiled, fn):
     got = Counter(tuple(r) for r in fn(spark, sf001).collect())
     assert got == brute_import(sf001, kind, source, table, num_col, spoiled)
+
+
+@pytest.mark.parametrize("kind,source,sql,stage,fn", [
+    ("vpu", "SrcTableVPU", "load_statements", "statement_stage", imports.import_statement_reports),
+    ("bill", "SrcTableBill", "load_waybills", "bill_stage", imports.import_waybill_reports),
+])
+def test_import_matches_sql_over_plainly_parsed_rows(spark, sf001, kind, source, sql, stage, fn):
+    files, all_rules, _ = parse_files(sf001, kind)
+    rows = staged_rows(files, list(dict.fromkeys(r[2] for r in all_rules if r[1] == source)))
+    con = C.duck(sf001, ["bills", "bill_cars", "statements", "statement_costs"])
+    columns = pq.read_schema(f"{sf001}/{stage}.parquet").names
+    con.register(stage, pa.table({c: pa.array([r.get(c) for r in rows], pa.string()) for c in columns}))
+    got, want = C.spark_rows(fn(spark, sf001)), C.oracle_rows(con, C.read_sql(sql))
+    assert want and C.same_multiset(got, want), C.diff(got, want)
+
+
+def test_all_imports_report_the_steps_of_each(spark, sf001):
+    found = {(r.kind, r.table_name, r.operation): r for r in imports.import_all_reports(spark, sf001).collect()}
+    for kind, table, fn in (("nk", "cards", imports.import_card_reports), ("vpu", "statements", imports.import_statement_reports)):
+        log = fn(spark, sf001)
+        if "table_name" in log.columns:
+            log = log.filter(log.table_name == table)
+        assert found[kind, table, "I"].rows_affected == log.filter("op = 'I'").count()
+        assert found[kind, table, "I"].error is None
+    assert len(found) == 10
