@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from freightdesk.functions.convert import qcol
 from freightdesk.plans.context import Job, card_job, request_job, statement_job, waybill_job
-from freightdesk.plans.loads import LoadResult, MissingFieldsError, error_text, run_load, write_tables
+from freightdesk.plans.history import tables_after, write_changes
+from freightdesk.plans.loads import LoadResult, MissingFieldsError, error_text, run_load
 from freightdesk.session import new_run_dir
 
 #: The staged table of each kind, and whether its columns are named after the target's.
@@ -28,10 +29,10 @@ def staged_batch(job: Job) -> DataFrame:
 
 
 def load_staged(job: Job) -> LoadResult:
-    """Load the kind's staged batch; its tables and step outcomes are written."""
+    """Load the kind's staged batch; its changes and step outcomes are written."""
     result = run_load(job.kind, job.spec, staged_batch(job), job.header, job.child)
     result.extra["folder"] = new_run_dir(job.spark, f"load-{job.kind.name}")
-    write_tables(result, result.extra["folder"])
+    write_changes(result, result.extra["folder"])
     return result
 
 
@@ -41,7 +42,7 @@ def changed_rows(job: Job, columns: list[str]) -> DataFrame:
     key = job.kind.header_id
     ids = [df.select(qcol(key), F.lit(op).alias("op")) for df, op in
            ((result.inserted, "I"), (result.matched, "U")) if df is not None]
-    after = job.spark.read.parquet(f"{result.extra['folder']}/{job.kind.header}")
+    after, _ = tables_after(job.kind, job.header, job.child, result.extra["folder"])
     if not ids:
         return after.select(*columns, F.lit("").alias("op")).limit(0)
     ops = ids[0] if len(ids) == 1 else ids[0].union(ids[1])

@@ -6,8 +6,8 @@ kept records of the other files as one all-text batch (cells placed by
 header name, so column order may differ between files), and loads that
 batch with the kind's preset.  The staged batch replaces the kind's previous one and is
 read back from what was written, which also cuts the lineage before the load.
-The quarantine list, the new target tables and the outcome of each step are
-written to a fresh run folder.
+The quarantine list, the changes to the target tables and the outcome of each
+step are written to a fresh run folder.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from freightdesk.operators.changes import load_summary
 from freightdesk.plans.context import Job, card_job, request_job, statement_job, waybill_job
-from freightdesk.plans.loads import LoadResult, run_load, write_tables
+from freightdesk.plans.history import tables_after, write_changes
+from freightdesk.plans.loads import LoadResult, run_load
 from freightdesk.plans.reports import accepted_records, report_text, staging_path, write_quarantine
-from freightdesk.session import new_run_dir
+from freightdesk.session import materialize, new_run_dir
 from freightdesk.sources import checks
 from freightdesk.sources import reports as R
 from freightdesk.sources.tables import Tables, path_exists, stage, table_path
@@ -47,15 +48,18 @@ def stage_reports(job: Job, text: DataFrame, run: str) -> DataFrame:
     return job.spark.read.parquet(path)
 
 
-def import_reports(job: Job, text: DataFrame | None = None) -> LoadResult:
-    """Stage one kind's report files and load them; tables written under the run folder."""
+def import_reports(job: Job, text: DataFrame | None = None, tables: str | None = None,
+                   number: int = 0) -> LoadResult:
+    """Stage one kind's report files and load them.
+
+    The changes go to the run folder, or to ``tables`` as those of load ``number`` there.
+    """
     run = new_run_dir(job.spark, f"import-{job.kind.folder}")
     if text is None:
         text = report_text(job.spark, job.folder, job.kind.folder, keep=True)
     staged = stage_reports(job, text, run)
     result = run_load(job.kind, job.spec, staged, job.header, job.child)
-    write_tables(result, run)
-    result.extra["folder"] = run
+    write_changes(result, tables or run, number)
     return result
 
 
@@ -110,23 +114,22 @@ def file_order_key(path: str) -> tuple[str, str]:
 def replay_in_file_order(job: Job) -> tuple[DataFrame, DataFrame]:
     """Import a kind's accepted files one at a time in file-date order; the final tables.
 
-    Each file is one load against the tables the previous import wrote, so
+    Each file is one load against the tables the previous import left, so
     versions compare within one file only and a later import of an older
     report overwrites newer values.  The loop runs over the list of file
     names (metadata, one entry per file); each iteration is a distributed
-    load whose tables and step outcomes are written before the next one
-    reads them.
+    load that reads its own file's rows, which lie together in the sorted
+    batch, and writes only its changes and step outcomes.
     """
     spark, kind = job.spark, job.kind
     run = new_run_dir(spark, f"replay-{kind.name}")
     staged = stage_reports(job, report_text(spark, job.folder, kind.folder, keep=True), run)
+    staged = materialize(staged.repartitionByRange("file_path", "record_no").sortWithinPartitions("file_path"))
     files = [r["file_path"] for r in staged.select("file_path").distinct().collect()]
     header, child = job.header, job.child
     for i, path in enumerate(sorted(files, key=file_order_key)):
-        batch = staged.filter(F.col("file_path") == path)
-        out = f"{run}/after-{i:05d}"
-        write_tables(run_load(kind, job.spec, batch, header, child), out)
-        header, child = spark.read.parquet(f"{out}/{kind.header}"), spark.read.parquet(f"{out}/{kind.child}")
+        write_changes(run_load(kind, job.spec, staged.filter(F.col("file_path") == path), header, child), run, i)
+        header, child = tables_after(kind, job.header, job.child, run, i + 1)
     return header, child
 
 

@@ -8,7 +8,7 @@ and 0 rows, its table stays as it was, and the later steps still run
 and every mapped column must exist in the staged batch.
 
 The result holds the new tables as DataFrames, the per-step results and the
-net change log; ``write_tables`` writes the tables to a new folder.
+net change log; ``history.write_changes`` writes what the load changed.
 """
 
 from __future__ import annotations
@@ -58,6 +58,7 @@ class LoadResult:
     inserted: DataFrame | None = None
     matched: DataFrame | None = None
     children: DataFrame | None = None
+    update_columns: tuple[str, ...] = ()
     extra: dict = field(default_factory=dict)
 
     def summary(self, spark: SparkSession, **extra) -> DataFrame:
@@ -160,7 +161,7 @@ def run_load(kind: Kind, spec: LoadSpec, staged: DataFrame, header: DataFrame,
                 *[qcol(c) for c in child.columns])
 
     changes = change_log(kind, spark, inserted, matched, children)
-    return LoadResult(kind, tables, steps, changes, inserted, matched, children)
+    return LoadResult(kind, tables, steps, changes, inserted, matched, children, tuple(ups))
 
 
 def change_log(kind: Kind, spark: SparkSession, inserted: DataFrame | None,
@@ -202,17 +203,6 @@ def change_log(kind: Kind, spark: SparkSession, inserted: DataFrame | None,
     return out.select(*[qcol(c) for c in schema_cols])
 
 
-def write_tables(result: LoadResult, folder: str) -> dict[str, str]:
-    """Write every result table and the steps' outcomes as Parquet under ``folder``; return the tables' paths."""
-    result.summary(next(iter(result.tables.values())).sparkSession).write.mode("overwrite").parquet(f"{folder}/steps")
-    paths = {}
-    for name, df in result.tables.items():
-        path = f"{folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
-    return paths
-
-
 def load_documents(kind: Kind, staged: DataFrame, field_rules: DataFrame, header: DataFrame,
                    child: DataFrame | None = None, **options) -> LoadResult:
     """Load one staged batch of ``kind``: the spec comes from the mapping and the targets.

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from freightdesk.functions.convert import norm_text, qcol, to_float
 from freightdesk.operators.ids import max_id
 from freightdesk.operators.merge import (
-    apply_updates,
     cell,
     drop_zero_amounts,
     insert_cost_lines,
@@ -29,9 +28,9 @@ from freightdesk.operators.merge import (
 )
 from freightdesk.operators.versions import exclude_status, is_excluded_status
 from freightdesk.plans.context import Job, statement_job
-from freightdesk.plans.loads import run_load, write_tables
+from freightdesk.plans.history import write_changes, write_inserted, write_updated
+from freightdesk.plans.loads import run_load
 from freightdesk.session import materialize, new_run_dir
-from freightdesk.sources.tables import append_rows, write_table
 
 STAGE = "statement_stage"
 STATEMENT_LOG = ["table_name", "statement_num", "cost_id", "op"]
@@ -41,18 +40,11 @@ def _staged(job: Job) -> DataFrame:
     return job[STAGE]
 
 
-def _write(job: Job, label: str, tables: dict[str, DataFrame]) -> str:
-    folder = new_run_dir(job.spark, label)
-    for name, df in tables.items():
-        write_table(df, f"{folder}/{name}")
-    return folder
-
-
 def insert_new_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Latest unspoiled versions of unseen statements, with fresh ids; written."""
     job = statement_job(spark, folder)
     inserted = insert_new(_staged(job), job.header, job.spec)
-    _write(job, "insert-new-statements", {"statements": append_rows(inserted, job.header)})
+    write_inserted(inserted, job.header, f"{new_run_dir(spark, 'insert-new-statements')}/statements")
     return inserted
 
 
@@ -62,17 +54,17 @@ def update_statements(spark: SparkSession, folder: str) -> DataFrame:
     spec = job.spec
     ups = [r.dst_field for r in spec.update_rules]
     matched = materialize(update_matches(_staged(job), job.header, spec))
-    _write(job, "update-statements",
-           {"statements": apply_updates(job.header, matched, "statement_id", ups)})
+    write_updated(matched, job.header, "statement_id", ups,
+                  f"{new_run_dir(spark, 'update-statements')}/statements")
     return matched.select("statement_id", *ups)
 
 
 def insert_statement_costs(spark: SparkSession, folder: str) -> DataFrame:
-    """Fee lines the load inserts for stored statements; statement_costs plus them written."""
+    """Fee lines the load inserts for stored statements; they are written."""
     job = statement_job(spark, folder)
     lines = insert_cost_lines(_staged(job), job.header, job.child, job.spec,
                               max_id(job.child, "cost_line_id"))
-    _write(job, "insert-statement-costs", {"statement_costs": append_rows(lines, job.child)})
+    write_inserted(lines, job.child, f"{new_run_dir(spark, 'insert-statement-costs')}/statement_costs")
     return lines.select("cost_line_id", "statement_id", "cost_id", "amount")
 
 
@@ -97,7 +89,7 @@ def run_statement_load(job: Job, staged: DataFrame | None = None, write: bool =
                       job.header, job.child)
     if write:
         result.extra["folder"] = new_run_dir(job.spark, "load-statements")
-        write_tables(result, result.extra["folder"])
+        write_changes(result, result.extra["folder"])
     return result
 
 

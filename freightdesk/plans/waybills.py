@@ -4,7 +4,7 @@ Every job takes ``(spark, folder)`` and returns a DataFrame.  The staged
 waybill batch has one row per wagon per version of a waybill; the mapping's
 SrcTableBill rules say which staged column feeds which column of ``bills``
 (headers) and ``bill_cars`` (wagons).  Jobs that change tables write the
-new tables to a fresh folder under the session's output root.
+changes to a fresh folder under the session's output root.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from freightdesk.functions.convert import convert, norm_text, qcol
 from freightdesk.operators.changes import net_changes as net_change_rows
 from freightdesk.operators.ids import assign_ids, max_id
 from freightdesk.operators.merge import (
-    apply_updates,
     cell,
     child_candidates,
     conform,
@@ -33,7 +32,8 @@ from freightdesk.operators.merge import (
 from freightdesk.operators.tables import page
 from freightdesk.operators.versions import version_maxima
 from freightdesk.plans.context import Job, waybill_job
-from freightdesk.plans.loads import run_load, write_tables
+from freightdesk.plans.history import tables_after, write_changes, write_inserted, write_updated
+from freightdesk.plans.loads import run_load
 from freightdesk.session import materialize, new_run_dir
 from freightdesk.sources.tables import append_rows, write_table
 
@@ -44,13 +44,6 @@ def _staged(job: Job) -> DataFrame:
     return job[STAGE]
 
 
-def _write(job: Job, label: str, tables: dict[str, DataFrame]) -> str:
-    folder = new_run_dir(job.spark, label)
-    for name, df in tables.items():
-        write_table(df, f"{folder}/{name}")
-    return folder
-
-
 # -- versions ---------------------------------------------------------------
 
 def latest_waybill_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,10 +142,10 @@ def new_waybills(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_new_waybills(spark: SparkSession, folder: str) -> DataFrame:
-    """Header rows the load inserts, with fresh ids; bills plus them are written."""
+    """Header rows the load inserts, with fresh ids; they are written."""
     job = waybill_job(spark, folder)
     inserted = insert_new(_staged(job), job.header, job.spec)
-    _write(job, "insert-new-waybills", {"bills": append_rows(inserted, job.header)})
+    write_inserted(inserted, job.header, f"{new_run_dir(spark, 'insert-new-waybills')}/bills")
     return inserted
 
 
@@ -186,7 +179,7 @@ def update_waybills(spark: SparkSession, folder: str) -> DataFrame:
     spec = job.spec
     ups = [r.dst_field for r in spec.update_rules]
     matched = materialize(update_matches(_staged(job), job.header, spec))
-    _write(job, "update-waybills", {"bills": apply_updates(job.header, matched, "bill_id", ups)})
+    write_updated(matched, job.header, "bill_id", ups, f"{new_run_dir(spark, 'update-waybills')}/bills")
     return matched.select("bill_id", *ups)
 
 
@@ -299,12 +292,12 @@ def new_wagons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_wagons(spark: SparkSession, folder: str) -> DataFrame:
-    """Wagon rows the load inserts under stored waybills; bill_cars plus them is written."""
+    """Wagon rows the load inserts under stored waybills; they are written."""
     job = waybill_job(spark, folder)
     spec = job.spec
     rows = child_candidates(_staged(job), job.header, job.child, spec)
     wagons = assign_ids(rows, max_id(job.child, "bill_car_id"), "bill_car_id")
-    _write(job, "insert-wagons", {"bill_cars": append_rows(wagons, job.child)})
+    write_inserted(wagons, job.child, f"{new_run_dir(spark, 'insert-wagons')}/bill_cars")
     return wagons
 
 
@@ -347,7 +340,9 @@ def delete_waybills_cascade(spark: SparkSession, folder: str,
     ids = materialize(ids)
     left_bills, left_cars, log = delete_cascade(bills, cars, ids, "bill_id", "bill_id",
                                                 "bill_car_id", "bills", "bill_cars")
-    _write(job, "delete-waybills", {"bills": left_bills, "bill_cars": left_cars})
+    run = new_run_dir(spark, "delete-waybills")
+    write_table(left_bills, f"{run}/bills")
+    write_table(left_cars, f"{run}/bill_cars")
     return log
 
 
@@ -362,7 +357,7 @@ def run_waybill_load(job: Job, staged: DataFrame | None = None, write: bool = Tr
                       job.header, job.child)
     if write:
         result.extra["folder"] = new_run_dir(job.spark, "load-waybills")
-        write_tables(result, result.extra["folder"])
+        write_changes(result, result.extra["folder"])
     return result
 
 
@@ -387,12 +382,11 @@ def page_change_log(spark: SparkSession, folder: str, offset: int = 100,
 
 
 def rerun_waybill_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the load, write its tables, run it again on them; the second run's log."""
+    """Run the load, write its changes, run it again on the changed tables; the second run's log."""
     job = waybill_job(spark, folder)
     first = run_waybill_load(job)
-    written = first.extra["folder"]
     again = Job(spark, folder, job.kind)
-    again.tables._cache["bills"] = spark.read.parquet(f"{written}/bills")
-    again.tables._cache["bill_cars"] = spark.read.parquet(f"{written}/bill_cars")
+    again.tables["bills"], again.tables["bill_cars"] = tables_after(
+        job.kind, job.header, job.child, first.extra["folder"])
     second = run_waybill_load(again)
     return second.changes.select(*WAYBILL_LOG)

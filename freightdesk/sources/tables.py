@@ -3,8 +3,7 @@
 Tables are addressed as ``{folder}/{name}.parquet`` for folder-based
 storage, which is how staged batches, target tables and the mapping are
 kept.  A staging table is replaced on every import (``stage``); a target
-table is appended to (``append_rows``) or rewritten into a new folder,
-since Parquet tables cannot be updated in place.
+table is never overwritten: loads write what they change to a new folder.
 """
 
 from __future__ import annotations
@@ -76,6 +75,9 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
 
+    def __setitem__(self, name: str, table: DataFrame) -> None:
+        self._cache[name] = table
+
     def get(self, names: Iterable[str]) -> list[DataFrame]:
         return [self[n] for n in names]
 

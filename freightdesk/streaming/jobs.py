@@ -17,8 +17,8 @@ the same result again.
   the batch version pick (``latest_version``), leaving rows a failed
   attempt of the same batch wrote out, and overwrites those buckets.
 * Waybill imports load the files that got new records in a batch, as one
-  import against the tables the previous batch wrote, and log the batch; a
-  logged batch is not imported again.
+  import against the tables the previous batch left, write what it changed
+  and log its files; a logged batch is not imported again.
 """
 
 from __future__ import annotations
@@ -28,13 +28,16 @@ from pyspark.sql import functions as F
 
 from freightdesk.functions.convert import convert, norm_text
 from freightdesk.operators.versions import latest_version
-from freightdesk.plans.context import waybill_job
+from freightdesk.plans.context import Job, waybill_job
+from freightdesk.plans.history import tables_after
 from freightdesk.plans.imports import import_reports
 from freightdesk.session import materialize, new_run_dir
 from freightdesk.sources import reports as R
-from freightdesk.sources.tables import is_file, path_exists, table_path
+from freightdesk.sources.tables import is_file, path_exists, table_path, write_table
 
 BUCKETS = 64
+#: Batches of the import stream after which its target tables are written whole.
+MERGE_EVERY = 100
 CELL_COLUMNS = ["file_path", "record_no", "position", "column_name", "value"]
 CELL_TYPES = [("file_path", "string"), ("record_no", "int"), ("position", "int"),
               ("column_name", "string"), ("value", "string")]
@@ -171,42 +174,61 @@ def stream_latest_waybill_state(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- waybill imports --------------------------------------------------------------
 
+def targets_before(job: Job, run: str, batch_id: int) -> tuple[str, int, DataFrame, DataFrame]:
+    """Where a batch writes its changes, its number there, and the targets that it meets.
+
+    Every ``MERGE_EVERY`` batches the targets are written whole and the
+    changes start anew, so reading them never has to merge more than that.
+    """
+    spark, kind = job.spark, job.kind
+    series, number = divmod(batch_id, MERGE_EVERY)
+
+    def folder(series: int) -> str:
+        return f"{run}/tables/{series:05d}"
+
+    def tables(series: int, loads: int) -> tuple[DataFrame, DataFrame]:
+        base = [spark.read.parquet(f"{folder(series)}/{name}-whole") if series else job[name]
+                for name in (kind.header, kind.child)]
+        return tables_after(kind, *base, folder(series), loads)
+
+    if series and not number:
+        for name, table in zip((kind.header, kind.child), tables(series - 1, MERGE_EVERY)):
+            write_table(table, f"{folder(series)}/{name}-whole")
+    return folder(series), number, *tables(series, number)
+
+
 def imports_batch(spark: SparkSession, folder: str, run: str):
     """The batch function of the waybill-import stream.
 
     Records are landed under their batch's number.  A file is imported, with
     all of its landed records, when a batch brings new ones and its header is
     there: a file split over batches ends up whole, one whose header comes
-    last waits for it, and one that arrives again changes nothing.
+    last waits for it, and one that arrives again changes nothing.  The log
+    names each batch's imported files.
     """
     log_path, landed = f"{run}/imports", f"{run}/landed"
     names = ["file_path", "record_no", "record"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        last = None
         if path_exists(spark, log_path):
-            last = spark.read.parquet(log_path).orderBy(F.col("batch_id").desc()).first()
-        if last is not None and last["batch_id"] >= batch_id:
-            return
+            last = spark.read.parquet(log_path).agg(F.max("batch_id")).first()[0]
+            if last is not None and last >= batch_id:
+                return
         bills = batch.filter(R.kind_of(F.col("file_path")) == "bill").select(*names)
         seen = spark.createDataFrame([], bills.schema)
         if path_exists(spark, landed):
             seen = spark.read.parquet(landed).filter(F.col("batch_id") < batch_id).select(*names)
         new = materialize(bills.dropDuplicates(["file_path", "record_no"]).join(
             seen, ["file_path", "record_no"], "left_anti"))
-        new.write.mode("overwrite").parquet(f"{landed}/batch_id={batch_id}")
+        write_table(new, f"{landed}/batch_id={batch_id}")
         every = seen.unionByName(new).join(new.select("file_path").distinct(), "file_path", "left_semi")
-        whole = every.join(every.filter("record_no = 0").select("file_path"), "file_path", "left_semi")
+        whole = materialize(R.decoded(every.join(
+            every.filter("record_no = 0").select("file_path"), "file_path", "left_semi")))
         job = waybill_job(spark, folder)
-        if last is not None:
-            job.tables._cache["bills"] = spark.read.parquet(f"{last['folder']}/bills")
-            job.tables._cache["bill_cars"] = spark.read.parquet(f"{last['folder']}/bill_cars")
-        result = import_reports(job, materialize(R.decoded(whole)))
-        changes = result.changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        changes.write.mode("overwrite").parquet(f"{run}/changes/batch_id={batch_id}")
-        entry = spark.createDataFrame([(batch_id, result.extra["folder"])],
-                                      "batch_id long, folder string")
-        entry.write.mode("append").parquet(log_path)
+        tables, number, job.tables["bills"], job.tables["bill_cars"] = targets_before(job, run, batch_id)
+        result = import_reports(job, whole, tables, number)
+        write_table(result.changes, f"{run}/changes/batch_id={batch_id}")
+        write_table(whole.groupBy("file_path").agg(F.count("*").alias("records")), f"{log_path}/batch_id={batch_id}")
 
     return process
 

@@ -55,7 +55,7 @@ def test_unusable_batch_fails_every_step_of_its_load(spark, sf0001, monkeypatch)
 
 def test_step_outcomes_are_written_beside_the_tables(spark, sf0001):
     result = batches.load_staged(card_job(spark, sf0001))
-    written = spark.read.parquet(f"{result.extra['folder']}/steps")
+    written = spark.read.parquet(f"{result.extra['folder']}/steps").drop("load")
     assert sorted(written.collect()) == sorted(result.summary(spark).collect())
 
 

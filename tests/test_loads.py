@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import compare as C
 from freightdesk.plans import costs, imports, reports, statements, waybills
 from freightdesk.plans.context import waybill_job
+from freightdesk.plans.history import tables_after
 from freightdesk.streaming import jobs as streams
 
 TABLES = ["bill_stage", "statement_stage", "bills", "bill_cars", "statements",
@@ -63,7 +64,7 @@ def test_load_summary_matches_change_log(spark, sf0001):
     assert log[("bills", "I")] == steps[1].rows_affected
     assert log[("bill_cars", "I")] == steps[3].rows_affected
     assert log[("bills", "U")] <= steps[2].rows_affected
-    written = spark.read.parquet(result.extra["folder"] + "/bills")
+    written, _ = tables_after(job.kind, job.header, job.child, result.extra["folder"])
     assert written.count() == job.header.count() + steps[1].rows_affected
     assert written.select("bill_id").distinct().count() == written.count()
 
@@ -82,11 +83,9 @@ def test_rerun_inserts_only_null_keys(spark, sf0001):
 def test_second_run_updates_every_matching_row_once(spark, sf0001):
     job = waybill_job(spark, sf0001)
     first = waybills.run_waybill_load(job)
-    bills = spark.read.parquet(first.extra["folder"] + "/bills")
-    cars = spark.read.parquet(first.extra["folder"] + "/bill_cars")
+    bills, cars = tables_after(job.kind, job.header, job.child, first.extra["folder"])
     again = waybill_job(spark, sf0001)
-    again.tables._cache["bills"] = bills
-    again.tables._cache["bill_cars"] = cars
+    again.tables["bills"], again.tables["bill_cars"] = bills, cars
     second = waybills.run_waybill_load(again, write=False)
     staged = job["bill_stage"].select(
         F.when(F.trim("bill_no") != "", F.lower(F.rtrim("bill_no"))).alias("k"),

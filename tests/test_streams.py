@@ -68,7 +68,8 @@ def test_waybill_import_stream_imports_each_batch_once(spark, sf0001, scratch):
     # A replayed batch that was already logged is skipped.
     process(spark.read.parquet(source), 0)
     log = spark.read.parquet(os.path.join(run, "imports")).collect()
-    assert sorted(r["batch_id"] for r in log) == [0]
+    assert {r["batch_id"] for r in log} == {0}
+    assert len({r["file_path"] for r in log}) == len(log)
     changes = spark.read.parquet(os.path.join(run, "changes")).drop("batch_id")
     direct = imports.import_waybill_reports(spark, sf0001)
     assert Counter(map(tuple, changes.select(*direct.columns).collect())) == Counter(
