@@ -28,8 +28,10 @@ from freightdesk.sources.tables import append_rows, path_exists, write_table
 
 def write_inserted(rows: DataFrame | None, target: DataFrame, folder: str, number: int = 0) -> None:
     """Write a load's new rows with all columns of ``target``; unmapped ones are NULL."""
-    none = target.limit(0)
-    write_table(none if rows is None else append_rows(rows, none), f"{folder}/inserted/load={number}")
+    rows = target.limit(0) if rows is None else rows
+    columns = [(qcol(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+               for f in target.schema]
+    write_table(rows.select(*columns), f"{folder}/inserted/load={number}")
 
 
 def write_updated(matches: DataFrame | None, target: DataFrame, id_col: str, columns: Sequence[str],
