@@ -3,7 +3,7 @@
 Menus, share bars and notices recur on many pages of a site. Every container
 element of a page is hashed with all that it holds, the hashes are counted for
 each host, and what recurs on a good share of the host's pages is deleted there.
-Elements whose name or class says that they aren't the article go as well.
+Elements whose name or class says that they aren't the article go as well, unless they hold it.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from freightdesk.session import materialize
 LEAST_PAGES, LEAST_SHARE = 5, 0.1
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SPACE = re.compile(r"\s+")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,18 +42,30 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"
          "tr": {"tr", "td", "th"}, "option": {"option"}}
 _DROPPED = _RAW | frozenset(
     "head nav header footer aside form button select svg template object canvas audio video dialog".split())
-#: Words in a class, id or role that mark an element as something else than the article.
-_DROPPED_WORDS = frozenset(
+#: Whole names in a class, id or role that mark an element as something else than the article.
+_DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs "
     "sidebar footer header masthead cookie cookies consent notice popup modal newsletter subscribe share sharing social "
-    "related comment comments disqus complementary contentinfo search".split())
+    "related comment comments disqus complementary contentinfo search "
+    "ad-slot ad-container ad-banner site-header site-footer site-nav site-navigation main-nav main-menu nav-menu nav-links "
+    "cookie-banner cookie-notice cookie-consent newsletter-signup share-buttons share-links social-links social-share "
+    "related-posts related-articles comment-list comments-area comment-respond search-form widget-area".split())
+_ARTICLE = frozenset(("article", "main"))
+
+
+def _names(element: str, attributes: str) -> frozenset[str]:
+    """What an element is called. Ids of sections, headings and other text are link targets that tell their topic."""
+    names = {kind.lower(): "".join(values).lower().split() for kind, *values in _NAMES.findall(attributes)}
+    if element not in _CONTAINER or element == "section" or "section" in names.get("class", ()):
+        names.pop("id", None)
+    return frozenset(name for found in names.values() for name in found)
 
 
 class Element(NamedTuple):
     name: str
     parent: int
     start: int
-    words: frozenset[str]
+    names: frozenset[str]
 
 
 class Page:
@@ -103,9 +115,8 @@ class Page:
                 self.texts.append((stack[-1], "\n"))
             if name in _VOID or tag[3].endswith("/") and name not in _BLOCK:
                 continue
-            words = frozenset(re.split(r"[^a-z]+", " ".join("".join(m) for m in _NAMES.findall(tag[3])).lower())) \
-                if "=" in tag[3] else frozenset()
-            self.elements.append(Element(name, stack[-1], tag.start(), words))
+            names = _names(name, tag[3]) if "=" in tag[3] else frozenset()
+            self.elements.append(Element(name, stack[-1], tag.start(), names))
             self.ends.append(len(html))
             stack.append(len(self.elements) - 1)
             if name in _RAW:
@@ -130,14 +141,66 @@ class Page:
             if name in _CONTAINER and not article[element] and 2 * size[element] < size[0]:
                 yield element, xxhash.xxh64_intdigest(self.html[start:self.ends[element]]) - (1 << 63)
 
+    def _sizes(self) -> list[int]:
+        """How much text each element shows."""
+        sizes = [0] * len(self.elements)
+        for element, text in self.texts:
+            if self.elements[element].name not in _RAW:
+                sizes[element] += len(text.strip())
+        for element in range(len(sizes) - 1, 0, -1):
+            if self.elements[element].name != "head":
+                sizes[self.elements[element].parent] += sizes[element]
+        return sizes
+
+    def _article(self, sizes: list[int]) -> int:
+        """The longest article or main element, or else the innermost one with the top heading and half of the text."""
+        marked = [n for n, e in enumerate(self.elements) if e.name in _ARTICLE]
+        if marked:
+            article = max(marked, key=sizes.__getitem__)
+            for inner in marked:
+                if article < inner and self.elements[inner].start < self.ends[article] and 2 * sizes[inner] > sizes[article]:
+                    article = inner
+            return article
+        _, article = min(((e.name, n) for n, e in enumerate(self.elements) if e.name in ("h1", "h2", "h3", "p")), default=("", 0))
+        while article and 2 * sizes[article] < sizes[0]:
+            article = self.elements[article].parent
+        return article
+
+    def _unwanted(self) -> list[bool]:
+        """Whether each element is, or stands in, one whose name says that it isn't the article.
+
+        The article's own names don't count, nor do those of elements around it
+        if without them less text than the article would be left.
+        """
+        def marked(spared: set[int]) -> list[bool]:
+            gone = [False]
+            for number, (name, parent, _, names) in enumerate(self.elements[1:], 1):
+                other = name in _DROPPED or name not in ("html", "body") and not names.isdisjoint(_DROPPED_NAMES)
+                gone.append(gone[parent] or other and number not in spared)
+            return gone
+
+        gone = marked(set())
+        if not any(gone[n] for n, e in enumerate(self.elements) if e.name not in _RAW and e.name != "head"):
+            return gone
+        sizes = self._sizes()
+        article = self._article(sizes)
+        if not gone[article]:
+            return gone
+        gone = marked({article})
+        if gone[article] and sizes[article] > sum(len(t.strip()) for e, t in self.texts if not gone[e]):
+            around = {article}
+            while article := self.elements[article].parent:
+                around.add(article)
+            gone = marked(around)
+        return gone
+
     def text(self, template: frozenset[int] | set[int] = frozenset()) -> str:
         """The page's blocks of text, or those of its articles if it has any."""
         deleted = {e for e, digest in self.containers() if digest in template} if template else set()
-        gone, inside = [False], [False]
-        for number, (name, parent, _, words) in enumerate(self.elements[1:], 1):
-            other = name in _DROPPED or name not in ("html", "body") and not words.isdisjoint(_DROPPED_WORDS)
-            gone.append(gone[parent] or other or number in deleted)
-            inside.append(inside[parent] or name in ("article", "main") and not gone[-1])
+        gone, inside = self._unwanted(), [False]
+        for number, (name, parent, _, _) in enumerate(self.elements[1:], 1):
+            gone[number] |= gone[parent] or number in deleted
+            inside.append(inside[parent] or name in _ARTICLE and not gone[number])
         only = any(inside)
         blocks, block = [], []
         for element, text in [*self.texts, (0, "\n")]:

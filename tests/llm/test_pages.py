@@ -92,3 +92,14 @@ def test_copied_articles_stay(spark):
     ("<table><tr><td>1<td>2<tr><td>3</table>", "1\n\n2\n\n3"), ("</div></p>a<a href='>'>b</a>", "ab"), ("", ""), ("<", "<")])
 def test_markup(page, text):
     assert extraction.Page(page).text() == text
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ("<div class='layout no-sidebar'><article class='post has-sidebar comments-open'><p>a</article></div>", "a"),
+    ("<main><h2 id='search'>a</h2><section id='related-work'>b</section><section id='comments'>c</section></main>", "a\n\nb\n\nc"),
+    ("<div class='sidebar'><article class='notice'>a b c</article></div><p>d", "a b c"),
+    ("<form id='search'><h1>a</h1><p>b c d</p><div class='comments'>no</div></form>", "a\n\nb c d"),
+    ("<p>a b c d</p><aside><article>no</article></aside><div class='site-footer'>no</div>", "a b c d"),
+    ("<h1>a</h1><p>b</p><div class='comments'><h2>no</h2>no no no no no</div>", "a\n\nb")])
+def test_names_do_not_delete_the_article(page, text):
+    assert extraction.Page(page).text() == text
