@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +18,14 @@ WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
          r"|\s+(?!\S)|\s+")
 
 
+def added_tokens(tokenizer: str) -> dict[str, int]:
+    """The ids of the texts that a file of the tokenizers library takes as one token wherever they stand."""
+    added = json.loads(Path(tokenizer).read_text(encoding="utf-8")).get("added_tokens") or []
+    if any(t.get(way) for t in added for way in ("single_word", "lstrip", "rstrip")):
+        raise ValueError(f"added tokens in {tokenizer} depend on the text around them")
+    return {t["content"]: t["id"] for t in added}
+
+
 def merge_ranks(tokenizer: str) -> dict[bytes, int]:
     """The ids of a byte-level BPE file of the tokenizers library, by the bytes they stand for.
 
@@ -45,19 +54,22 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     document. A document that fits is one piece; of a longer one, all pieces
     but the first are full.
 
-    A null text counts as empty and still gives the closing id. Rows that
+    The file's added tokens, such as an end-of-text mark, keep their own ids
+    where a text contains them. A null text counts as empty and still gives the closing id. Rows that
     repeat a doc_id are tokenized one by one. Other columns are ignored.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(merge_ranks(tokenizer))
+    added = added_tokens(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tiktoken.Encoding("pieces", pat_str=WORDS, mergeable_ranks=ranks.value, special_tokens={})
+        encoder = tiktoken.Encoding("pieces", pat_str=WORDS, mergeable_ranks=ranks.value, special_tokens=added)
+        encode = partial(encoder.encode, allowed_special="all") if added else encoder.encode_ordinary
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
                 rows = []
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    ids = np.array([*encoder.encode_ordinary(text.as_py()), end_id], "<u4")
+                    ids = np.array([*encode(text.as_py()), end_id], "<u4")
                     total = len(ids)
                     start = 0
                     for number in range(-(-total // capacity)):

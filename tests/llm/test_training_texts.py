@@ -114,7 +114,8 @@ def test_marginals_match_all_labelings():
 
 
 def test_token_pieces_match_the_tokenizer(spark):
-    docs = table(spark, "odd", "documents")
+    marked = [(-1, "a<|endoftext|>b"), (-2, "<|endoftext|><|endoftext|> é <|endoftext|"), (-3, " <|endoftext|> \n")]  # made up for the test
+    docs = table(spark, "odd", "documents").select("doc_id", "text").union(spark.createDataFrame(marked, "doc_id long, text string"))
     tokenizer = Tokenizer.from_file(TOKENIZER)
     expected = {r.doc_id: [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 0] for r in docs.collect()}
     found = tokens.token_pieces(docs, TOKENIZER, 300).orderBy("doc_id", "piece").collect()
