@@ -13,7 +13,9 @@ which lets more seeds through and loses none.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -31,8 +33,13 @@ MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
 #: The size of the bit table: 2 MB.
 TABLE_BITS = 24
 
-#: ASCII bytes that aren't letters or digits separate words.
-_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+#: What a character does: separate words, continue one, be one itself, or belong to one such before it.
+_BORDER, _LETTER, _WHOLE, _SIGN = range(4)
+_ASCII = np.array([_LETTER if b < 128 and chr(b).isalnum() else _BORDER for b in range(256)], np.int8)
+#: Scripts written without spaces between words: Thai, Lao, Myanmar, Khmer, Tai, Chinese and Japanese.
+_UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x2E80, 0x312F),
+             (0x31A0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA9E0, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF),
+             (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
@@ -44,7 +51,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WOR
     in words and how many agree. ``words`` is ``window``, or all words of a
     shorter item, and at least ``similarity`` of them agree in place.
 
-    Words are runs of letters and digits, regardless of case. Null and empty
+    Words are runs of letters and digits, regardless of case. In scripts that
+    put no spaces between words, each letter is a word. Null and empty
     texts match nothing, nor do items of fewer than five words. Repeated rows
     and ties count once, with the first place. Other columns are ignored.
     """
@@ -82,10 +90,51 @@ def _words(rows: DataFrame, key: str) -> DataFrame:
     return _texts(rows, key).mapInArrow(hashed, f"{key} long, words array<long>").distinct()
 
 
+@cache
+def _characters() -> np.ndarray:
+    """What each character up to U+3FFFF does; those after it are no letters."""
+    kinds = np.zeros(0x40000, np.int8)
+    for code in range(128, len(kinds)):
+        category = unicodedata.category(chr(code))
+        if category[0] in "LN" or category in ("Mn", "Mc") and not 0xFE00 <= code <= 0xFE0F:
+            kinds[code] = _LETTER
+    for first, last in _UNSPACED:
+        for code in range(first, last + 1):
+            if kinds[code]:
+                kinds[code] = {"L": _WHOLE, "M": _SIGN}.get(unicodedata.category(chr(code))[0], _LETTER)
+    return kinds
+
+
+def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of UTF-8 bytes start and end."""
+    kinds = _ASCII[data]
+    leads = np.flatnonzero(data >= 0xC0)
+    if not len(leads):
+        return spans_of(kinds > 0)
+    lengths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
+    codes = data[leads].astype(np.int64) & (0x7F >> lengths)
+    for step in (1, 2, 3):
+        more = lengths > step
+        codes[more] = codes[more] << 6 | data[np.minimum(leads[more] + step, len(data) - 1)] & 0x3F
+    found = _characters()[np.minimum(codes, 0x3FFFF)]
+    for step in range(4):
+        more = lengths > step
+        kinds[np.minimum(leads[more] + step, len(data) - 1)] = found[more]
+    starts, ends = spans_of(kinds > 0)
+    whole = found >= _WHOLE
+    if whole.any():
+        after = (leads + lengths)[whole]
+        after = after[after < len(data)]
+        cuts = np.union1d(leads[found == _WHOLE], after[kinds[after] == _LETTER])
+        cuts = cuts[(cuts > 0) & (kinds[cuts - 1] > 0)]
+        starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
+    return starts, ends
+
+
 def hashed_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """(first row, word hashes, words of each text, where each text's words begin), run by run."""
     for row, bounds, data in text_runs(column):
-        starts, ends = spans_of(_WORD[data])
+        starts, ends = word_spans(data)
         edges = np.searchsorted(starts, bounds)
         yield row, hash_spans(data, starts, ends), np.diff(edges), edges[:-1]
 

@@ -32,6 +32,22 @@ def test_leaks_match_a_search_for_whole_windows(spark):
     assert contamination.without_contaminated(docs, items).count() == docs.count() - len({d for d, _ in expected})
 
 
+@pytest.mark.parametrize(("text", "words"), [
+    ("ab c1, d", "ab c1 d"), ("«été» – naïve…", "été naïve"), ("don’t", "don t"), ("北京abc大学。12年", "北 京 abc 大 学 12 年"),
+    ("カタカナ、ひ", "カ タ カ ナ ひ"), ("ที่นี่x", "ที่ นี่ x"), ("हिन्दी है", "हिन्दी है"), ("한국어 글", "한국어 글"), ("❤️ 😀a𠀀", "a 𠀀"), ("é", "é"), ("", "")])
+def test_words_of_many_scripts(text, words):
+    data = text.encode()
+    starts, ends = contamination.word_spans(np.frombuffer(data, np.uint8))
+    assert [data[a:b].decode() for a, b in zip(starts, ends)] == words.split()
+
+
+def test_copies_in_scripts_without_spaces_are_found(spark):
+    item = "春眠不觉晓处处闻啼鸟夜来风雨声花落知多少"
+    docs = spark.createDataFrame([(1, f"他说：{item}。"), (2, "今天天气很好我们去公园散步吧")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.start_word, r.matching) for r in contamination.contaminated(docs, items).collect()] == [(1, 7, 2, 12)]
+
+
 def test_any_two_changed_words_are_tolerated():
     item = np.arange(1, 13, dtype=np.uint64)
     for a in range(12):
