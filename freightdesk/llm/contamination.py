@@ -30,6 +30,10 @@ from freightdesk.session import materialize
 WINDOW_WORDS, SIMILARITY = 12, 0.8
 #: Places within a window that a seed reads. One or the other is left whole by any two changed words in twelve.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
+#: The places for shorter windows: any one of five may have changed.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
+#: Shorter items aren't searched for.
+LEAST_WORDS = 5
 #: The size of the bit table: 2 MB.
 TABLE_BITS = 24
 
@@ -56,8 +60,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WOR
     texts match nothing, nor do items of fewer than five words. Repeated rows
     and ties count once, with the first place. Other columns are ignored.
     """
-    items = materialize(_words(benchmark, "item_id").where(F.size("words") >= len(MASKS[0])))
-    seeds = materialize(items.mapInArrow(_item_seeds, "seed long, item_id long, place int"))
+    items = materialize(_words(benchmark, "item_id").where(F.size("words") >= LEAST_WORDS))
+    seeds = materialize(items.mapInArrow(_item_seeds(window), "seed long, item_id long, place int"))
     table = _bit_table(seeds)
     found = materialize(_texts(docs, "doc_id").mapInArrow(
         _searched(docs.sparkSession.sparkContext.broadcast(table), window),
@@ -148,13 +152,21 @@ def seeds_of(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return mix(out)
 
 
-def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for item, words in zip(batch.column(0).to_pylist(), batch.column(1)):
-            for mask in MASKS:
-                seeds = seeds_of(words.values.to_numpy().view(np.uint64), mask)
-                yield pa.record_batch([pa.array(seeds.view(np.int64)), pa.array([item] * len(seeds), pa.int64()),
-                                       pa.array(np.arange(len(seeds), dtype=np.int32))], ["seed", "item_id", "place"])
+def masks_for(words: int) -> tuple[tuple[int, ...], ...]:
+    """The masks that find every allowed change in a window of so many words."""
+    return MASKS if words >= WINDOW_WORDS else SHORT_MASKS
+
+
+def _item_seeds(window: int) -> object:
+    def seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, words in zip(batch.column(0).to_pylist(), batch.column(1)):
+                for mask in masks_for(min(window, len(words))):
+                    seeds = seeds_of(words.values.to_numpy().view(np.uint64), mask)
+                    yield pa.record_batch([pa.array(seeds.view(np.int64)), pa.array([item] * len(seeds), pa.int64()),
+                                           pa.array(np.arange(len(seeds), dtype=np.int32))], ["seed", "item_id", "place"])
+
+    return seeded
 
 
 def _bit_table(seeds: DataFrame) -> np.ndarray:
@@ -184,7 +196,7 @@ def _searched(table: object, window: int) -> object:
             for row, words, sizes, firsts in hashed_words(batch.column(1)):
                 text_of = np.repeat(np.arange(len(sizes)), sizes)
                 found = []
-                for mask in MASKS:
+                for mask in MASKS + SHORT_MASKS:
                     seeds = seeds_of(words, mask)
                     at = np.flatnonzero(_set(table.value, seeds))
                     at = at[text_of[at] == text_of[at + mask[-1]]]

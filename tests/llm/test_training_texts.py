@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -58,6 +59,21 @@ def test_any_two_changed_words_are_tolerated():
             assert contamination.best_window(changed, item, 0, 12) == (0, 12, 10)
 
 
+@pytest.mark.parametrize("size", range(5, 13))
+def test_every_allowed_change_of_short_items_is_tolerated(size):
+    item = np.arange(1, size + 1, dtype=np.uint64)
+    for places in combinations(range(size), size // 5):
+        changed = item.copy()
+        changed[list(places)] = 99
+        assert any((contamination.seeds_of(item, m) == contamination.seeds_of(changed, m)).any() for m in contamination.masks_for(size))
+
+
+def test_short_items_with_a_changed_word_are_found(spark):
+    docs = spark.createDataFrame([(i, " ".join("x" if i == k else w for k, w in enumerate("abcde"))) for i in range(6)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a b c d e")], "item_id long, text string")
+    assert {(r.doc_id, r.matching) for r in contamination.contaminated(docs, items).collect()} == {(i, 4 + (i == 5)) for i in range(6)}
+
+
 def test_leaks_of_odd_rows(spark):
     line = [f"w{i}" for i in range(30)]
     docs = spark.createDataFrame([
