@@ -2,7 +2,7 @@
 
 Menus, share bars and notices recur on many pages of a site. Every container
 element of a page is hashed with all that it holds, the hashes are counted for
-each host, and what recurs on a good share of the host's pages is deleted there.
+each host, and what recurs on many of the host's pages is deleted there.
 Elements whose name or class says that they aren't the article go as well, unless they hold it.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from html import unescape
 from typing import NamedTuple
 
@@ -24,6 +25,8 @@ from freightdesk.session import materialize
 
 #: A subtree is template when at least so many pages of a host have it, and so large a share of them.
 LEAST_PAGES, LEAST_SHARE = 5, 0.1
+#: So many pages are enough on a host of any size.
+ENOUGH_PAGES = 100
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -128,20 +131,17 @@ class Page:
             self.texts.append((stack[-1], html[at:]))
 
     def containers(self) -> Iterator[tuple[int, int]]:
-        """(element, hash) of what may be template: containers without an article and with less than half of the text."""
-        size = np.zeros(len(self.elements), np.int64)
-        for element, text in self.texts:
-            size[element] += len(text)
-        article = [e.name in ("article", "main") for e in self.elements]
+        """(element, hash) of what may be template: containers with text that counts, no article and less than half of the text."""
+        sizes = self.sizes
+        article = [e.name in _ARTICLE for e in self.elements]
         for element in range(len(self.elements) - 1, 0, -1):
-            parent = self.elements[element].parent
-            size[parent] += size[element]
-            article[parent] |= article[element]
+            article[self.elements[element].parent] |= article[element]
         for element, (name, _, start, _) in enumerate(self.elements):
-            if name in _CONTAINER and not article[element] and 2 * size[element] < size[0]:
+            if name in _CONTAINER and self.counts[element] and not article[element] and 0 < 2 * sizes[element] < sizes[0]:
                 yield element, xxhash.xxh64_intdigest(self.html[start:self.ends[element]]) - (1 << 63)
 
-    def _sizes(self) -> list[int]:
+    @cached_property
+    def sizes(self) -> list[int]:
         """How much text each element shows."""
         sizes = [0] * len(self.elements)
         for element, text in self.texts:
@@ -182,7 +182,7 @@ class Page:
         gone = marked(set())
         if not any(gone[n] for n, e in enumerate(self.elements) if e.name not in _RAW and e.name != "head"):
             return gone
-        sizes = self._sizes()
+        sizes = self.sizes
         article = self._article(sizes)
         if not gone[article]:
             return gone
@@ -194,45 +194,57 @@ class Page:
             gone = marked(around)
         return gone
 
-    def text(self, template: frozenset[int] | set[int] = frozenset()) -> str:
-        """The page's blocks of text, or those of its articles if it has any."""
-        deleted = {e for e, digest in self.containers() if digest in template} if template else set()
+    @cached_property
+    def counts(self) -> list[bool]:
+        """Whether each element's text belongs to the page's text, site templates aside."""
         gone, inside = self._unwanted(), [False]
         for number, (name, parent, _, _) in enumerate(self.elements[1:], 1):
-            gone[number] |= gone[parent] or number in deleted
             inside.append(inside[parent] or name in _ARTICLE and not gone[number])
         only = any(inside)
+        return [not g and (i or not only) for g, i in zip(gone, inside)]
+
+    def text(self, template: frozenset[int] | set[int] = frozenset()) -> str:
+        """The page's blocks of text, or those of its articles if it has any."""
+        deleted = {e for e, digest in self.containers() if digest in template} if template else set()
+        gone = [False]
+        for number, element in enumerate(self.elements[1:], 1):
+            gone.append(gone[element.parent] or number in deleted)
         blocks, block = [], []
         for element, text in [*self.texts, (0, "\n")]:
             if text == "\n":
                 if whole := _SPACE.sub(" ", unescape("".join(block))).strip():
                     blocks.append(whole)
                 block = []
-            elif not gone[element] and (inside[element] or not only):
+            elif self.counts[element] and not gone[element]:
                 block.append(text)
         return "\n\n".join(blocks)
 
 
-def site_templates(pages: DataFrame, least: int = LEAST_PAGES, share: float = LEAST_SHARE) -> DataFrame:
-    """(host, template): the hashes that recur on each host of ``pages(host, html)``.
+def site_templates(pages: DataFrame, least: int = LEAST_PAGES, share: float = LEAST_SHARE,
+                   enough: int = ENOUGH_PAGES) -> DataFrame:
+    """(page, template): the hashes of site template on each page of ``pages(page, host, html)``.
 
-    As each has a share of the host's pages, a host has no more of them than
-    its pages have containers on average, divided by ``share``.
+    Pages without template are left out.
     """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.array(sorted({0, *(d for _, d in Page(h.as_py()).containers())}), np.int64) for h in batch.column(1)]
-            yield pa.record_batch([batch.column(0), lists(np.concatenate(found), np.array([len(f) for f in found]))],
-                                  ["host", "hashes"])
-
-    hashes = pages.where("host <> ''").select("host", "html").mapInArrow(hashed, "host string, hashes array<long>")
-    counts = materialize(hashes.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").count())
-    total = counts.where("hash = 0").select("host", F.col("count").alias("pages"))  # 0 stands once on every page
-    often = counts.where(f"hash <> 0 AND count >= {int(least)}").join(total, "host").where(F.col("count") >= share * F.col("pages"))
-    return often.groupBy("host").agg(F.collect_list("hash").alias("template"))
-
-
-def extract(pages: DataFrame, least: int = LEAST_PAGES, share: float = LEAST_SHARE) -> DataFrame:
+            read = [Page(h.as_py()) for h in batch.column(2)]
+            found = [np.array(sorted({0, *(d for _, d in p.containers())}), np.int64) for p in read]
+            yield pa.record_batch([batch.column(0), batch.column(1),
+                                   lists(np.concatenate([np.zeros(0, np.int64), *found]), np.array([len(f) for f in found], int))],
+                                  ["page", "host", "hashes"])
+
+    subtrees = materialize(pages.where("host <> ''").select("page", "host", "html").mapInArrow(
+        hashed, "page long, host string, hashes array<long>"))
+    counts = materialize(subtrees.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").count())
+    total = counts.where("hash = 0").select("host", F.col("count").alias("articles"))  # 0 stands once on every page
+    often = counts.where(f"hash <> 0 AND count >= {int(least)}").join(total, "host").where(
+        F.col("count") >= F.least(share * F.col("articles"), F.lit(float(enough)))).select("host", "hash")
+    return subtrees.select("page", "host", F.explode("hashes").alias("hash")).where("hash <> 0").join(
+        often, ["host", "hash"]).groupBy("page").agg(F.collect_set("hash").alias("template"))
+
+
+def extract(pages: DataFrame, least: int = LEAST_PAGES, share: float = LEAST_SHARE, enough: int = ENOUGH_PAGES) -> DataFrame:
     """(page_id, url, text) for each row of ``pages(page_id, url, html)``.
 
     ``text`` has the article's blocks in page order with an empty line between
@@ -246,7 +258,8 @@ def extract(pages: DataFrame, least: int = LEAST_PAGES, share: float = LEAST_SHA
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    templates = materialize(site_templates(pages, least, share))
+    pages = pages.withColumn("page", F.xxhash64("host", "html"))
+    templates = materialize(site_templates(pages, least, share, enough))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -254,5 +267,5 @@ def extract(pages: DataFrame, least: int = LEAST_PAGES, share: float = LEAST_SHA
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
+    return pages.join(templates, "page", "left").select("page_id", "url", "html", "template").mapInArrow(
         read, f"page_id {kind}, url string, text string")

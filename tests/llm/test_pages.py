@@ -103,3 +103,11 @@ def test_markup(page, text):
     ("<h1>a</h1><p>b</p><div class='comments'><h2>no</h2>no no no no no</div>", "a\n\nb")])
 def test_names_do_not_delete_the_article(page, text):
     assert extraction.Page(page).text() == text
+
+
+def test_template_of_large_hosts_and_lists_of_copied_articles(spark):
+    page = "<article><h1>T{0}</h1><p>Text {0} is longer than all that follows it.</p>{1}</article>"
+    rows = [(i, f"http://big.example.com/{i}", page.format(i, "<div>Notice</div>" if i < 110 else ""), "x") for i in range(1200)]
+    rows += [(2000 + i, f"http://a.example.com/{i}", f"<nav>{i}</nav>" + page.format(max(i, 9), "<ul><li>Item</ul>" if i < 9 else ""), "x") for i in range(30)]
+    found = {r.page_id: r.text for r in extraction.extract(spark.createDataFrame(rows, PAGES)).collect()}
+    assert not any("Notice" in text for text in found.values())
