@@ -2,7 +2,7 @@
 
 Menus, share bars and notices recur on many pages of a site. Every container
 element of a page is hashed with all that it holds, the hashes are counted for
-each host, and what recurs on many of the host's pages is deleted there.
+each host, and what recurs with many of the host's articles is deleted there.
 Elements whose name or class says that they aren't the article go as well, unless they hold it.
 """
 
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from freightdesk.llm.arrays import lists
 from freightdesk.session import materialize
 
-#: A subtree is template when at least so many pages of a host have it, and so large a share of them.
+#: A subtree is template when it stands with at least so many different articles of a host, and so large a share of them.
 LEAST_PAGES, LEAST_SHARE = 5, 0.1
-#: So many pages are enough on a host of any size.
+#: So many articles are enough on a host of any size.
 ENOUGH_PAGES = 100
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
@@ -224,19 +224,22 @@ def site_templates(pages: DataFrame, least: int = LEAST_PAGES, share: float = LE
                    enough: int = ENOUGH_PAGES) -> DataFrame:
     """(page, template): the hashes of site template on each page of ``pages(page, host, html)``.
 
+    A subtree counts once for each article text that it stands with, so copies
+    of an article under many addresses don't make its parts template.
     Pages without template are left out.
     """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             read = [Page(h.as_py()) for h in batch.column(2)]
             found = [np.array(sorted({0, *(d for _, d in p.containers())}), np.int64) for p in read]
-            yield pa.record_batch([batch.column(0), batch.column(1),
+            articles = pa.array([xxhash.xxh64_intdigest(p.text()) - (1 << 63) for p in read], pa.int64())
+            yield pa.record_batch([batch.column(0), batch.column(1), articles,
                                    lists(np.concatenate([np.zeros(0, np.int64), *found]), np.array([len(f) for f in found], int))],
-                                  ["page", "host", "hashes"])
+                                  ["page", "host", "article", "hashes"])
 
     subtrees = materialize(pages.where("host <> ''").select("page", "host", "html").mapInArrow(
-        hashed, "page long, host string, hashes array<long>"))
-    counts = materialize(subtrees.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").count())
+        hashed, "page long, host string, article long, hashes array<long>"))
+    counts = materialize(subtrees.select("host", "article", F.explode("hashes").alias("hash")).distinct().groupBy("host", "hash").count())
     total = counts.where("hash = 0").select("host", F.col("count").alias("articles"))  # 0 stands once on every page
     often = counts.where(f"hash <> 0 AND count >= {int(least)}").join(total, "host").where(
         F.col("count") >= F.least(share * F.col("articles"), F.lit(float(enough)))).select("host", "hash")

@@ -111,3 +111,4 @@ def test_template_of_large_hosts_and_lists_of_copied_articles(spark):
     rows += [(2000 + i, f"http://a.example.com/{i}", f"<nav>{i}</nav>" + page.format(max(i, 9), "<ul><li>Item</ul>" if i < 9 else ""), "x") for i in range(30)]
     found = {r.page_id: r.text for r in extraction.extract(spark.createDataFrame(rows, PAGES)).collect()}
     assert not any("Notice" in text for text in found.values())
+    assert all(found[2000 + i].endswith("Item") for i in range(9))
