@@ -84,8 +84,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document among 64."""
-    return sharding.place(_table(spark, folder, "documents").select("doc_id"), "doc_id", SHARDS)
+    """All documents, written to 64 shards and read back from them."""
+    path = f"{checkpoint_dir(spark)}/shards-{uuid.uuid4().hex}"
+    sharding.write_shards(sharding.place(_table(spark, folder, "documents"), "doc_id", SHARDS), path)
+    return spark.read.parquet(path)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from conftest import data_dir
 
-from freightdesk.llm import digests, sharding, simhash
+from freightdesk.llm import digests, queries, sharding, simhash
 
 SCHEMA = "doc_id long, text string, lang string, keep_id string"
 
@@ -143,3 +143,11 @@ def test_rows_are_placed_by_key(spark, scratch):
     sharding.write_shards(placed, f"{scratch}/shards", 2)
     assert spark.read.parquet(f"{scratch}/shards").groupBy("shard").count().count() == 3
     assert sharding.place(rows.limit(0), "id", ["a"], 101).count() == 0
+
+
+def test_whole_documents_reach_their_shards(spark, scratch):
+    docs = made_up(spark, [(1, "a"), (1, "a"), (2, None), (None, "b")])
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    found = queries.document_shards(spark, scratch)
+    assert Counter(found.select(docs.columns).collect()) == Counter(docs.collect())
+    assert {r.shard for r in found.collect()} <= set(queries.SHARDS)
