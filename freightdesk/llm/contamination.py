@@ -249,5 +249,6 @@ def _compared(window: int, similarity: float) -> object:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that share no passage with the benchmark, with all their columns."""
-    found = contaminated(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs["doc_id"].cast("long") == found["_found"], "left_anti")
+    row = F.xxhash64("doc_id", "text")  # ids can be null or repeat
+    found = contaminated(docs.select(row.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_found")).distinct()
+    return docs.join(found, row == F.col("_found"), "left_anti")

@@ -88,6 +88,14 @@ def test_leaks_of_odd_rows(spark):
     assert {r.doc_id for r in contamination.without_contaminated(docs, items).collect()} == {2, 3, 5, None}
 
 
+def test_leaks_go_whatever_their_ids(spark):
+    line = " ".join(f"w{i}" for i in range(20))
+    docs = spark.createDataFrame([(None, line), (None, "clean"), (1, line), (1, "clean"), (2, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, line)], "item_id long, text string")
+    kept = contamination.without_contaminated(docs, items).collect()
+    assert {tuple(r) for r in kept} == {(None, "clean"), (1, "clean"), (2, None)}
+
+
 def test_languages_of_held_out_documents(spark):
     docs = table(spark, "sf0.1", "documents").withColumn("held_out", F.col("doc_id") % 3 == 0)
     model = language.train(docs.where("NOT held_out"), 2_000)
