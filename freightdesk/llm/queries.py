@@ -8,11 +8,27 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightdesk.llm import contamination, digests, extraction, language, packing, quality, sharding, simhash, tokens, warc
-from freightdesk.session import checkpoint_dir
+from freightdesk.llm import (
+    contamination,
+    digests,
+    extraction,
+    language,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    tokens,
+    vector_codes,
+    vectors,
+    warc,
+    whitening,
+)
+from freightdesk.session import checkpoint_dir, materialize
 
 CAPACITY = 2048
 SHARDS = [f"shard-{n:03d}" for n in range(64)]
+NEIGHBOURS, COMPONENTS = 5, 4
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,3 +115,41 @@ def distinct_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one with the same text that stays."""
     found = digests.deduplicate(_table(spark, folder, "documents"), new_index(spark))
     return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest others of every fiftieth vector, among all vectors."""
+    rows = _table(spark, folder, "embeddings")
+    index = neighbours.build_index(rows, "vec_id", "embedding", NEIGHBOURS)
+    if index is None:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    queries = rows.where("vec_id % 50 = 0")
+    return neighbours.search(index, queries, "vec_id", "embedding", NEIGHBOURS).withColumnRenamed("id", "vec_id")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the strongest components of the distinct vectors, one row for each component."""
+    rows, length = vectors.usable(_table(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding")
+    whole = whitening.whole_vectors(rows, "embedding", length, vector_codes.SCALE)
+    distinct = whitening.distinct_vectors(whole, "embedding")
+    model = whitening.fit(distinct, COMPONENTS)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    return whitening.whiten(whole, "embedding", model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation",
+        "whitened", shares[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(distinct, model)).alias("identity_error"))
+
+
+def vectors_as_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code with its error, beside the error of all vectors with its label."""
+    rows, _ = vectors.usable(_table(spark, folder, "embeddings"), "embedding")
+    books = vector_codes.train(rows, "vec_id", "embedding")
+    coded = materialize(vector_codes.encode(rows, "embedding", books).select("vec_id", "label", "code", "error"))
+    sums = coded.groupBy(F.col("label").alias("same")).agg(
+        F.expr("CAST(least(sum(CAST(error AS DECIMAL(19, 0))), 9223372036854775807) AS LONG)").alias("label_error"))
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
