@@ -126,15 +126,22 @@ def conform(df: DataFrame, spec: LoadSpec, table: TableSpec | None = None) -> Da
 
 # -- joins ------------------------------------------------------------------
 
-def new_rows(src: DataFrame, target_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Source rows whose key is absent from the target; a NULL part never matches.
+def key_digest(df: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the key, or of the whole row where a key part is NULL.
 
-    Rows with a NULL part stay out of the join, where they would all meet in
-    one task.
+    Joined on beside the key, it changes no match, and it spreads rows that
+    can't match, which would otherwise all meet in the task of the NULL key.
     """
-    whole = _all_not_null(keys)
-    return src.filter(whole).join(target_keys.select(*keys), list(keys), "left_anti").select(
-        *[qcol(c) for c in src.columns]).unionByName(src.filter(~whole))
+    return F.when(_all_not_null(keys), F.xxhash64(*[qcol(k) for k in keys])).otherwise(
+        F.xxhash64(*[qcol(c) for c in df.columns]))
+
+
+def new_rows(src: DataFrame, target_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Source rows whose key is absent from the target; a NULL part never matches."""
+    stored = target_keys.select(*[qcol(k).cast(src.schema[k].dataType).alias(k) for k in keys])
+    stored = stored.withColumn("__digest", F.xxhash64(*[qcol(k) for k in keys]))
+    return src.withColumn("__digest", key_digest(src, keys)).join(
+        stored, [*keys, "__digest"], "left_anti").select(*[qcol(c) for c in src.columns])
 
 
 def match_rows(target: DataFrame, src: DataFrame, keys: Sequence[str],

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightdesk.functions.convert import qcol
@@ -25,13 +25,20 @@ from freightdesk.plans.loads import LoadResult
 from freightdesk.presets import Kind
 from freightdesk.sources.tables import append_rows, path_exists, write_table
 
+#: A number above that of any load.
+LAST = 1 << 31
+
+
+def with_all_columns(rows: DataFrame, target: DataFrame, *more: Column) -> DataFrame:
+    """``rows`` with the columns of ``target`` in its types, unmapped ones NULL, and then ``more``."""
+    return rows.select(*[(qcol(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in target.schema], *more)
+
 
 def write_inserted(rows: DataFrame | None, target: DataFrame, folder: str, number: int = 0) -> None:
-    """Write a load's new rows with all columns of ``target``; unmapped ones are NULL."""
+    """Write a load's new rows with all columns of ``target``."""
     rows = target.limit(0) if rows is None else rows
-    columns = [(qcol(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-               for f in target.schema]
-    write_table(rows.select(*columns), f"{folder}/inserted/load={number}")
+    write_table(with_all_columns(rows, target), f"{folder}/inserted/load={number}")
 
 
 def write_updated(matches: DataFrame | None, target: DataFrame, id_col: str, columns: Sequence[str],

@@ -12,20 +12,20 @@ step are written to a fresh run folder.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightdesk.operators.changes import load_summary
+from freightdesk.operators.ids import assign_ids
 from freightdesk.plans.context import Job, card_job, request_job, statement_job, waybill_job
-from freightdesk.plans.history import tables_after, write_changes
-from freightdesk.plans.loads import LoadResult, run_load
+from freightdesk.plans.history import LAST, tables_after, write_changes
+from freightdesk.plans.loads import LoadResult, error_text, run_load
+from freightdesk.plans.replay import IMPORT, replay
 from freightdesk.plans.reports import accepted_records, report_text, staging_path, write_quarantine
 from freightdesk.session import materialize, new_run_dir
 from freightdesk.sources import checks
 from freightdesk.sources import reports as R
-from freightdesk.sources.tables import Tables, path_exists, stage, table_path
+from freightdesk.sources.tables import Tables, path_exists, stage, table_path, write_table
 
 STAGE_TABLES = {"bill": "bill_stage", "vpu": "statement_stage"}
 
@@ -101,36 +101,26 @@ def import_all_reports(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-FILE_DATE = re.compile(r"(\d{8})")
-
-
-def file_order_key(path: str) -> tuple[str, str]:
-    """Sort key of a report file: the yyyymmdd date in its name, then the path."""
-    name = path.rsplit("/", 1)[-1]
-    m = FILE_DATE.search(name)
-    return (m.group(1) if m else "", path)
+def numbered_in_file_order(files: DataFrame) -> DataFrame:
+    """``files(file_path, ...)`` with ``import_no`` from 1: by the yyyymmdd date in the file name, then by path."""
+    name = F.regexp_extract("file_path", "[^/]*$", 0)
+    ordered = files.orderBy(F.regexp_extract(name, "[0-9]{8}", 0), "file_path")
+    return assign_ids(ordered, 0, IMPORT).withColumn(IMPORT, F.col(IMPORT).cast("int"))
 
 
 def replay_in_file_order(job: Job) -> tuple[DataFrame, DataFrame]:
     """Import a kind's accepted files one at a time in file-date order; the final tables.
 
-    Each file is one load against the tables the previous import left, so
-    versions compare within one file only and a later import of an older
-    report overwrites newer values.  The loop runs over the list of file
-    names (metadata, one entry per file); each iteration is a distributed
-    load that reads its own file's rows, which lie together in the sorted
-    batch, and writes only its changes and step outcomes.
+    Each file is an import of its own on the tables that the one before it left,
+    so versions compare within one file only and a later import of an older
+    report overwrites newer values. All files are loaded in one pass.
     """
     spark, kind = job.spark, job.kind
     run = new_run_dir(spark, f"replay-{kind.name}")
     staged = stage_reports(job, report_text(spark, job.folder, kind.folder, keep=True), run)
-    staged = materialize(staged.repartitionByRange("file_path", "record_no").sortWithinPartitions("file_path"))
-    files = [r["file_path"] for r in staged.select("file_path").distinct().collect()]
-    header, child = job.header, job.child
-    for i, path in enumerate(sorted(files, key=file_order_key)):
-        write_changes(run_load(kind, job.spec, staged.filter(F.col("file_path") == path), header, child), run, i)
-        header, child = tables_after(kind, job.header, job.child, run, i + 1)
-    return header, child
+    imports = numbered_in_file_order(staged.select("file_path").distinct())
+    replay(kind, job.spec, staged.join(imports, "file_path"), imports, job.header, job.child, run)
+    return tables_after(kind, job.header, job.child, run, LAST)
 
 
 def import_reports_in_file_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,14 +144,54 @@ def replay_statements_in_file_order(spark: SparkSession, folder: str) -> DataFra
         F.coalesce("cost_sum", F.lit(0.0)).alias("cost_sum"))
 
 
+def replay_all_in_file_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Import the files of all kinds one at a time in file-date order; the outcome of each file.
+
+    The kinds share no table, so each is replayed by itself, under the numbers
+    that its files have among all. Where a kind's mapping is unusable, every
+    step of its imports fails.
+    """
+    text = report_text(spark, folder, keep=True)
+    rules = Tables(spark, folder)["field_rules"]
+    files = materialize(file_summary(text, rules).select("file_path", "kind", "accepted", "reasons"))
+    imports = numbered_in_file_order(files.where("accepted").select("file_path", "kind"))
+    run = new_run_dir(spark, "replay-all")
+    outcomes = None
+    for make in (waybill_job, statement_job, card_job, request_job):
+        job = make(spark, folder)
+        own = imports.where(F.col("kind") == job.kind.folder)
+        try:
+            staged = stage_reports(job, text, f"{run}/{job.kind.name}").join(own.select("file_path", IMPORT), "file_path")
+            steps = replay(job.kind, job.spec, staged, own, job.header, job.child, f"{run}/{job.kind.name}")
+        except ValueError as unusable:
+            steps = own.select(IMPORT, F.lit(1).alias("step_no"), F.lit(0).cast("long").alias("rows_affected"),
+                               F.lit(error_text(unusable)).alias("error"))
+        steps = steps.select(IMPORT, "step_no", "rows_affected", "error")
+        outcomes = steps if outcomes is None else outcomes.union(steps)
+    rows = [F.coalesce(F.sum(F.when(F.col("step_no") == n, F.col("rows_affected"))), F.lit(0)).alias(name)
+            for n, name in enumerate(("inserted", "updated", "children"), 1)]
+    errors = F.transform(F.array_sort(F.collect_list(F.when(F.col("error").isNotNull(), F.struct("step_no", "error")))),
+                         lambda e: e.getField("error"))
+    outcomes = outcomes.groupBy(IMPORT).agg(*rows, F.nullif(F.array_join(errors, "; "), F.lit("")).alias("error"))
+    result = files.join(imports.select("file_path", IMPORT), "file_path", "left").join(outcomes, IMPORT, "left").select(
+        "file_path", "kind", IMPORT,
+        F.when(~F.col("accepted"), "rejected").when(F.col("error").isNotNull(), "failed").otherwise("loaded").alias("outcome"),
+        "reasons", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("inserted", "updated", "children")], "error")
+    return spark.read.parquet(write_table(result, f"{run}/files"))
+
+
 def import_summary_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """For every report file: whether an import accepts it, why not, and how many rows it stages."""
-    text = report_text(spark, folder, keep=True)
+    return file_summary(report_text(spark, folder, keep=True), Tables(spark, folder)["field_rules"])
+
+
+def file_summary(text: DataFrame, field_rules: DataFrame) -> DataFrame:
+    """``import_summary_by_file`` of decoded records, which are read several times."""
     kept = (F.col("record_no") > 0) & R.noise_reason(F.col("text")).isNull()
     files = text.groupBy("file_path").agg(
         F.max((F.col("record_no") == 0).cast("int")).alias("headers"), F.count_if(kept).alias("rows"))
     missing = checks.missing_list(checks.missing_fields(
-        R.headers(text), Tables(spark, folder)["field_rules"]))
+        R.headers(text), field_rules))
     bad = R.malformed_files(text).groupBy("file_path").agg(F.collect_set("reason").alias("bad"))
     kind = F.nullif(R.kind_of(F.col("file_path")), F.lit(""))
     found = F.concat(F.coalesce("bad", F.array().cast("array<string>")), F.array_compact(F.array(

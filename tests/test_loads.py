@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import compare as C
+from freightdesk.operators import merge
 from freightdesk.plans import costs, imports, reports, statements, waybills
 from freightdesk.plans.context import waybill_job
 from freightdesk.plans.history import tables_after
@@ -198,3 +199,14 @@ def test_replay_leaves_untouched_waybills_alone(spark, sf001):
     got = Counter(map(tuple, untouched(out).collect()))
     want = Counter(map(tuple, untouched(stored).collect()))
     assert got == want and sum(want.values()) > 0
+
+
+def test_a_load_reads_its_batch_once_for_each_use(spark, sf0001):
+    """Neither new headers nor new wagons need a second scan for rows without a key."""
+    job = waybills.waybill_job(spark, sf0001)
+    batch, bills, cars = job["bill_stage"], job["bills"], job["bill_cars"]
+    latest = merge.latest_rows(batch, job.spec, status=True)
+    once = latest._jdf.queryExecution().executedPlan().toString().count("FileScan")
+    for found, stored in ((merge.insert_candidates(batch, bills, job.spec, latest), 1),
+                          (merge.child_candidates(batch, bills, cars, job.spec, latest=latest), 2)):
+        assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == once + stored

@@ -16,6 +16,7 @@ from freightdesk.operators.merge import (
     insert_children,
     insert_cost_lines,
     insert_new,
+    new_rows,
     update_matches,
 )
 from freightdesk.sources.tables import append_rows
@@ -57,6 +58,26 @@ def test_insert_typed_order(spark):
                    ("B", d(2012, 6, 1))]
 
 
+def test_rows_without_a_key_are_spread_over_tasks(spark):
+    """Most rows lack a key; the join reads each side once and no task gets most of them."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    rows = spark.range(4000).select(F.when(F.col("id") % 10 == 0, F.col("id")).cast("int").alias("key"), "id")
+    stored = spark.createDataFrame([(n,) for n in range(0, 4000, 20)] + [(None,)], "key long")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        new = new_rows(rows, stored, ["key"])
+        assert new._jdf.queryExecution().executedPlan().toString().count("Range (") == 1
+        found = new.select("key", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(r.key for r in found if r.key is not None) == list(range(10, 4000, 20))
+    tasks = [r.task for r in found if r.key is None]
+    assert len(tasks) == 3600 and max(map(tasks.count, set(tasks))) < 2 * 3600 / 8
+
+
 def test_blank_key_inserts_on_every_run(spark):
     staged = spark.createDataFrame(M1_ROWS, cases.STAGE)
     spec = cases.header_spec()
