@@ -16,9 +16,9 @@ the same result again.
   document key.  Each batch merges its rows into the touched buckets with
   the batch version pick (``latest_version``), leaving rows a failed
   attempt of the same batch wrote out, and overwrites those buckets.
-* Waybill imports load the files that got new records in a batch, as one
-  import against the tables the previous batch left, write what it changed
-  and log its files; a logged batch is not imported again.
+* Waybill imports load each file once, as one import, when a batch brings
+  nothing more of it.  Until then its records wait.  A ledger of the records
+  seen, partitioned like the landed records, tells copies from new ones.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from freightdesk.sources import reports as R
 from freightdesk.sources.tables import is_file, path_exists, table_path, write_table
 
 BUCKETS = 64
-#: Batches of the import stream after which its target tables are written whole.
+#: Turns of the import stream after which its target tables are written whole; an even number.
 MERGE_EVERY = 100
 CELL_COLUMNS = ["file_path", "record_no", "position", "column_name", "value"]
 CELL_TYPES = [("file_path", "string"), ("record_no", "int"), ("position", "int"),
@@ -174,14 +174,14 @@ def stream_latest_waybill_state(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- waybill imports --------------------------------------------------------------
 
-def targets_before(job: Job, run: str, batch_id: int) -> tuple[str, int, DataFrame, DataFrame]:
-    """Where a batch writes its changes, its number there, and the targets that it meets.
+def targets_before(job: Job, run: str, turn: int) -> tuple[str, int, DataFrame, DataFrame]:
+    """Where a turn writes its changes, its number there, and the targets that it meets.
 
-    Every ``MERGE_EVERY`` batches the targets are written whole and the
+    Every ``MERGE_EVERY`` turns the targets are written whole and the
     changes start anew, so reading them never has to merge more than that.
     """
     spark, kind = job.spark, job.kind
-    series, number = divmod(batch_id, MERGE_EVERY)
+    series, number = divmod(turn, MERGE_EVERY)
 
     def folder(series: int) -> str:
         return f"{run}/tables/{series:05d}"
@@ -197,50 +197,85 @@ def targets_before(job: Job, run: str, batch_id: int) -> tuple[str, int, DataFra
     return folder(series), number, *tables(series, number)
 
 
-def imports_batch(spark: SparkSession, folder: str, run: str):
-    """The batch function of the waybill-import stream.
+def last_turn(spark: SparkSession, run: str) -> int:
+    """The last turn that was finished, -1 before the first."""
+    path = f"{run}/finished"
+    found = spark.read.parquet(path).agg(F.max("turn")).first()[0] if path_exists(spark, path) else None
+    return -1 if found is None else found
 
-    Records are landed under their batch's number.  A file is imported, with
-    all of its landed records, when a batch brings new ones and its header is
-    there: a file split over batches ends up whole, one whose header comes
-    last waits for it, and one that arrives again changes nothing.  The log
-    names each batch's imported files.
-    """
-    log_path, landed = f"{run}/imports", f"{run}/landed"
-    names = ["file_path", "record_no", "record"]
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, log_path):
-            last = spark.read.parquet(log_path).agg(F.max("batch_id")).first()[0]
-            if last is not None and last >= batch_id:
-                return
-        bills = batch.filter(R.kind_of(F.col("file_path")) == "bill").select(*names)
-        seen = spark.createDataFrame([], bills.schema)
-        if path_exists(spark, landed):
-            seen = spark.read.parquet(landed).filter(F.col("batch_id") < batch_id).select(*names)
-        new = materialize(bills.dropDuplicates(["file_path", "record_no"]).join(
-            seen, ["file_path", "record_no"], "left_anti"))
-        write_table(new, f"{landed}/batch_id={batch_id}")
-        every = seen.unionByName(new).join(new.select("file_path").distinct(), "file_path", "left_semi")
-        whole = materialize(R.decoded(every.join(
-            every.filter("record_no = 0").select("file_path"), "file_path", "left_semi")))
-        job = waybill_job(spark, folder)
-        tables, number, job.tables["bills"], job.tables["bill_cars"] = targets_before(job, run, batch_id)
+def unseen_records(batch: DataFrame, ledger: str, turn: int, buckets: int = BUCKETS) -> DataFrame:
+    """The records of ``batch`` that no earlier turn has seen; they are added to the ledger.
+
+    Only the ledger's buckets of the batch's files are read.  It keeps headers
+    whole: records that come after their file was imported are given its header again.
+    """
+    spark, key = batch.sparkSession, ["file_path", "record_no"]
+    bucket = path_bucket(F.col("file_path"), buckets)
+    records = materialize(batch.dropDuplicates(key).withColumn("bucket", bucket))
+    if not path_exists(spark, ledger):
+        new = records.drop("bucket")
+    else:
+        hit = [r[0] for r in records.select("bucket").distinct().collect()]
+        seen = spark.read.parquet(ledger).where(F.col("bucket").isin(hit) & (F.col("turn") < turn)).drop("bucket", "turn")
+        new = materialize(records.drop("bucket").join(seen, key, "left_anti"))
+        headers = seen.where("record_no = 0").distinct()
+        new = new.unionByName(headers.join(new.select("file_path").distinct(), "file_path", "left_semi"))
+    new = materialize(new)
+    kept = new.select(*key, F.when(F.col("record_no") == 0, F.col("record")).alias("record"),
+                      F.lit(turn).alias("turn"), bucket.alias("bucket"))
+    kept.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(ledger)
+    return new
+
+
+def import_turn(spark: SparkSession, folder: str, run: str, batch: DataFrame, turn: int, last: bool = False) -> None:
+    """Take in a batch of records and import the waiting files that it brings nothing new of.
+
+    A file without its header goes on waiting.  ``last`` imports every file
+    whose header is there.  A turn that was finished is not repeated, and one
+    that failed halfway replaces what it wrote.
+    """
+    before = last_turn(spark, run)
+    if before >= turn:
+        return
+    bills = batch.filter(R.kind_of(F.col("file_path")) == "bill").select("file_path", "record_no", "record")
+    new = unseen_records(bills, f"{run}/ledger", turn)
+    waiting = spark.read.parquet(f"{run}/waiting/turn={before}") if before >= 0 else new.limit(0)
+    every = materialize(waiting.unionByName(new).dropDuplicates(["file_path", "record_no"]))
+    due = every.where("record_no = 0").select("file_path")
+    if not last:
+        due = due.join(new.select("file_path").distinct(), "file_path", "left_anti")
+    due = materialize(due)
+    write_table(every.join(due, "file_path", "left_anti"), f"{run}/waiting/turn={turn}")
+    whole = materialize(R.decoded(every.join(due, "file_path", "left_semi")))
+    job = waybill_job(spark, folder)
+    tables, number, job.tables["bills"], job.tables["bill_cars"] = targets_before(job, run, turn)
+    if not due.isEmpty():
         result = import_reports(job, whole, tables, number)
-        write_table(result.changes, f"{run}/changes/batch_id={batch_id}")
-        write_table(whole.groupBy("file_path").agg(F.count("*").alias("records")), f"{log_path}/batch_id={batch_id}")
+        write_table(result.changes, f"{run}/changes/turn={turn}")
+        write_table(whole.groupBy("file_path").agg(F.count("*").alias("records")), f"{run}/imports/turn={turn}")
+    write_table(spark.range(1), f"{run}/finished/turn={turn}")
 
-    return process
+
+def import_stream(spark: SparkSession, folder: str, source: DataFrame, run: str) -> None:
+    """Import the waybill files in everything that ``source`` has, then those still waiting.
+
+    Batches take the even turns, so that a stream that goes on later with more
+    batches finds its turns free.
+    """
+    run_to_end(source, lambda batch, batch_id: import_turn(spark, folder, run, batch, 2 * batch_id), f"{run}/checkpoint")
+    if (done := last_turn(spark, run)) >= 0:
+        nothing = spark.createDataFrame([], R.RECORD_SCHEMA)
+        import_turn(spark, folder, run, nothing, done | 1, last=True)
 
 
 def stream_waybill_imports(spark: SparkSession, folder: str) -> DataFrame:
-    """Waybill report files imported as they land; the change log of every batch."""
+    """Waybill report files imported as they land; the changes and the batch after which each was made."""
     run = new_run_dir(spark, "stream-imports")
-    source = source_stream(spark, table_path(folder, "report_records"))
-    run_to_end(source, imports_batch(spark, folder, run), f"{run}/checkpoint")
+    import_stream(spark, folder, source_stream(spark, table_path(folder, "report_records")), run)
     path = f"{run}/changes"
     if not path_exists(spark, path):
         return spark.createDataFrame([], "batch_id long, table_name string, bill_num string, "
                                          "dep_st int, car_num int, op string")
-    return spark.read.parquet(path).select("batch_id", "table_name", "bill_num", "dep_st",
-                                           "car_num", "op")
+    return spark.read.parquet(path).select(F.floor(F.col("turn") / 2).alias("batch_id"), "table_name", "bill_num",
+                                           "dep_st", "car_num", "op")

@@ -44,16 +44,16 @@ def test_written_changes_give_the_tables_of_the_load(spark, sf0001, scratch):
 def test_import_stream_merges_its_tables_now_and_then(spark, sf0001, scratch, monkeypatch):
     """Files that arrive one by one give the same tables, merged or not."""
     records = spark.read.parquet(f"{sf0001}/report_records.parquet").filter("file_path LIKE '%/bill/%'")
-    files = sorted((r[0] for r in records.select("file_path").distinct().collect()), key=imports.file_order_key)
+    numbered = imports.numbered_in_file_order(records.select("file_path").distinct())
+    files = [r.file_path for r in numbered.orderBy("import_no").collect()]
     job = waybill_job(spark, sf0001)
     found = []
     for every in (2, 100):
         monkeypatch.setattr(streams, "MERGE_EVERY", every)
         run = f"{scratch}/{every}"
-        process = streams.imports_batch(spark, sf0001, run)
-        for n, path in enumerate(files[:3]):
-            process(records.filter(records.file_path == path), n)
-        _, _, bills, cars = streams.targets_before(job, run, len(files[:3]))
+        for n, path in enumerate([*files[:3], "none"]):
+            streams.import_turn(spark, sf0001, run, records.filter(records.file_path == path), n)
+        _, _, bills, cars = streams.targets_before(job, run, len(files[:3]) + 1)
         found.append((contents(bills), contents(cars)))
         assert os.path.exists(f"{run}/tables/00001") == (every == 2)
     assert found[0] == found[1]

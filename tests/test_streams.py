@@ -9,8 +9,11 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from freightdesk.plans import imports
+from freightdesk.plans.context import waybill_job
 from freightdesk.sources import reports as R
-from freightdesk.streaming.jobs import parse_record_stream, source_stream
+from freightdesk.sources.tables import table_path
+from freightdesk.streaming.jobs import import_stream, import_turn, parse_record_stream, source_stream
 
 F_PATH = "/exchange/inbox/bill/2012/bill_20120101_f.txt"
 G_PATH = "/exchange/inbox/bill/2012/bill_20120102_g.txt"
@@ -55,40 +58,41 @@ def test_stream_matches_batch_and_survives_restart(spark, scratch):
     assert Counter(map(tuple, again.collect())) == want
 
 
-def test_waybill_import_stream_imports_each_batch_once(spark, sf0001, scratch):
-    from freightdesk.plans import imports
-    from freightdesk.sources.tables import table_path
-    from freightdesk.streaming.jobs import imports_batch, run_to_end
+def changes_of(spark, run):
+    return Counter(map(tuple, spark.read.parquet(f"{run}/changes").drop("turn").collect()))
 
-    run = os.path.join(scratch, "imports")
+
+def test_waybill_import_stream_imports_each_file_once(spark, sf0001, scratch):
     source = table_path(sf0001, "report_records")
-    process = imports_batch(spark, sf0001, run)
-    run_to_end(source_stream(spark, source), process, os.path.join(run, "checkpoint"))
-    run_to_end(source_stream(spark, source), process, os.path.join(run, "checkpoint"))
-    # A replayed batch that was already logged is skipped.
-    process(spark.read.parquet(source), 0)
-    log = spark.read.parquet(os.path.join(run, "imports")).collect()
-    assert {r["batch_id"] for r in log} == {0}
-    assert len({r["file_path"] for r in log}) == len(log)
-    changes = spark.read.parquet(os.path.join(run, "changes")).drop("batch_id")
+    for _ in range(2):
+        import_stream(spark, sf0001, source_stream(spark, source), scratch)
+    # A batch that was taken in before is skipped.
+    import_turn(spark, sf0001, scratch, spark.read.parquet(source), 0)
+    log = spark.read.parquet(f"{scratch}/imports").collect()
+    assert {r["turn"] for r in log} == {1} and len({r["file_path"] for r in log}) == len(log)
     direct = imports.import_waybill_reports(spark, sf0001)
-    assert Counter(map(tuple, changes.select(*direct.columns).collect())) == Counter(
-        map(tuple, direct.collect()))
-
+    assert changes_of(spark, scratch) == Counter(map(tuple, direct.collect()))
 
-def test_split_late_and_repeated_files_are_imported_whole(spark, sf0001, scratch):
-    from freightdesk.plans import imports
-    from freightdesk.streaming.jobs import imports_batch
 
+def test_split_and_repeated_files_are_imported_whole(spark, sf0001, scratch):
+    """Records come in two batches, headers last, and then all of them again."""
     records = spark.read.parquet(f"{sf0001}/report_records.parquet")
-    run = os.path.join(scratch, "imports")
-    process = imports_batch(spark, sf0001, run)
-    process(records.filter("record_no % 2 = 1"), 0)  # no header yet
-    assert spark.read.parquet(f"{run}/changes").count() == 0
-    process(records.filter("record_no % 2 = 0"), 1)
-    process(records, 2)  # everything again
-    imports_batch(spark, sf0001, run)(records, 2)  # and a restart
-    changes = spark.read.parquet(f"{run}/changes")
-    assert {r[0] for r in changes.select("batch_id").distinct().collect()} == {1}
+    for turn, part in enumerate(("record_no % 2 = 1", "record_no % 2 = 0", "true", "true")):
+        import_turn(spark, sf0001, scratch, records.filter(part), turn)
+    found = spark.read.parquet(f"{scratch}/changes").select("turn").distinct().collect()
+    assert [r.turn for r in found] == [2]
     direct = imports.import_waybill_reports(spark, sf0001)
-    assert Counter(map(tuple, changes.select(*direct.columns).collect())) == Counter(map(tuple, direct.collect()))
+    assert changes_of(spark, scratch) == Counter(map(tuple, direct.collect()))
+
+
+def test_rows_without_a_station_are_inserted_once(spark, sf0001, scratch):
+    """A made-up file without stations comes in two parts, another one between them, and a late record at last."""
+    names = [r.src_field for r in waybill_job(spark, sf0001).spec.rules]
+    values = {"bill_no": "N{}", "doc_created": "01.02.2012", "wagon_no": "{}"}
+    rows = [("/bill/a_20120101.txt", 0, "\t".join(names))] + [
+        ("/bill/a_20120101.txt", n, "\n1" + "\t".join(values.get(c, "").format(n % 4) for c in names)) for n in range(1, 7)]
+    table = spark.createDataFrame([(p, n, bytearray(t, "cp1251")) for p, n, t in rows], R.RECORD_SCHEMA)
+    for turn, part in enumerate(("record_no < 3", "record_no IN (3, 4, 5)", "false", "record_no = 6", "false")):
+        import_turn(spark, sf0001, scratch, table.where(part), turn)
+    log = spark.read.parquet(f"{scratch}/changes").where("op = 'I'").groupBy("turn").count().collect()
+    assert dict(map(tuple, log)) == {2: 4, 4: 1}
