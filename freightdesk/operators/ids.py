@@ -10,6 +10,8 @@ follows that of the write's tasks, not the data.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,21 +30,27 @@ def assign_ids(df: DataFrame, start: int, id_col: str) -> DataFrame:
     return assign_ids_counted(df, start, id_col)[0]
 
 
-def assign_ids_counted(df: DataFrame, start: int, id_col: str) -> tuple[DataFrame, int]:
-    """``assign_ids`` that also returns the number of rows, known from the file counts."""
-    base = materialize(df)
+def files_of(base: DataFrame) -> list[tuple[str, int, int]]:
+    """For each file of a written table, in order: its name, the rows before it and its own."""
+    counts = base.groupBy(F.col("_metadata.file_name").alias("__file")).count().orderBy("__file").collect()
+    before = accumulate((rows for _, rows in counts), initial=0)
+    return [(file, start, rows) for (file, rows), start in zip(counts, before)]
+
+
+def placed(base: DataFrame, files: list[tuple[str, int, int]], name: str, first: int = 1) -> DataFrame:
+    """The rows in ``files`` with their place among all rows, counted from ``first``, as ``name``."""
     columns = [F.col(f"`{c}`") for c in base.columns]
-    tagged = base.select(F.col("_metadata.file_name").alias("__file"),
-                         F.col("_metadata.row_index").alias("__row"), *columns)
-    offsets, running = [], start
-    for file, rows in tagged.groupBy("__file").count().orderBy("__file").collect():
-        offsets.append((file, running))
-        running += rows
     schema = T.StructType([
         T.StructField("__file", T.StringType(), False),
-        T.StructField("__offset", T.LongType(), False),
+        T.StructField("__start", T.LongType(), False),
     ])
-    table = df.sparkSession.createDataFrame(offsets, schema)
-    out = tagged.join(table, "__file").select(
-        (F.col("__offset") + F.col("__row") + F.lit(1)).cast("bigint").alias(id_col), *columns)
-    return out, running - start
+    table = base.sparkSession.createDataFrame([(file, start + first) for file, start, _ in files], schema)
+    tagged = base.select(F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"), *columns)
+    return tagged.join(table, "__file").select((F.col("__start") + F.col("__row")).cast("bigint").alias(name), *columns)
+
+
+def assign_ids_counted(df: DataFrame, start: int, id_col: str) -> tuple[DataFrame, int]:
+    """``assign_ids`` that also returns the number of rows, known from the file counts."""
+    base = materialize(df)
+    files = files_of(base)
+    return placed(base, files, id_col, start + 1), sum(rows for *_, rows in files)

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from freightdesk.functions.convert import qcol
+from freightdesk.operators.ids import files_of, placed
+from freightdesk.session import materialize
 
 ALL = "</>"
+#: Pages that end later than this are read from rows written in order.
+FRONT_ROWS = 100_000
 
 
 def select_where(df: DataFrame, column: Column | str, value) -> DataFrame:
@@ -63,13 +67,19 @@ def page(df: DataFrame, order: Sequence[Column | str], start: int, count: int,
          position: str = "position") -> DataFrame:
     """Rows ``start + 1 .. start + count`` of ``df`` in ``order``, with their position.
 
-    The order is required: paging without one is not repeatable.  Ranking is
-    a top-k (``orderBy`` + ``limit``, at most ``start + count`` rows kept per
-    partition); only those rows are numbered.
+    The order is required: paging without one is not repeatable.  A page near
+    the front is a top-k of at most ``start + count`` rows.  For one further
+    back the rows are written in order, and of the files only those that hold
+    the page are read.
     """
     if not order:
         raise ValueError("paging needs an order")
     cols = [(qcol(c) if isinstance(c, str) else c) for c in order]
+    if start + count > FRONT_ROWS:
+        base = materialize(df.orderBy(*cols))
+        files = [f for f in files_of(base) if f[1] < start + count and f[1] + f[2] > start]
+        own = base.filter(F.col("_metadata.file_name").isin([name for name, *_ in files]))
+        return placed(own, files, position).filter(F.col(position).between(start + 1, start + count))
     top = df.orderBy(*cols).limit(start + count)
     ranked = top.withColumn(position, F.row_number().over(Window.orderBy(*cols)))
     return ranked.filter(F.col(position) > start).select(

@@ -5,11 +5,15 @@ batch.  So load number ``n`` into a folder writes only
 
     {folder}/{table}/inserted/load={n}   its new rows
     {folder}/{table}/updated/load={n}    ids and new values of rows that it overwrote
+    {folder}/{table}/deleted/load={n}    ids of rows that it deleted
     {folder}/steps/load={n}              the outcome of each step
 
 and the target is read as its base table with the changes applied.  A load
 that is repeated after a failure replaces what its first attempt wrote, and
 never reads it.
+
+A target kept by id (``keep_by_id``) lies in buckets of its ids. Changes then
+come to the buckets of their rows, and the target itself is not shuffled.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from freightdesk.functions.convert import qcol
 from freightdesk.operators.merge import apply_updates
 from freightdesk.plans.loads import LoadResult
 from freightdesk.presets import Kind
-from freightdesk.sources.tables import append_rows, path_exists, write_table
+from freightdesk.sources.tables import path_exists, write_table
 
 #: A number above that of any load.
 LAST = 1 << 31
@@ -48,11 +52,17 @@ def write_updated(matches: DataFrame | None, target: DataFrame, id_col: str, col
     write_table(rows.select(*[qcol(c) for c in (id_col, *columns)]), f"{folder}/updated/load={number}")
 
 
+def write_deleted(ids: DataFrame, id_col: str, folder: str, number: int = 0) -> None:
+    """Write the ids, the only column of ``ids``, of the rows that a load deleted."""
+    write_table(ids.toDF(id_col), f"{folder}/deleted/load={number}")
+
+
 def with_changes(target: DataFrame, id_col: str, folder: str, loads: int = 1) -> DataFrame:
     """``target`` as the loads numbered below ``loads`` left it.
 
     Of several updates to a row, the last one holds.  A query that needs no
-    updated column skips their join.
+    updated column skips their join.  Ids are never used again, so a deleted
+    row stays deleted.
     """
     spark = target.sparkSession
 
@@ -60,15 +70,31 @@ def with_changes(target: DataFrame, id_col: str, folder: str, loads: int = 1) ->
         path = f"{folder}/{change}"
         return spark.read.parquet(path).filter(F.col("load") < loads) if path_exists(spark, path) else None
 
-    inserted, updated = written("inserted"), written("updated")
-    if inserted is not None:
-        target = append_rows(inserted.drop("load"), target)
+    inserted, updated, deleted = written("inserted"), written("updated"), written("deleted")
+    # Stored and inserted rows are joined apart, as only the stored ones may lie in buckets.
+    parts = [target] if inserted is None else [target, inserted.select(*[qcol(c) for c in target.columns])]
     if updated is not None:
         columns = [c for c in updated.columns if c not in (id_col, "load")]
         last = updated.groupBy(id_col).agg(
-            F.max_by(F.struct(*[qcol(c) for c in columns]), "load").alias("__last"))
-        target = apply_updates(target, last.select(id_col, "__last.*"), id_col, columns)
-    return target
+            F.max_by(F.struct(*[qcol(c) for c in columns]), "load").alias("__last")).select(id_col, "__last.*")
+        parts = [apply_updates(part, last, id_col, columns) for part in parts]
+    if deleted is not None:
+        parts = [part.join(deleted.select(id_col), id_col, "left_anti").select(*[qcol(c) for c in target.columns])
+                 for part in parts]
+    return parts[0] if inserted is None else parts[0].unionByName(parts[1])
+
+
+def keep_by_id(table: DataFrame, id_col: str, name: str, path: str, buckets: int) -> DataFrame:
+    """Write ``table`` to ``path`` in buckets of its ids, as catalog table ``name``, and read it back.
+
+    With about 100 MB to a bucket, changes to any share of the rows are applied
+    bucket by bucket.  An earlier table of that name is replaced, so a repeated
+    write gives the same table.
+    """
+    spark = table.sparkSession
+    (table.repartition(buckets, id_col).write.mode("overwrite").option("path", path)
+     .bucketBy(buckets, id_col).sortBy(id_col).saveAsTable(name))
+    return spark.table(name)
 
 
 def write_changes(result: LoadResult, folder: str, number: int = 0) -> None:

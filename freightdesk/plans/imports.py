@@ -4,7 +4,7 @@ An import decodes the records of one kind's report files, drops noise,
 quarantines files that are malformed or lack a mapped column, stages the
 kept records of the other files as one all-text batch (cells placed by
 header name, so column order may differ between files), and loads that
-batch with the kind's preset.  The staged batch replaces the kind's previous one and is
+batch with the kind's preset.  The staged batch lies in the run's folder and is
 read back from what was written, which also cuts the lineage before the load.
 The quarantine list, the changes to the target tables and the outcome of each
 step are written to a fresh run folder.
@@ -21,11 +21,11 @@ from freightdesk.plans.context import Job, card_job, request_job, statement_job,
 from freightdesk.plans.history import LAST, tables_after, write_changes
 from freightdesk.plans.loads import LoadResult, error_text, run_load
 from freightdesk.plans.replay import IMPORT, replay
-from freightdesk.plans.reports import accepted_records, report_text, staging_path, write_quarantine
+from freightdesk.plans.reports import accepted_records, report_text, stage_batch, write_quarantine
 from freightdesk.session import materialize, new_run_dir
 from freightdesk.sources import checks
 from freightdesk.sources import reports as R
-from freightdesk.sources.tables import Tables, path_exists, stage, table_path, write_table
+from freightdesk.sources.tables import Tables, path_exists, table_path, write_table
 
 STAGE_TABLES = {"bill": "bill_stage", "vpu": "statement_stage"}
 
@@ -44,8 +44,7 @@ def stage_reports(job: Job, text: DataFrame, run: str) -> DataFrame:
     quarantine = write_quarantine(text, job["field_rules"], folder, f"{run}/quarantine")
     columns = batch_columns(job)
     batch = R.by_name(accepted_records(text, quarantine, folder), columns)
-    path = stage(batch, staging_path(job.spark, folder), columns=columns)
-    return job.spark.read.parquet(path)
+    return stage_batch(job.spark, job.folder, folder, batch, columns, run)
 
 
 def import_reports(job: Job, text: DataFrame | None = None, tables: str | None = None,

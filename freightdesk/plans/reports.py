@@ -8,6 +8,8 @@ that must not be loaded, and stage the acceptable waybill files.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from freightdesk.plans.context import waybill_job
 from freightdesk.session import materialize, new_run_dir, output_root
 from freightdesk.sources import checks
 from freightdesk.sources import reports as R
-from freightdesk.sources.tables import Tables, stage, write_table
+from freightdesk.sources.tables import Tables, path_exists, stage, write_table
 
 RECORDS = "report_records"
 TARGETS = ("bills", "bill_cars", "statements", "statement_costs", "cards", "requests")
@@ -125,15 +127,30 @@ def write_quarantine(text: DataFrame, field_rules: DataFrame, folder_name: str,
     return text.sparkSession.read.parquet(path)
 
 
-def staging_path(spark: SparkSession, folder_name: str) -> str:
-    """Where the staged batch of one kind lies; each import replaces the one before it."""
-    return f"{output_root(spark)}/staging/{folder_name}_stage"
+def stage_batch(spark: SparkSession, folder: str, kind: str, batch: DataFrame, columns: list[str], run: str) -> DataFrame:
+    """Stage ``batch`` in the run's own folder and make it the current batch of ``folder`` and kind.
+
+    Earlier batches stay where they are, so results that read them still can.
+    """
+    path = stage(batch, f"{run}/staged/{kind}", columns=columns)
+    write_table(spark.createDataFrame([(folder, path)], "folder string, path string"), _pointer(spark, folder, kind))
+    return spark.read.parquet(path)
+
+
+def current_batch(spark: SparkSession, folder: str, kind: str) -> DataFrame | None:
+    """The batch that was staged last from the report files of ``folder`` and kind, if any."""
+    pointer = _pointer(spark, folder, kind)
+    return spark.read.parquet(spark.read.parquet(pointer).first()["path"]) if path_exists(spark, pointer) else None
+
+
+def _pointer(spark: SparkSession, folder: str, kind: str) -> str:
+    return f"{output_root(spark)}/staging/{sha256(folder.rstrip('/').encode()).hexdigest()[:16]}/{kind}"
 
 
 def stage_waybill_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Acceptable waybill files as one all-text batch in the staged waybill columns.
 
-    The batch replaces the previous staged table and is returned from what was
+    The batch becomes the folder's current one and is returned from what was
     written.
     """
     job = waybill_job(spark, folder)
@@ -142,8 +159,7 @@ def stage_waybill_reports(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stage-waybills")
     quarantine = write_quarantine(text, job["field_rules"], "bill", f"{run}/quarantine")
     batch = R.by_name(accepted_records(text, quarantine, "bill"), columns)
-    path = stage(batch, staging_path(spark, "bill"), columns=columns)
-    return spark.read.parquet(path).select("file_path", "record_no", *columns)
+    return stage_batch(spark, folder, "bill", batch, columns, run).select("file_path", "record_no", *columns)
 
 
 def conversion_errors(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ from freightdesk.operators.merge import (
 )
 from freightdesk.operators.versions import exclude_status, is_excluded_status
 from freightdesk.plans.context import Job, statement_job
-from freightdesk.plans.history import write_changes, write_inserted, write_updated
+from freightdesk.plans.history import write_changes, write_deleted, write_inserted, write_updated
 from freightdesk.plans.loads import run_load
 from freightdesk.session import materialize, new_run_dir
 
@@ -83,6 +83,29 @@ def fee_line_drift(spark: SparkSession, folder: str) -> DataFrame:
         F.abs(F.col("stored") - F.col("staged")) >= 0.005).select("statement_id", "cost_id", "stored", "staged")
 
 
+def correct_fee_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring stored fees that differ from the latest staged statement into line; the rows changed and deleted.
+
+    The first line of such a fee takes the staged amount, 0 included, and its
+    other lines go.  New amounts and deleted ids are written;
+    ``history.tables_after`` applies them.
+    """
+    job = statement_job(spark, folder)
+    drift = materialize(fee_line_drift(spark, folder).select("statement_id", "cost_id", "staged"))
+    lines = job.child.join(drift, ["statement_id", "cost_id"])
+    first = lines.groupBy("statement_id", "cost_id").agg(F.min("cost_line_id").alias("first_id"))
+    change = F.col("amount").isNull() | (F.abs(F.col("amount") - F.col("staged")) >= 0.005)
+    kept = F.col("cost_line_id") == F.col("first_id")
+    log = materialize(lines.join(first, ["statement_id", "cost_id"]).where(~kept | change).select(
+        "cost_line_id", F.when(kept, "U").otherwise("D").alias("op"), F.col("amount").alias("old_amount"),
+        F.when(kept, F.col("staged")).alias("new_amount")))
+    path = f"{new_run_dir(spark, 'correct-fees')}/statement_costs"
+    write_deleted(log.where("op = 'D'").select("cost_line_id"), "cost_line_id", path)
+    write_updated(log.where("op = 'U'").select("cost_line_id", F.col("new_amount").alias("amount")),
+                  job.child, "cost_line_id", ["amount"], path)
+    return log
+
+
 def run_statement_load(job: Job, staged: DataFrame | None = None, write: bool = True):
     """Run the three statement steps on ``staged`` (default: the staged table)."""
     result = run_load(job.kind, job.spec, _staged(job) if staged is None else staged,

@@ -32,10 +32,10 @@ from freightdesk.operators.merge import (
 from freightdesk.operators.tables import page
 from freightdesk.operators.versions import version_maxima
 from freightdesk.plans.context import Job, waybill_job
-from freightdesk.plans.history import tables_after, write_changes, write_inserted, write_updated
+from freightdesk.plans.history import tables_after, write_changes, write_deleted, write_inserted, write_updated
 from freightdesk.plans.loads import run_load
 from freightdesk.session import materialize, new_run_dir
-from freightdesk.sources.tables import append_rows, write_table
+from freightdesk.sources.tables import append_rows
 
 STAGE = "bill_stage"
 
@@ -337,12 +337,47 @@ def delete_waybills_cascade(spark: SparkSession, folder: str,
     bills, cars = job.header, job.child
     ids = bills.filter(F.col("bill_create_date") < F.lit(before).cast("timestamp_ntz")).select(
         "bill_id")
-    ids = materialize(ids)
-    left_bills, left_cars, log = delete_cascade(bills, cars, ids, "bill_id", "bill_id",
-                                                "bill_car_id", "bills", "bill_cars")
+    _, _, log = delete_cascade(bills, cars, materialize(ids), "bill_id", "bill_id",
+                               "bill_car_id", "bills", "bill_cars")
+    log = materialize(log)
     run = new_run_dir(spark, "delete-waybills")
-    write_table(left_bills, f"{run}/bills")
-    write_table(left_cars, f"{run}/bill_cars")
+    for table, id_col in (("bills", "bill_id"), ("bill_cars", "bill_car_id")):
+        write_deleted(log.where(F.col("table_name") == table).select("row_id"), id_col, f"{run}/{table}")
+    return log
+
+
+def merge_duplicate_waybills(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge waybills stored more than once under one business key; the rows deleted and moved.
+
+    Of a key's waybills the one created last stays, then that with the smallest
+    id.  The others' wagons move to it.  Of its wagons with one number a single
+    one stays, its own before a moved one.  Ids of deleted rows and the new
+    parents of moved wagons are written; ``history.tables_after`` applies them.
+    """
+    job = waybill_job(spark, folder)
+    kn = key_names(len(job.spec.key_rules))
+    order = F.struct(F.col("bill_create_date").isNotNull(), F.col("bill_create_date"), -F.col("bill_id"))
+    keyed = stored_keys(job.header, job.spec.key_rules, job.spec.header, job.spec,
+                        extra=[F.col("bill_id"), order.alias("__order")])
+    kept = keyed.groupBy(*kn).agg(F.count("*").alias("rows"), F.max_by("bill_id", "__order").alias("kept_bill_id"))
+    merged = materialize(keyed.join(kept.where("rows > 1"), kn).select("bill_id", "kept_bill_id"))
+    wagons = job.child.select("bill_car_id", "bill_id", "car_num").join(merged, "bill_id")
+    # The smallest of (moved, id) stays for each number; wagons without one are told apart by their id.
+    wagons = materialize(wagons.select(
+        "kept_bill_id", "bill_car_id", (F.col("bill_id") != F.col("kept_bill_id")).alias("moved"), "car_num",
+        F.when(F.col("car_num").isNull(), F.col("bill_car_id")).alias("alone")))
+    first = wagons.groupBy("kept_bill_id", "car_num", "alone").agg(
+        F.min(F.struct("moved", "bill_car_id")).alias("first")).select(F.col("first.bill_car_id").alias("bill_car_id"), F.lit(True).alias("stays"))
+    wagons = wagons.join(first, "bill_car_id", "left").where("moved OR stays IS NULL")
+    log = materialize(merged.where("bill_id <> kept_bill_id").select(
+        F.lit("bills").alias("table_name"), F.col("bill_id").alias("row_id"), F.lit("D").alias("op"), "kept_bill_id").union(
+        wagons.select(F.lit("bill_cars"), "bill_car_id", F.when(F.col("stays"), "U").otherwise("D"), "kept_bill_id")))
+    run = new_run_dir(spark, "merge-waybills")
+    cars = log.where("table_name = 'bill_cars'")
+    write_deleted(log.where("table_name = 'bills'").select("row_id"), "bill_id", f"{run}/bills")
+    write_deleted(cars.where("op = 'D'").select("row_id"), "bill_car_id", f"{run}/bill_cars")
+    write_updated(cars.where("op = 'U'").select(F.col("row_id").alias("bill_car_id"), F.col("kept_bill_id").alias("bill_id")),
+                  job.child, "bill_car_id", ["bill_id"], f"{run}/bill_cars")
     return log
 
 

@@ -188,7 +188,9 @@ def spec_errors(spec: LoadSpec) -> list[str]:
     if not spec.group_rules:
         errors.append(f"{spec.source}: no version-group rule")
     seen: dict[int, int] = {}
-    for r in spec.fee_rules:
+    for r in spec.rules:
+        if r.cost_id is None:
+            continue
         if r.cost_id in seen:
             errors.append(
                 f"{spec.source}: rules {seen[r.cost_id]} and {r.rule_id} share cost id {r.cost_id}")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import cases
+from freightdesk.operators import tables
 from freightdesk.operators.changes import (
     concat_logs,
     keys_except,
@@ -49,6 +50,14 @@ def test_sorted_and_paged(spark):
         page(df, [], 0, 1)
 
 
+def test_a_page_far_back_reads_only_its_own_files(spark, monkeypatch):
+    monkeypatch.setattr(tables, "FRONT_ROWS", 10)
+    rows = spark.range(1000).selectExpr("id % 500 AS n", "id")
+    found = page(rows, ["n", "id"], 700, 40)
+    assert sorted((r.position, r.n) for r in found.collect()) == [(p, (p - 1) // 2) for p in range(701, 741)]
+    assert page(rows, ["n", "id"], 5000, 40).count() == 0
+
+
 def test_log_set_operations(spark):
     ins = spark.createDataFrame([(1, "x"), (2, "y")], "id long, v string")
     upd = spark.createDataFrame([(2, "y"), (3, "z"), (3, "z")], "id long, v string")
