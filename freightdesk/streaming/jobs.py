@@ -12,10 +12,9 @@ the same result again.
   everything landed for them, and replaces the touched buckets of the
   output (dynamic partition overwrite).  A file found to be barred loses
   its earlier cells.
-* Latest waybill state is a table partitioned by a hash bucket of the
-  document key.  Each batch merges its rows into the touched buckets with
-  the batch version pick (``latest_version``), leaving rows a failed
-  attempt of the same batch wrote out, and overwrites those buckets.
+* Latest waybill state lies in the rows that batches added: each batch writes
+  its own latest rows and nothing else, and reading picks the latest of all.
+  Now and then they are merged into one.
 * Waybill imports load each file once, as one import, when a batch brings
   nothing more of it.  Until then its records wait.  A ledger of the records
   seen, partitioned like the landed records, tells copies from new ones.
@@ -36,7 +35,7 @@ from freightdesk.sources import reports as R
 from freightdesk.sources.tables import is_file, path_exists, table_path, write_table
 
 BUCKETS = 64
-#: Turns of the import stream after which its target tables are written whole; an even number.
+#: Batches after which a stream's changes are merged; an even number.
 MERGE_EVERY = 100
 CELL_COLUMNS = ["file_path", "record_no", "position", "column_name", "value"]
 CELL_TYPES = [("file_path", "string"), ("record_no", "int"), ("position", "int"),
@@ -128,33 +127,36 @@ def stream_report_records(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- latest waybill state -------------------------------------------------------
 
-def state_batch(state: str, group: str, version: str, vtype, buckets: int = BUCKETS):
-    """The batch function of the latest-state stream."""
+def state_batch(state: str, group: str, version: str, vtype):
+    """The batch function of the latest-state stream.
+
+    A batch writes rows in proportion to its own.  Every ``MERGE_EVERY``
+    batches a new series starts with the state that the one before it left.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cols = batch.columns
-        rows = batch.select(
-            *cols,
-            norm_text(F.col(group)).alias("__key"),
-            convert(F.col(version), vtype).alias("__ts"),
-            F.lit(batch_id).cast("long").alias("__batch"),
-        ).filter(F.col("__key").isNotNull() & F.col("__ts").isNotNull())
-        rows = rows.withColumn("__bucket", F.pmod(F.xxhash64("__key"), F.lit(buckets)))
-        touched = rows.select("__bucket").distinct()
-        combined = rows
-        if path_exists(spark, state):
-            old = spark.read.parquet(state).join(touched, "__bucket", "left_semi").filter(
-                F.col("__batch") != batch_id)
-            combined = old.unionByName(rows)
-        new = latest_version(combined, [F.col("__bucket"), F.col("__key")], [F.col("__ts")])
-        new = materialize(new)
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("__bucket").parquet(state))
+        series, number = divmod(batch_id, MERGE_EVERY)
+        if series and not number:
+            before = latest_state(batch.sparkSession.read.parquet(f"{state}/series={series - 1}").drop("batch"))
+            write_table(before, f"{state}/series={series}/batch=-1")
+        rows = batch.select("*", norm_text(F.col(group)).alias("__key"), convert(F.col(version), vtype).alias("__ts"))
+        write_table(latest_state(rows), f"{state}/series={series}/batch={batch_id}")
 
     return process
 
 
+def latest_state(rows: DataFrame) -> DataFrame:
+    """The rows with the greatest ``__ts`` of their ``__key``, ties and repeats included."""
+    return latest_version(rows, ["__key"], ["__ts"])
+
+
+def current_state(spark: SparkSession, state: str) -> DataFrame:
+    """The latest rows of every key, from the last series of batches."""
+    rows = spark.read.parquet(state)
+    last = rows.agg(F.max("series")).first()[0]
+    return latest_state(rows.where(F.col("series") == (0 if last is None else last)))
+
+
 def stream_latest_waybill_state(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of each waybill's latest version by date, kept as staged rows stream in."""
     job = waybill_job(spark, folder)
@@ -169,7 +171,7 @@ def stream_latest_waybill_state(spark: SparkSession, folder: str) -> DataFrame:
                f"{run}/checkpoint")
     if not path_exists(spark, state):
         return spark.read.parquet(path).limit(0)
-    return spark.read.parquet(state).select(*cols)
+    return current_state(spark, state).select(*cols)
 
 
 # -- waybill imports --------------------------------------------------------------

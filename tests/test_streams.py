@@ -8,11 +8,13 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import types as T
 
 from freightdesk.plans import imports
 from freightdesk.plans.context import waybill_job
 from freightdesk.sources import reports as R
 from freightdesk.sources.tables import table_path
+from freightdesk.streaming import jobs
 from freightdesk.streaming.jobs import import_stream, import_turn, parse_record_stream, source_stream
 
 F_PATH = "/exchange/inbox/bill/2012/bill_20120101_f.txt"
@@ -96,3 +98,20 @@ def test_rows_without_a_station_are_inserted_once(spark, sf0001, scratch):
         import_turn(spark, sf0001, scratch, table.where(part), turn)
     log = spark.read.parquet(f"{scratch}/changes").where("op = 'I'").groupBy("turn").count().collect()
     assert dict(map(tuple, log)) == {2: 4, 4: 1}
+
+
+def test_latest_state_writes_only_each_batchs_rows(spark, scratch, monkeypatch):
+    """Made-up versions arrive in any order, one batch a second time after a failure."""
+    monkeypatch.setattr(jobs, "MERGE_EVERY", 2)
+    rows = [(f"k{n % 7}", f"{n * 5 % 28 + 1}.01.2012", str(n)) for n in range(60)] + [("k1", None, "x"), (None, "1.1.2012", "y")]
+    process = jobs.state_batch(scratch, "key", "version", T.TimestampNTZType())
+    table = lambda part: spark.createDataFrame(part, "key string, version string, note string")
+    for batch_id in (0, 1, 2, 2, 3, 4):
+        process(table(rows[batch_id * 12:][:14]), batch_id)
+        written = spark.read.parquet(scratch).where(f"batch = {batch_id}").count()
+        assert written <= 14
+    seen = {r for b in range(5) for r in enumerate(rows[b * 12:][:14], b * 12)}
+    latest = {k: max(int(v.split(".")[0]) for _, (key, v, _) in seen if key == k and v) for k in {f"k{n}" for n in range(7)}}
+    expected = Counter(r for b in range(5) for r in rows[b * 12:][:14] if r[0] and r[1] and int(r[1].split(".")[0]) == latest[r[0]])
+    found = jobs.current_state(spark, scratch).select("key", "version", "note").collect()
+    assert Counter(map(tuple, found)) == expected
