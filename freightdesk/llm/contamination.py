@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -94,9 +93,14 @@ def _words(rows: DataFrame, key: str) -> DataFrame:
     return _texts(rows, key).mapInArrow(hashed, f"{key} long, words array<long>").distinct()
 
 
-@cache
+#: What ``_characters`` found. A cached function would travel to executors by name, and so need the package there.
+_known: list[np.ndarray] = []
+
+
 def _characters() -> np.ndarray:
     """What each character up to U+3FFFF does; those after it are no letters."""
+    if _known:
+        return _known[0]
     kinds = np.zeros(0x40000, np.int8)
     for code in range(128, len(kinds)):
         category = unicodedata.category(chr(code))

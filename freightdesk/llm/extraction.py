@@ -3,7 +3,8 @@
 Menus, share bars and notices recur on many pages of a site. Every container
 element of a page is hashed with all that it holds, the hashes are counted for
 each host, and what recurs with many of the host's articles is deleted there.
-Elements whose name or class says that they aren't the article go as well, unless they hold it.
+Containers whose name or class says that they aren't the article go as well, unless they
+hold it. Within an article, names that its own parts may have count for lists of links only.
 """
 
 from __future__ import annotations
@@ -53,13 +54,21 @@ _DROPPED_NAMES = frozenset(
     "ad-slot ad-container ad-banner site-header site-footer site-nav site-navigation main-nav main-menu nav-menu nav-links "
     "cookie-banner cookie-notice cookie-consent newsletter-signup share-buttons share-links social-links social-share "
     "related-posts related-articles comment-list comments-area comment-respond search-form widget-area".split())
+#: Those that parts of an article may have as well. Within one they count for lists of links only.
+_ARTICLE_NAMES = frozenset("header masthead footer menu nav navigation banner search notice related complementary contentinfo".split())
+#: Names of readers' comments; "no-comments" and the like say something about the page.
+_COMMENTS = re.compile(r"(?!(?:no|has|with|hide|show|allow)[-_])(?:\w+[-_])*comments?(?:[-_](?:area|body|form|item|list|section|text|thread|wrapper))?")
 _ARTICLE = frozenset(("article", "main"))
+#: Elements whose names count: containers, but no parts of tables and no running text.
+_NAMED = _CONTAINER - frozenset("thead tbody tfoot tr hr".split())
 
 
-def _names(element: str, attributes: str) -> frozenset[str]:
-    """What an element is called. Ids of sections, headings and other text are link targets that tell their topic."""
+def _names(element: str, attributes: str, within: bool) -> frozenset[str]:
+    """What a container is called. Ids of sections, and all ids within an article, are link targets that tell their topic."""
+    if element not in _NAMED:
+        return frozenset()
     names = {kind.lower(): "".join(values).lower().split() for kind, *values in _NAMES.findall(attributes)}
-    if element not in _CONTAINER or element == "section" or "section" in names.get("class", ()):
+    if within or element == "section" or "section" in names.get("class", ()):
         names.pop("id", None)
     return frozenset(name for found in names.values() for name in found)
 
@@ -69,6 +78,7 @@ class Element(NamedTuple):
     parent: int
     start: int
     names: frozenset[str]
+    within: int = 0  # the innermost article around it
 
 
 class Page:
@@ -118,8 +128,10 @@ class Page:
                 self.texts.append((stack[-1], "\n"))
             if name in _VOID or tag[3].endswith("/") and name not in _BLOCK:
                 continue
-            names = _names(name, tag[3]) if "=" in tag[3] else frozenset()
-            self.elements.append(Element(name, stack[-1], tag.start(), names))
+            around = self.elements[stack[-1]]
+            within = stack[-1] if around.name == "article" else around.within
+            names = _names(name, tag[3], within > 0) if "=" in tag[3] else frozenset()
+            self.elements.append(Element(name, stack[-1], tag.start(), names, within))
             self.ends.append(len(html))
             stack.append(len(self.elements) - 1)
             if name in _RAW:
@@ -136,7 +148,7 @@ class Page:
         article = [e.name in _ARTICLE for e in self.elements]
         for element in range(len(self.elements) - 1, 0, -1):
             article[self.elements[element].parent] |= article[element]
-        for element, (name, _, start, _) in enumerate(self.elements):
+        for element, (name, _, start, *_) in enumerate(self.elements):
             if name in _CONTAINER and self.counts[element] and not article[element] and 0 < 2 * sizes[element] < sizes[0]:
                 yield element, xxhash.xxh64_intdigest(self.html[start:self.ends[element]]) - (1 << 63)
 
@@ -166,17 +178,52 @@ class Page:
             article = self.elements[article].parent
         return article
 
+    @cached_property
+    def _linked(self) -> list[int]:
+        """How much of each element's text is in links."""
+        sizes = [size if e.name == "a" else 0 for size, e in zip(self.sizes, self.elements)]
+        for element in range(len(sizes) - 1, 0, -1):
+            sizes[self.elements[element].parent] += sizes[element]
+        return sizes
+
+    @cached_property
+    def _nested(self) -> dict[int, int]:
+        """How much of an article's text stands in articles within it."""
+        found: dict[int, int] = {}
+        for number, element in enumerate(self.elements):
+            if element.name == "article" and element.within:
+                found[element.within] = found.get(element.within, 0) + self.sizes[number]
+        return found
+
+    def _is_other(self, number: int) -> bool:
+        """Whether an element, by what it is or is called, isn't part of the article.
+
+        Articles within one that has more text of its own are comments on it.
+        """
+        name, _, _, names, within = self.elements[number]
+        if name in _DROPPED:
+            return True
+        if name == "article" and within and self.sizes[within] - self._nested[within] >= self.sizes[number]:
+            return True
+        if not names or name in ("html", "body"):
+            return False
+        found = names & _DROPPED_NAMES
+        if within and found <= _ARTICLE_NAMES:
+            found = found if 0 < self.sizes[number] <= 2 * self._linked[number] else frozenset()
+        return bool(found) or any(map(_COMMENTS.fullmatch, names))
+
     def _unwanted(self) -> list[bool]:
         """Whether each element is, or stands in, one whose name says that it isn't the article.
 
         The article's own names don't count, nor do those of elements around it
         if without them less text than the article would be left.
         """
+        other = [False, *map(self._is_other, range(1, len(self.elements)))]
+
         def marked(spared: set[int]) -> list[bool]:
             gone = [False]
-            for number, (name, parent, _, names) in enumerate(self.elements[1:], 1):
-                other = name in _DROPPED or name not in ("html", "body") and not names.isdisjoint(_DROPPED_NAMES)
-                gone.append(gone[parent] or other and number not in spared)
+            for number, element in enumerate(self.elements[1:], 1):
+                gone.append(gone[element.parent] or other[number] and number not in spared)
             return gone
 
         gone = marked(set())
@@ -198,7 +245,7 @@ class Page:
     def counts(self) -> list[bool]:
         """Whether each element's text belongs to the page's text, site templates aside."""
         gone, inside = self._unwanted(), [False]
-        for number, (name, parent, _, _) in enumerate(self.elements[1:], 1):
+        for number, (name, parent, *_) in enumerate(self.elements[1:], 1):
             inside.append(inside[parent] or name in _ARTICLE and not gone[number])
         only = any(inside)
         return [not g and (i or not only) for g, i in zip(gone, inside)]

@@ -100,7 +100,13 @@ def test_markup(page, text):
     ("<div class='sidebar'><article class='notice'>a b c</article></div><p>d", "a b c"),
     ("<form id='search'><h1>a</h1><p>b c d</p><div class='comments'>no</div></form>", "a\n\nb c d"),
     ("<p>a b c d</p><aside><article>no</article></aside><div class='site-footer'>no</div>", "a b c d"),
-    ("<h1>a</h1><p>b</p><div class='comments'><h2>no</h2>no no no no no</div>", "a\n\nb")])
+    ("<h1>a</h1><p>b</p><div class='comments'><h2>no</h2>no no no no no</div>", "a\n\nb"),
+    ("<article><h1 class='header'>a</h1><table><tr class='header'><th>b</th></tr><tr><td>c</td></tr></table></article>", "a\n\nb\n\nc"),
+    ("<article><p>a <span class='search'>b</span> c</p><div id='menu'><h2>d</h2>e</div><div class='notice'>f</div></article>", "a b c\n\nd\n\ne\n\nf"),
+    ("<article><p>a b c</p><div class='menu'><a>no</a> <a>no</a></div><div class='ad'>no</div></article>", "a b c"),
+    ("<article><p>a b c</p><article class='comment'><p>no</p></article><article><p>no</p></article></article>", "a b c"),
+    ("<article><p>a b c</p><div class='user-comments'><p>no, and no again</p></div></article>", "a b c"),
+    ("<article><h1>a</h1><article><p>b c</p></article><article><p>d e</p></article></article>", "a\n\nb c\n\nd e")])
 def test_names_do_not_delete_the_article(page, text):
     assert extraction.Page(page).text() == text
 
