@@ -31,7 +31,7 @@ WINDOW_WORDS, SIMILARITY = 12, 0.8
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
 #: The places for shorter windows: any one of five may have changed.
 SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
-#: Shorter items aren't searched for.
+#: Items of fewer words count as copied only by a text that has no other words.
 LEAST_WORDS = 5
 #: The size of the bit table: 2 MB.
 TABLE_BITS = 24
@@ -56,10 +56,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WOR
 
     Words are runs of letters and digits, regardless of case. In scripts that
     put no spaces between words, each letter is a word. Null and empty
-    texts match nothing, nor do items of fewer than five words. Repeated rows
+    texts match nothing. Items of fewer than five words are everyday phrases, so
+    only texts that consist of just these words match them. Repeated rows
     and ties count once, with the first place. Other columns are ignored.
+
+    The seeds find every passage of up to 12 words that is at least 0.8 similar.
+    Longer windows and lower similarities are refused, as they would miss some.
     """
-    items = materialize(_words(benchmark, "item_id").where(F.size("words") >= LEAST_WORDS))
+    if window > WINDOW_WORDS or similarity < SIMILARITY:
+        raise ValueError(f"seeds find all passages of up to {WINDOW_WORDS} words and a similarity of {SIMILARITY} or more")
+    items = materialize(_words(benchmark, "item_id").where(F.size("words") > 0))
     seeds = materialize(items.mapInArrow(_item_seeds(window), "seed long, item_id long, place int"))
     table = _bit_table(seeds)
     found = materialize(_texts(docs, "doc_id").mapInArrow(
@@ -158,6 +164,8 @@ def seeds_of(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
 
 def masks_for(words: int) -> tuple[tuple[int, ...], ...]:
     """The masks that find every allowed change in a window of so many words."""
+    if words < LEAST_WORDS:
+        return (tuple(range(words)),)
     return MASKS if words >= WINDOW_WORDS else SHORT_MASKS
 
 
@@ -205,6 +213,12 @@ def _searched(table: object, window: int) -> object:
                     at = np.flatnonzero(_set(table.value, seeds))
                     at = at[text_of[at] == text_of[at + mask[-1]]]
                     found.append((at, seeds[at]))
+                for count in range(1, LEAST_WORDS):
+                    at = firsts[sizes == count]
+                    whole = words[(at[:, None] + np.arange(count)).ravel()]
+                    seeds = seeds_of(whole, tuple(range(count)))[::count]
+                    known = _set(table.value, seeds)
+                    found.append((at[known], seeds[known]))
                 at, seeds = (np.concatenate(x) for x in zip(*found))
                 if not len(at):
                     continue

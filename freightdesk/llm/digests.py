@@ -16,6 +16,8 @@ from freightdesk.session import materialize
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 BUCKETS = 64
+#: Texts for each bucket of an index, about 400 MB.
+BUCKET_ROWS = 10_000_000
 
 
 class Index(NamedTuple):
@@ -59,7 +61,8 @@ def deduplicate(docs: DataFrame, index: Index) -> DataFrame:
     new = texts.hint("merge").join(known, "digest", "left_anti").select("digest", F.col("first_id").alias("keep_id"))
     new.repartition(index.buckets, "digest").write.insertInto(index.table)
     spark.catalog.refreshTable(index.table)
-    kept = texts.hint("merge").join(spark.table(index.table), "digest")
+    # Written, so that Spark may split a text with very many copies instead of keeping to the index's buckets.
+    kept = materialize(texts.hint("merge").join(spark.table(index.table), "digest"))
     each = F.explode(F.sequence(F.lit(1).cast("long"), "copies"))
     return (rows.join(kept, "digest").withColumn("copy", each).select(
         "doc_id", "keep_id", "group_size",

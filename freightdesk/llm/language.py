@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from freightdesk.llm.arrays import lists
 
-#: Features, and about how many documents the model learns from.
-FEATURE_BITS, TRAIN_DOCS = 16, 6_000
+#: Features, about how many documents the model learns from, and how many of a rare language at least.
+FEATURE_BITS, TRAIN_DOCS, LANGUAGE_DOCS = 16, 6_000, 200
 UNKNOWN = "und"
 
 _FEATURES = 1 << FEATURE_BITS
@@ -101,14 +101,17 @@ def train(labelled: DataFrame, docs: int = TRAIN_DOCS) -> Model:
     """Learn the languages of ``labelled(doc_id, text, lang)``.
 
     Features are weighted by all of its rows; the model learns from about
-    ``docs`` of them, chosen by a hash of their id. Rows without a text or
-    language are left out.
+    ``docs`` of them, chosen by a hash of their id, and more of languages that
+    would get fewer than ``LANGUAGE_DOCS``. Rows without a text or
+    language are left out. Where none is left, every text will be ``und``.
     """
     usable = labelled.where("lang IS NOT NULL AND length(text) > 0")
     having = document_counts(usable)
     total = usable.count()
-    share = docs / max(total, 1)
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(share, 1)))
+    share = F.greatest(F.lit(docs / max(total, 1)), LANGUAGE_DOCS / F.count("*"))
+    shares = usable.groupBy("lang").agg(share.alias("share"))
+    chosen = usable.select("doc_id", "lang", "text").join(shares, "lang").where(
+        F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * F.col("share"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,7 +125,7 @@ def train(labelled: DataFrame, docs: int = TRAIN_DOCS) -> Model:
     rows = chosen.select("lang", "text").mapInArrow(
         read, "lang string, features array<int>, shares array<float>").toArrow()
     if not len(rows):
-        raise ValueError("there is no text with a language to learn from")
+        return Model([], np.zeros((_FEATURES, 1), np.float32), np.zeros(1))
     rarity = np.log((1 + total) / (1 + having)) + 1
     names = rows["lang"].to_pylist()
     languages = sorted(set(names))
@@ -180,11 +183,11 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, weights, start = shared.value
         for batch in batches:
-            scores = np.zeros((len(batch), len(languages)))
+            scores = np.zeros((len(batch), len(start)))
             known = np.zeros(len(batch), bool)
             for row, text in enumerate(batch.column(1)):
                 points = letters(text.as_py())
-                known[row] = (points != 32).any()
+                known[row] = bool(languages) and (points != 32).any()
                 grams = 0
                 for part in _parts(points):
                     for found in ngrams(part):

@@ -38,21 +38,21 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     the slots: leave out columns that are no longer needed.
     """
     rows = pieces.drop("sequence_id", "offset")
+    kept = rows.columns
     size = F.coalesce(F.col("length").cast("long"), F.lit(0))
-    rows = materialize(rows.withColumns({"_size": size, "_mark": F.xxhash64(*rows.columns)}))
+    rows = materialize(rows.withColumns({"__size": size, "__mark": F.xxhash64(*rows.columns)}))
     salts = rows.count() // RANKED_ROWS + 1
-    rows = rows.withColumn("_salt", F.pmod("_mark", F.lit(salts)))
-    counts = materialize(rows.groupBy("_size", "_salt").count())
-    histogram = {r[0]: r[1] for r in counts.groupBy("_size").agg(F.sum("count")).collect()}
+    rows = rows.withColumn("__salt", F.pmod("__mark", F.lit(salts)))
+    counts = materialize(rows.groupBy("__size", "__salt").count())
+    histogram = {r[0]: r[1] for r in counts.groupBy("__size").agg(F.sum("count")).collect()}
     runs = plan(histogram, capacity)
 
-    before = Window.partitionBy("_size").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
-    ahead = counts.select("_size", "_salt", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_ahead"))
-    order = Window.partitionBy("_size", "_salt").orderBy("_mark")
-    ranked = rows.withColumn("_rank", F.row_number().over(order) - 1).join(ahead, ["_size", "_salt"]).withColumn(
-        "_rank", F.col("_rank") + F.col("_ahead"))
-    kept = [c for c in rows.columns if not c.startswith("_")]
-    out = ranked.select(*kept, "_size", "_rank")
+    before = Window.partitionBy("__size").orderBy("__salt").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = counts.select("__size", "__salt", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__ahead"))
+    order = Window.partitionBy("__size", "__salt").orderBy("__mark")
+    ranked = rows.withColumn("__rank", F.row_number().over(order) - 1).join(ahead, ["__size", "__salt"]).withColumn(
+        "__rank", F.col("__rank") + F.col("__ahead"))
+    out = ranked.select(*kept, "__size", "__rank")
     schema = out.select(*kept, F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
     return out.mapInArrow(slots(runs, len(kept)), schema)
 

@@ -179,7 +179,8 @@ def train(labelled: DataFrame, docs: int = TRAIN_DOCS, lines: int = TRAIN_LINES)
     """Learn from about ``docs`` rows of ``labelled(doc_id, text, quality)``, chosen by a hash of their id.
 
     Rows without a label or text and documents of more than ``lines`` lines are
-    left out. With one label only, every document gets about that label's score.
+    left out. With one label only, every document gets about that label's score,
+    and without any, one half.
     """
     usable = labelled.where("quality IS NOT NULL AND length(text) > 0")
     share = docs / max(usable.count(), 1)
@@ -187,7 +188,8 @@ def train(labelled: DataFrame, docs: int = TRAIN_DOCS, lines: int = TRAIN_LINES)
     read = _lines(chosen.select("quality", _ended("text").alias("text")), "quality", "int")
     rows = read.where(F.size("sizes").between(1, lines)).toArrow()
     if not len(rows):
-        raise ValueError("there is no labelled text to learn from")
+        width = with_neighbours(np.zeros((1, 10)), np.ones(1, int)).shape[1]
+        return Model(np.zeros(width), np.zeros((2, 2)), np.zeros(10), np.ones(10), (1.0, 0.0))
     sizes = rows["sizes"].combine_chunks()
     return fit(rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, 10), sizes.flatten().to_numpy(),
                np.array([len(s) for s in sizes]), rows["quality"].to_numpy())

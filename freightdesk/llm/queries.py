@@ -40,10 +40,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def new_index(spark: SparkSession) -> digests.Index:
-    """An empty digest index among the session's checkpoints."""
-    name = f"text_digests_{uuid.uuid4().hex}"
-    return digests.open_index(spark, name, f"{checkpoint_dir(spark)}/{name}")
+def new_index(docs: DataFrame) -> digests.Index:
+    """An empty digest index among the session's checkpoints, with buckets for as many texts as ``docs`` has."""
+    spark, name = docs.sparkSession, f"text_digests_{uuid.uuid4().hex}"
+    buckets = max(digests.BUCKETS, docs.count() // digests.BUCKET_ROWS)
+    return digests.open_index(spark, name, f"{checkpoint_dir(spark)}/{name}", buckets)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,8 +103,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, written to 64 shards and read back from them."""
     path = f"{checkpoint_dir(spark)}/shards-{uuid.uuid4().hex}"
-    sharding.write_shards(sharding.place(_table(spark, folder, "documents"), "doc_id", SHARDS), path)
-    return spark.read.parquet(path)
+    docs = _table(spark, folder, "documents")
+    placed = sharding.place(docs, "doc_id", SHARDS)
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    sharding.write_shards(placed, path, 1 + total // (len(SHARDS) * sharding.FILE_BYTES))
+    return spark.read.schema(placed.schema).parquet(path)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +117,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one with the same text that stays."""
-    found = digests.deduplicate(_table(spark, folder, "documents"), new_index(spark))
+    docs = _table(spark, folder, "documents")
+    found = digests.deduplicate(docs, new_index(docs))
     return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 

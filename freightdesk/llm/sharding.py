@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: A prime number of slots, so that every step visits all of them.
 SLOTS = 65_537
+#: About how much text a shard's files hold.
+FILE_BYTES = 256 << 20
 
 
 def lookup_table(shards: list[str], slots: int = SLOTS) -> list[int]:
@@ -68,4 +70,4 @@ def write_shards(placed: DataFrame, path: str, files: int = 1) -> None:
     More files split a shard that holds many of the rows over as many tasks.
     """
     part = F.pmod(F.xxhash64(*placed.columns), F.lit(files))
-    placed.withColumn("_part", part).repartition("shard", "_part").drop("_part").write.partitionBy("shard").parquet(path)
+    placed.withColumn("__part", part).repartition("shard", "__part").drop("__part").write.partitionBy("shard").parquet(path)

@@ -40,10 +40,11 @@ Node = tuple[int, int, object, object] | None
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Group ``docs(doc_id, text)``: one row (doc_id, fingerprint, component_id) for each row.
+    """Group ``docs(doc_id, text)``: one row (doc_id, fingerprint, component_id, text_hash) for each row.
 
     ``component_id`` is the smallest doc_id that links lead to, the document's
     own included. ``fingerprint`` has 16 lower-case hexadecimal digits.
+    ``text_hash`` tells rows apart that share a doc_id.
 
     A null text counts as empty. A text without words has fingerprint zero and
     is linked like any other; one with fewer than ``words`` words has a single
@@ -60,29 +61,37 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     classes = distinct.join(merged, "print", "left").select(
         "print", F.coalesce("component_id", "first_id").alias("component_id"))
     return prints.join(classes, "print").select(
-        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id", "text_hash")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, that with the smallest id, with all its columns.
 
-    Rows that share a doc_id stay or go together.
+    Where several texts of a group share that id, one of them stays. Rows that
+    repeat both id and text stay or go together. Of texts whose whole group has
+    null ids, one of each fingerprint stays.
     """
-    groups = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = groups.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    group = F.coalesce(F.col("component_id").cast("string"), F.col("fingerprint"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
+    kept = near_duplicates(docs).groupBy(group).agg(first).select(
+        F.col("first.doc_id").alias("_kept_id"), F.col("first.text_hash").alias("_kept_hash"))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]) & (text_hash() == kept["_kept_hash"]), "left_semi")
+
+
+def text_hash() -> F.Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, print) for each row; the 64 bits of ``print`` are a signed integer's."""
+    """(doc_id, print, text_hash) for each row; the 64 bits of ``print`` are a signed integer's."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(text.as_py(), words) for text in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(np.array(prints, np.uint64).view(np.int64))],
-                                  ["doc_id", "print"])
+            yield pa.record_batch([batch.column(0), pa.array(np.array(prints, np.uint64).view(np.int64)), batch.column(2)],
+                                  ["doc_id", "print", "text_hash"])
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")))
-    return texts.mapInArrow(hashed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, print long")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")), text_hash())
+    return texts.mapInArrow(hashed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, print long, text_hash long")
 
 
 def fingerprint(text: str, words: int = SHINGLE_WORDS) -> int:

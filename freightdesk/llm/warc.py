@@ -210,4 +210,5 @@ def look_up(urls: DataFrame, manifest: DataFrame, folder: str) -> DataFrame:
 
     keys = urls.select(url_key("url").alias("key")).distinct()
     routed = keys.mapInArrow(route, "file string, key string")
-    return routed.repartitionByRange("file", "key").sortWithinPartitions("file", "key").mapInArrow(read, _CAPTURE)
+    # As many tasks as there are files, which have about equal sizes; a key with many captures lies in several.
+    return routed.repartitionByRange(max(1, len(files)), "file", "key").sortWithinPartitions("file", "key").mapInArrow(read, _CAPTURE)

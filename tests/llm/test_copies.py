@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from freightdesk.llm import digests, queries, sharding, simhash
 
@@ -66,6 +67,12 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicates(made_up(spark, [])).count() == 0
 
 
+def test_near_copies_go_whatever_their_ids(spark):
+    rows = [(5, "unlike the rest"), (3, "some words here"), (5, "Some words here"), (None, "some words here"), (7, "other"), (7, "OTHER"), (None, "alone")]
+    kept = sorted((r.doc_id or 0, r.text.lower()) for r in simhash.without_near_duplicates(made_up(spark, rows)).collect())
+    assert kept == [(0, "alone"), (3, "some words here"), (5, "unlike the rest"), (7, "other")]
+
+
 def test_shards_keep_every_link(spark):
     rng = np.random.default_rng(3)
     far = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
@@ -151,3 +158,23 @@ def test_whole_documents_reach_their_shards(spark, scratch):
     found = queries.document_shards(spark, scratch)
     assert Counter(found.select(docs.columns).collect()) == Counter(docs.collect())
     assert {r.shard for r in found.collect()} <= set(queries.SHARDS)
+    made_up(spark, []).write.parquet(f"{scratch}/none/documents.parquet")
+    assert queries.document_shards(spark, f"{scratch}/none").count() == 0
+
+
+def test_a_text_with_very_many_copies_is_split(spark, scratch):
+    """Half of the rows are empty texts; with large joins only, no task gets most of them."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.files.maxPartitionBytes": "64k", "spark.sql.files.openCostInBytes": "16k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, '', CAST(id AS STRING)) AS text")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = digests.deduplicate(docs, new_index(spark, scratch)).where("group_size > 1")
+        tasks = Counter(r.task for r in found.select("doc_id", F.spark_partition_id().alias("task")).collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(tasks.values()) == 20_000 and max(tasks.values()) < 8_000

@@ -5,15 +5,17 @@ from __future__ import annotations
 import os
 import random
 import re
+import subprocess
+import sys
 from itertools import combinations
 
 import numpy as np
 import pytest
-from conftest import data_dir
+from conftest import ROOT, data_dir
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from freightdesk.llm import contamination, language, packing, quality, tokens
+from freightdesk.llm import contamination, language, packing, quality, sharding, tokens
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -107,8 +109,6 @@ def test_languages_of_held_out_documents(spark):
     assert {r.doc_id: (r.lang_pred, r.score > 0) for r in language.predict(odd, model).collect()} == {
         1: ("und", False), 2: ("und", False), 3: ("und", False), None: ("en", True)}
     assert language.predict(odd.limit(0), model).count() == 0
-    with pytest.raises(ValueError):
-        language.train(docs.limit(0))
 
 
 def test_parts_of_a_long_text_have_all_ngrams(monkeypatch):
@@ -213,3 +213,47 @@ def test_packing_odd_rows(spark):
     assert packing.pack(rows.limit(0), 10).count() == 0
     with pytest.raises(ValueError):
         packing.pack(rows, 4)
+
+
+def test_short_items_match_whole_texts_only(spark):
+    items = spark.createDataFrame([(1, "Yes."), (2, "two of them"), (3, "four words it has")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "yes"), (2, "yes and no"), (3, "Two, of them!"), (4, "four words it hat"), (5, "FOUR words\nit has"),
+                                  (6, "of them two")], "doc_id long, text string")
+    found = contamination.contaminated(docs, items).collect()
+    assert {tuple(r) for r in found} == {(1, 1, 0, 1, 1), (3, 2, 0, 3, 3), (5, 3, 0, 4, 4)}
+    with pytest.raises(ValueError, match="similarity"):
+        contamination.contaminated(docs, items, similarity=0.6)
+
+
+def test_tasks_need_no_installed_package(scratch):
+    """A session whose workers can't import the library finds leaks and near copies all the same."""
+    script = f"""
+import sys
+sys.path.insert(0, {str(ROOT)!r})
+from pyspark.sql import SparkSession
+from freightdesk.llm import contamination, simhash
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2")
+         .config("spark.checkpoint.dir", {scratch!r}).getOrCreate())
+docs = spark.createDataFrame([(1, "é a b c d e f"), (2, "x")], "doc_id long, text string")
+items = docs.withColumnRenamed("doc_id", "item_id")
+assert contamination.contaminated(docs, items).count() == 2
+assert simhash.without_near_duplicates(docs).count() == 2
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=scratch, env=env, capture_output=True, text=True)
+    assert done.returncode == 0, done.stderr[-2000:]
+
+
+def test_models_without_anything_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "some text", None, None)], "doc_id long, text string, lang string, quality int")
+    for rows in (docs, docs.limit(0)):
+        assert [(r.lang_pred, r.score) for r in language.predict(docs, language.train(rows)).collect()] == [("und", 0)]
+        assert [r.score for r in quality.score(docs, quality.train(rows)).collect()] == [0.5]
+
+
+def test_pieces_and_shards_keep_all_columns(spark, scratch):
+    rows = spark.createDataFrame([(3, "a", "b"), (5, "c", "d")], "length int, _size string, _part string")
+    packed = packing.pack(rows, 8)
+    assert packed.columns == [*rows.columns, "sequence_id", "offset"] and sorted(packed.select(rows.columns).collect()) == sorted(rows.collect())
+    sharding.write_shards(sharding.place(rows, "length", ["s"]), f"{scratch}/shards", 2)
+    assert sorted(spark.read.parquet(f"{scratch}/shards").select(rows.columns).collect()) == sorted(rows.collect())
