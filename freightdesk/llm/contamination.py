@@ -65,6 +65,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WOR
     """
     if window > WINDOW_WORDS or similarity < SIMILARITY:
         raise ValueError(f"seeds find all passages of up to {WINDOW_WORDS} words and a similarity of {SIMILARITY} or more")
+    _characters()  # found once here, it travels with the functions to every task
     items = materialize(_words(benchmark, "item_id").where(F.size("words") > 0))
     seeds = materialize(items.mapInArrow(_item_seeds(window), "seed long, item_id long, place int"))
     table = _bit_table(seeds)
