@@ -117,6 +117,7 @@ def _characters() -> np.ndarray:
         for code in range(first, last + 1):
             if kinds[code]:
                 kinds[code] = {"L": _WHOLE, "M": _SIGN}.get(unicodedata.category(chr(code))[0], _LETTER)
+    _known.append(kinds)
     return kinds
 
 
