@@ -8,9 +8,9 @@ batch.  So load number ``n`` into a folder writes only
     {folder}/{table}/deleted/load={n}    ids of rows that it deleted
     {folder}/steps/load={n}              the outcome of each step
 
-and the target is read as its base table with the changes applied.  A load
-that is repeated after a failure replaces what its first attempt wrote, and
-never reads it.
+and the target is read as its base table with the changes applied.  A number
+that is taken is refused.  Only a caller that repeats its own failed load gives
+the mode ``overwrite``, which replaces what the first attempt wrote.
 
 A target kept by id (``keep_by_id``) lies in buckets of its ids. Changes then
 come to the buckets of their rows, and the target itself is not shuffled.
@@ -31,6 +31,8 @@ from freightdesk.sources.tables import path_exists, write_table
 
 #: A number above that of any load.
 LAST = 1 << 31
+#: The write mode that refuses a folder that is taken.
+NEW = "errorifexists"
 
 
 def with_all_columns(rows: DataFrame, target: DataFrame, *more: Column) -> DataFrame:
@@ -39,17 +41,18 @@ def with_all_columns(rows: DataFrame, target: DataFrame, *more: Column) -> DataF
                          for f in target.schema], *more)
 
 
-def write_inserted(rows: DataFrame | None, target: DataFrame, folder: str, number: int = 0) -> None:
+def write_inserted(rows: DataFrame | None, target: DataFrame, folder: str, number: int = 0,
+                   mode: str = NEW) -> None:
     """Write a load's new rows with all columns of ``target``."""
     rows = target.limit(0) if rows is None else rows
-    write_table(with_all_columns(rows, target), f"{folder}/inserted/load={number}")
+    write_table(with_all_columns(rows, target), f"{folder}/inserted/load={number}", mode)
 
 
 def write_updated(matches: DataFrame | None, target: DataFrame, id_col: str, columns: Sequence[str],
-                  folder: str, number: int = 0) -> None:
+                  folder: str, number: int = 0, mode: str = NEW) -> None:
     """Write the ids and new ``columns`` of the rows that a load overwrote."""
     rows = target.limit(0) if matches is None else matches
-    write_table(rows.select(*[qcol(c) for c in (id_col, *columns)]), f"{folder}/updated/load={number}")
+    write_table(rows.select(*[qcol(c) for c in (id_col, *columns)]), f"{folder}/updated/load={number}", mode)
 
 
 def write_deleted(ids: DataFrame, id_col: str, folder: str, number: int = 0) -> None:
@@ -88,26 +91,25 @@ def keep_by_id(table: DataFrame, id_col: str, name: str, path: str, buckets: int
     """Write ``table`` to ``path`` in buckets of its ids, as catalog table ``name``, and read it back.
 
     With about 100 MB to a bucket, changes to any share of the rows are applied
-    bucket by bucket.  An earlier table of that name is replaced, so a repeated
-    write gives the same table.
+    bucket by bucket.  A name or folder that is taken is refused.
     """
     spark = table.sparkSession
-    (table.repartition(buckets, id_col).write.mode("overwrite").option("path", path)
+    (table.repartition(buckets, id_col).write.option("path", path)
      .bucketBy(buckets, id_col).sortBy(id_col).saveAsTable(name))
     return spark.table(name)
 
 
-def write_changes(result: LoadResult, folder: str, number: int = 0) -> None:
+def write_changes(result: LoadResult, folder: str, number: int = 0, mode: str = NEW) -> None:
     """Write what one load changed and the outcome of its steps under ``folder``."""
     kind = result.kind
     header = result.tables[kind.header]
-    write_table(result.summary(header.sparkSession), f"{folder}/steps/load={number}")
-    write_inserted(result.inserted, header, f"{folder}/{kind.header}", number)
+    write_table(result.summary(header.sparkSession), f"{folder}/steps/load={number}", mode)
+    write_inserted(result.inserted, header, f"{folder}/{kind.header}", number, mode)
     if result.update_columns:
         write_updated(result.matched, header, kind.header_id, result.update_columns,
-                      f"{folder}/{kind.header}", number)
+                      f"{folder}/{kind.header}", number, mode)
     if kind.child in result.tables:
-        write_inserted(result.children, result.tables[kind.child], f"{folder}/{kind.child}", number)
+        write_inserted(result.children, result.tables[kind.child], f"{folder}/{kind.child}", number, mode)
 
 
 def tables_after(kind: Kind, header: DataFrame, child: DataFrame | None, folder: str,

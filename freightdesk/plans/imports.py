@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from freightdesk.operators.changes import load_summary
 from freightdesk.operators.ids import assign_ids
 from freightdesk.plans.context import Job, card_job, request_job, statement_job, waybill_job
-from freightdesk.plans.history import LAST, tables_after, write_changes
+from freightdesk.plans.history import LAST, NEW, tables_after, write_changes
 from freightdesk.plans.loads import LoadResult, error_text, run_load
 from freightdesk.plans.replay import IMPORT, replay
 from freightdesk.plans.reports import accepted_records, report_text, stage_batch, write_quarantine
@@ -48,17 +48,17 @@ def stage_reports(job: Job, text: DataFrame, run: str) -> DataFrame:
 
 
 def import_reports(job: Job, text: DataFrame | None = None, tables: str | None = None,
-                   number: int = 0) -> LoadResult:
+                   number: int = 0, mode: str = NEW) -> LoadResult:
     """Stage one kind's report files and load them.
 
-    The changes go to the run folder, or to ``tables`` as those of load ``number`` there.
+    The changes go to the run folder, or to ``tables`` as those of load ``number`` there, written with ``mode``.
     """
     run = new_run_dir(job.spark, f"import-{job.kind.folder}")
     if text is None:
         text = report_text(job.spark, job.folder, job.kind.folder, keep=True)
     staged = stage_reports(job, text, run)
     result = run_load(job.kind, job.spec, staged, job.header, job.child)
-    write_changes(result, tables or run, number)
+    write_changes(result, tables or run, number, mode)
     return result
 
 

@@ -8,6 +8,7 @@ that must not be loaded, and stage the acceptable waybill files.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -133,14 +134,17 @@ def stage_batch(spark: SparkSession, folder: str, kind: str, batch: DataFrame, c
     Earlier batches stay where they are, so results that read them still can.
     """
     path = stage(batch, f"{run}/staged/{kind}", columns=columns)
-    write_table(spark.createDataFrame([(folder, path)], "folder string, path string"), _pointer(spark, folder, kind))
+    pointer = spark.createDataFrame([(folder, path, datetime.now(timezone.utc))], "folder string, path string, staged timestamp")
+    write_table(pointer.coalesce(1), _pointer(spark, folder, kind), "append")
     return spark.read.parquet(path)
 
 
 def current_batch(spark: SparkSession, folder: str, kind: str) -> DataFrame | None:
     """The batch that was staged last from the report files of ``folder`` and kind, if any."""
     pointer = _pointer(spark, folder, kind)
-    return spark.read.parquet(spark.read.parquet(pointer).first()["path"]) if path_exists(spark, pointer) else None
+    if not path_exists(spark, pointer):
+        return None
+    return spark.read.parquet(spark.read.parquet(pointer).agg(F.max_by("path", "staged")).first()[0])
 
 
 def _pointer(spark: SparkSession, folder: str, kind: str) -> str:

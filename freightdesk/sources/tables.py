@@ -2,8 +2,8 @@
 
 Tables are addressed as ``{folder}/{name}.parquet`` for folder-based
 storage, which is how staged batches, target tables and the mapping are
-kept.  A staging table is replaced on every import (``stage``); a target
-table is never overwritten: loads write what they change to a new folder.
+kept.  Batches and changes go to folders of their own, and a folder that
+is taken is refused, so no write removes what another one left.
 """
 
 from __future__ import annotations
@@ -100,17 +100,17 @@ def overlong_cells_guard(df: DataFrame, limit: int = TEXT_LENGTH,
 
 def stage(df: DataFrame, path: str, limit: int = TEXT_LENGTH, fmt: str = "parquet",
           options: dict | None = None, columns: Iterable[str] | None = None) -> str:
-    """Replace the staging table at ``path`` with ``df`` (all text).
+    """Write ``df`` (all text) as the staging table at ``path``, which must be free.
 
     A cell of ``columns`` (all by default) over ``limit`` characters fails the
-    write, as a staging column of that width would.  ``fmt="jdbc"`` writes through JDBC with ``options``.
+    write, as a staging column of that width would.  ``fmt="jdbc"`` empties the
+    database table that ``options`` name and fills it again.
     """
-    guarded = overlong_cells_guard(df, limit, columns)
-    writer = guarded.write.mode("overwrite")
+    writer = overlong_cells_guard(df, limit, columns).write
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     if fmt == "jdbc":
-        writer.format("jdbc").save()
+        writer.mode("overwrite").option("truncate", True).format("jdbc").save()
     else:
         writer.format(fmt).save(path)
     return path
@@ -122,7 +122,7 @@ def append_rows(df: DataFrame, target: DataFrame) -> DataFrame:
         *[qcol(c) for c in target.columns])
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> str:
-    """Write ``df`` to ``path`` and return the path."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet") -> str:
+    """Write ``df`` to ``path`` and return the path; a path that is taken is refused unless ``mode`` says otherwise."""
     df.write.mode(mode).format(fmt).save(path)
     return path

@@ -61,6 +61,11 @@ def run_to_end(df: DataFrame, fn, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
+def write_again(df: DataFrame, path: str) -> None:
+    """Write what a batch adds to its stream's own folder; what a failed attempt at the batch left there is replaced."""
+    write_table(df, path, "overwrite")
+
+
 # -- report records -----------------------------------------------------------
 
 def path_bucket(path: Column, buckets: int) -> Column:
@@ -138,9 +143,9 @@ def state_batch(state: str, group: str, version: str, vtype):
         series, number = divmod(batch_id, MERGE_EVERY)
         if series and not number:
             before = latest_state(batch.sparkSession.read.parquet(f"{state}/series={series - 1}").drop("batch"))
-            write_table(before, f"{state}/series={series}/batch=-1")
+            write_again(before, f"{state}/series={series}/batch=-1")
         rows = batch.select("*", norm_text(F.col(group)).alias("__key"), convert(F.col(version), vtype).alias("__ts"))
-        write_table(latest_state(rows), f"{state}/series={series}/batch={batch_id}")
+        write_again(latest_state(rows), f"{state}/series={series}/batch={batch_id}")
 
     return process
 
@@ -195,7 +200,7 @@ def targets_before(job: Job, run: str, turn: int) -> tuple[str, int, DataFrame,
 
     if series and not number:
         for name, table in zip((kind.header, kind.child), tables(series - 1, MERGE_EVERY)):
-            write_table(table, f"{folder(series)}/{name}-whole")
+            write_again(table, f"{folder(series)}/{name}-whole")
     return folder(series), number, *tables(series, number)
 
 
@@ -248,15 +253,15 @@ def import_turn(spark: SparkSession, folder: str, run: str, batch: DataFrame, tu
     if not last:
         due = due.join(new.select("file_path").distinct(), "file_path", "left_anti")
     due = materialize(due)
-    write_table(every.join(due, "file_path", "left_anti"), f"{run}/waiting/turn={turn}")
+    write_again(every.join(due, "file_path", "left_anti"), f"{run}/waiting/turn={turn}")
     whole = materialize(R.decoded(every.join(due, "file_path", "left_semi")))
     job = waybill_job(spark, folder)
     tables, number, job.tables["bills"], job.tables["bill_cars"] = targets_before(job, run, turn)
     if not due.isEmpty():
-        result = import_reports(job, whole, tables, number)
-        write_table(result.changes, f"{run}/changes/turn={turn}")
-        write_table(whole.groupBy("file_path").agg(F.count("*").alias("records")), f"{run}/imports/turn={turn}")
-    write_table(spark.range(1), f"{run}/finished/turn={turn}")
+        result = import_reports(job, whole, tables, number, "overwrite")
+        write_again(result.changes, f"{run}/changes/turn={turn}")
+        write_again(whole.groupBy("file_path").agg(F.count("*").alias("records")), f"{run}/imports/turn={turn}")
+    write_again(spark.range(1), f"{run}/finished/turn={turn}")
 
 
 def import_stream(spark: SparkSession, folder: str, source: DataFrame, run: str) -> None:

@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import AnalysisException
 
 import compare as C
 from freightdesk.plans import archive, imports, statements, waybills
@@ -143,6 +144,9 @@ def test_changes_reach_a_table_kept_by_id_without_moving_it(spark, scratch):
     rows = spark.range(1000).selectExpr("id", "'old' AS state")
     name = f"kept_{os.path.basename(scratch).replace('-', '_')}"
     kept = keep_by_id(rows, "id", name, f"{scratch}/kept", 8)
+    for taken in ((name, f"{scratch}/other"), (f"{name}_2", f"{scratch}/kept")):
+        with pytest.raises(AnalysisException):
+            keep_by_id(rows.limit(0), "id", *taken, 8)
     write_inserted(spark.createDataFrame([(1000, "new")], "id long, state string"), kept, scratch)
     write_updated(spark.range(0, 1000, 2).selectExpr("id", "'even' AS state"), kept, "id", ["state"], scratch)
     write_deleted(spark.range(900, 1000).toDF("id"), "id", scratch)

@@ -93,7 +93,9 @@ def test_long_paths_can_be_staged(spark, scratch):
     batch = spark.createDataFrame([("p" * 300, "a")], "file_path string, cell string")
     assert spark.read.parquet(stage(batch, f"{scratch}/staged", columns=["cell"])).count() == 1
     with pytest.raises(Exception, match="longer than 255"):
-        stage(batch.withColumn("cell", F.col("file_path")), f"{scratch}/staged", columns=["cell"])
+        stage(batch.withColumn("cell", F.col("file_path")), f"{scratch}/overlong", columns=["cell"])
+    with pytest.raises(Exception, match="already exists"):
+        stage(batch, f"{scratch}/staged", columns=["cell"])
 
 
 def test_statement_files_are_replayed_in_order(spark, sf001, scratch):

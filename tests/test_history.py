@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from freightdesk.plans import imports
 from freightdesk.plans.context import waybill_job
 from freightdesk.plans.history import tables_after, with_changes, write_changes, write_inserted, write_updated
@@ -26,7 +29,10 @@ def test_changes_apply_in_order_and_leave_the_base_alone(spark, scratch):
     assert state(0) == [(1, "a", "x"), (2, "b", "y")]
     assert state(1) == [(1, "a1", "x"), (2, "b", "y"), (3, "c1", None)]
     assert state(2) == [(1, None, "x"), (2, "b", "y"), (3, "c1", None)]
-    write_updated(None, base, "id", ["state"], scratch, 1)  # repeated, and failed this time
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_updated(None, base, "id", ["state"], scratch, 1)
+    assert state(2) != state(1)
+    write_updated(None, base, "id", ["state"], scratch, 1, "overwrite")  # repeated, and failed this time
     assert state(2) == state(1)
 
 
