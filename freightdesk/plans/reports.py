@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,10 +133,11 @@ def stage_batch(spark: SparkSession, folder: str, kind: str, batch: DataFrame, c
     """Stage ``batch`` in the run's own folder and make it the current batch of ``folder`` and kind.
 
     Earlier batches stay where they are, so results that read them still can.
+    Each entry of the list of batches has a folder of its own, so imports may run at once.
     """
     path = stage(batch, f"{run}/staged/{kind}", columns=columns)
     pointer = spark.createDataFrame([(folder, path, datetime.now(timezone.utc))], "folder string, path string, staged timestamp")
-    write_table(pointer.coalesce(1), _pointer(spark, folder, kind), "append")
+    write_table(pointer.coalesce(1), f"{_pointer(spark, folder, kind)}/entry={uuid4().hex}")
     return spark.read.parquet(path)
 
 

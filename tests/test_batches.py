@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +99,16 @@ def test_long_paths_can_be_staged(spark, scratch):
         stage(batch, f"{scratch}/staged", columns=["cell"])
 
 
+def test_batches_can_be_staged_at_once(spark, scratch):
+    def staged(number):
+        batch = spark.createDataFrame([(str(number),)], "cell string")
+        return reports.stage_batch(spark, scratch, "bill", batch, ["cell"], f"{scratch}/run-{number}").first()[0]
+
+    with ThreadPoolExecutor(6) as threads:
+        assert list(threads.map(staged, range(12))) == [str(n) for n in range(12)]
+    assert staged(12) == reports.current_batch(spark, scratch, "bill").first()[0] == "12"
+
+
 def test_statement_files_are_replayed_in_order(spark, sf001, scratch):
     """One report comes twice; the copy with the later date in its name has made-up states."""
     for name in ("statements", "statement_costs", "statement_stage", "field_rules"):
