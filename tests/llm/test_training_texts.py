@@ -44,6 +44,10 @@ def test_words_of_many_scripts(text, words):
     assert [data[a:b].decode() for a, b in zip(starts, ends)] == words.split()
 
 
+def test_the_character_table_is_built_once():
+    assert contamination._characters() is contamination._characters()
+
+
 def test_copies_in_scripts_without_spaces_are_found(spark):
     item = "春眠不觉晓处处闻啼鸟夜来风雨声花落知多少"
     docs = spark.createDataFrame([(1, f"他说：{item}。"), (2, "今天天气很好我们去公园散步吧")], "doc_id long, text string")
