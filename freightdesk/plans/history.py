@@ -20,14 +20,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightdesk.functions.convert import qcol
+from freightdesk.operators.changes import STEP_SCHEMA
 from freightdesk.operators.merge import apply_updates
 from freightdesk.plans.loads import LoadResult
 from freightdesk.presets import Kind
-from freightdesk.sources.tables import path_exists, write_table
+from freightdesk.session import output_root
+from freightdesk.sources.tables import matches, path_exists, write_table
 
 #: A number above that of any load.
 LAST = 1 << 31
@@ -117,3 +119,24 @@ def tables_after(kind: Kind, header: DataFrame, child: DataFrame | None, folder:
     """A kind's header and child tables as the loads numbered below ``loads`` left them."""
     return (with_changes(header, kind.header_id, f"{folder}/{kind.header}", loads),
             child if child is None else with_changes(child, kind.child_id, f"{folder}/{kind.child}", loads))
+
+
+def load_outcomes(spark: SparkSession, root: str | None = None) -> DataFrame:
+    """What each step of every load under ``root`` did, or why it failed.
+
+    ``root`` is the session's output folder unless given. ``folder`` names the
+    load's own folder there, as ``tables_after`` takes it, and ``load`` its
+    number in it. A load that never started has no rows.
+    """
+    root = (root or output_root(spark)).rstrip("/")
+    # A stream keeps the changes of its imports one level further down.
+    found = [p for p in (f"{root}/*/steps/load=*", f"{root}/*/tables/*/steps/load=*") if matches(spark, p)]
+    if not found:
+        return spark.createDataFrame([], STEP_SCHEMA).select(
+            F.lit("").alias("folder"), F.lit(0).alias("load"), "*")
+    steps = spark.read.schema(STEP_SCHEMA).option("recursiveFileLookup", True).parquet(*found)
+    place = r"([^/]+(?:/tables/[^/]+)?)/steps/load=(\d+)/"
+    # Spark gives paths as URLs, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return steps.select(F.regexp_extract(path, place, 1).alias("folder"),
+                        F.regexp_extract(path, place, 2).cast("int").alias("load"), *steps.columns)

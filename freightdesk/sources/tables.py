@@ -33,6 +33,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path on the session's file system matches the glob ``pattern``."""
+    p, fs = _hadoop_path(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file (not a folder) on the session's file system."""
     p, fs = _hadoop_path(spark, path)

@@ -9,7 +9,14 @@ from pyspark.errors import AnalysisException
 
 from freightdesk.plans import imports
 from freightdesk.plans.context import waybill_job
-from freightdesk.plans.history import tables_after, with_changes, write_changes, write_inserted, write_updated
+from freightdesk.plans.history import (
+    load_outcomes,
+    tables_after,
+    with_changes,
+    write_changes,
+    write_inserted,
+    write_updated,
+)
 from freightdesk.plans.loads import run_load
 from freightdesk.streaming import jobs as streams
 
@@ -47,6 +54,22 @@ def test_written_changes_give_the_tables_of_the_load(spark, sf0001, scratch):
     assert rows == cars.count() - job.child.count()
 
 
+def test_outcomes_of_all_loads_are_read_with_their_folders(spark, sf0001, scratch):
+    assert load_outcomes(spark, scratch).collect() == []
+    job = waybill_job(spark, sf0001)
+    result = run_load(job.kind, job.spec, job["bill_stage"], job.header, job.child)
+    write_changes(result, f"{scratch}/first+second load")
+    result.steps[2].error = "made up for the test"
+    write_changes(result, f"{scratch}/first+second load", 1)
+    write_changes(result, f"{scratch}/stream/tables/00003", 12)
+    found = load_outcomes(spark, scratch)
+    assert {(r.folder, r.load, r.error) for r in found.where("step_no = 3").collect()} == {
+        ("first+second load", 0, None), ("first+second load", 1, "made up for the test"),
+        ("stream/tables/00003", 12, "made up for the test")}
+    one = found.where("folder = 'first+second load' AND load = 1").drop("folder", "load")
+    assert contents(one) == contents(result.summary(spark))
+
+
 def test_import_stream_merges_its_tables_now_and_then(spark, sf0001, scratch, monkeypatch):
     """Files that arrive one by one give the same tables, merged or not."""
     records = spark.read.parquet(f"{sf0001}/report_records.parquet").filter("file_path LIKE '%/bill/%'")
