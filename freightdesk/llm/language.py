@@ -110,7 +110,8 @@ def train(labelled: DataFrame, docs: int = TRAIN_DOCS) -> Model:
     total = usable.count()
     share = F.greatest(F.lit(docs / max(total, 1)), LANGUAGE_DOCS / F.count("*"))
     shares = usable.groupBy("lang").agg(share.alias("share"))
-    chosen = usable.select("doc_id", "lang", "text").join(shares, "lang").where(
+    # One row for each language, of which the model holds a column of weights: far less than the model itself.
+    chosen = usable.select("doc_id", "lang", "text").join(F.broadcast(shares), "lang").where(
         F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * F.col("share"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
