@@ -5,8 +5,8 @@ is cut into partitions of equal size with few links between them. A small
 classifier learns from the sample where a vector's neighbours lie. It puts every
 vector into its most probable partition, and sends a query to the several most
 probable ones, whose members are then ranked by their exact cosine. How many
-partitions a query needs is measured: some of the sample's vectors are compared
-with all others, and enough partitions are searched to find their true neighbours.
+partitions the queries of a search need is measured: some of them are compared
+with all vectors, and enough partitions are searched to find their true neighbours.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from freightdesk.session import materialize
 SAMPLE_ROWS, SAMPLE_VALUES, ROWS_A_PARTITION, MAX_PARTITIONS = 16_384, 1 << 20, 64, 256
 #: Links of a vector in the graph.
 LINKS = 16
-#: Vectors compared with all others to set the number of partitions searched, and the share of neighbours to find.
+#: Queries compared with all vectors to set the number of partitions searched, and the share of neighbours to find.
 TRIALS, TARGET = 256, 0.95
 #: Rows of a partition, and queries, that one task compares.
 CELL_ROWS = 16_384
@@ -37,7 +37,6 @@ _SEED = 20
 class Index(NamedTuple):
     rows: DataFrame  # id, vector, partition
     router: np.ndarray
-    searched: int
     copies: int
 
 
@@ -185,8 +184,7 @@ def build_index(rows: DataFrame, key: str, column: str, k: int) -> Index | None:
         router = train_router(near, targets)
     same = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id")
     first = whole.withColumn("copy", F.dense_rank().over(same)).where(F.col("copy") <= k + 1).drop("copy")
-    placed = materialize(_placed(first, router))
-    return Index(placed, router, _partitions_needed(placed, router, sample[:TRIALS], k), k)
+    return Index(materialize(_placed(first, router)), router, k)
 
 
 def _placed(rows: DataFrame, router: np.ndarray) -> DataFrame:
@@ -200,17 +198,24 @@ def _placed(rows: DataFrame, router: np.ndarray) -> DataFrame:
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, vector {vector}, part int")
 
 
-def _partitions_needed(placed: DataFrame, router: np.ndarray, trials: np.ndarray, k: int) -> int:
-    """How many partitions hold the target share of the trial vectors' true neighbours among all rows."""
+# -- searches ---------------------------------------------------------------------
+
+def _partitions_needed(index: Index, asked: DataFrame, k: int) -> int:
+    """How many partitions hold the target share of the true neighbours of some of the queries in ``asked``."""
+    router = index.router
     if router.shape[1] == 1:
         return 1
-    near = unit(trials)
+    trials = asked.orderBy(F.xxhash64("query_id", F.lit(_SEED))).limit(TRIALS).select("query_id", "vector").collect()
+    if not trials:
+        return 1
+    own, vectors = np.array([r[0] for r in trials]), np.array([r[1] for r in trials], float)
+    near = unit(vectors)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores, parts = np.full((len(near), k), -np.inf), np.zeros((len(near), k), np.int32)
         for part, matrix in blocks(batches, "vector"):
             found = near @ unit(matrix).T
-            found[found > 1 - 1e-9] = -np.inf  # the trial vector itself
+            found[own[:, None] == part.column("id").to_numpy(zero_copy_only=False)] = -np.inf
             scores = np.hstack([scores, found])
             parts = np.hstack([parts, np.broadcast_to(part.column("part").to_numpy(), found.shape)])
             best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
@@ -218,18 +223,16 @@ def _partitions_needed(placed: DataFrame, router: np.ndarray, trials: np.ndarray
         trial, place = np.nonzero(scores > -np.inf)
         yield pa.record_batch([trial.astype(np.int32), scores[trial, place], parts[trial, place]], ["trial", "score", "part"])
 
-    found = placed.select("vector", "part").mapInArrow(compared, "trial int, score double, part int")
+    found = index.rows.mapInArrow(compared, "trial int, score double, part int")
     rank = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score")))
     true = np.array(found.withColumn("rank", rank).where(F.col("rank") <= k).select("trial", "part").collect(), np.int64)
     if not len(true):
         return router.shape[1]
-    order = np.argsort(probable(router, trials), axis=1)
+    order = np.argsort(probable(router, vectors), axis=1)
     ranks = np.sort(order[true[:, 0], true[:, 1]])
     return int(ranks[int(np.ceil(TARGET * len(ranks))) - 1]) + 1
 
 
-# -- searches ---------------------------------------------------------------------
-
 def search(index: Index, queries: DataFrame, key: str, column: str, k: int) -> DataFrame:
     """The ``k`` nearest indexed vectors of each query: (query_id, rank, id, score), nearest first.
 
@@ -240,29 +243,32 @@ def search(index: Index, queries: DataFrame, key: str, column: str, k: int) -> D
     """
     if k > index.copies:
         raise ValueError(f"the index was built for up to {index.copies} neighbours")
-    router, searched = index.router, index.searched
+    router = index.router
     length = len(router) - 1
     asked = queries.select(F.col(key).alias("query_id"), F.col(column).alias("vector"))
     asked = asked.where(F.col("query_id").isNotNull() & (F.size("vector") == length)
                         & F.forall("vector", lambda c: c.isNotNull() & (F.abs(c) < float("inf")))
                         & F.exists("vector", lambda c: c != 0))
 
+    asked = materialize(asked.withColumn("asked", F.col("vector")))
+    searched = _partitions_needed(index, asked, k)
+
     def routed(matrix: np.ndarray) -> list[pa.Array]:
         parts = probable(router, matrix)[:, :searched].astype(np.int32)
         return [pa.FixedSizeListArray.from_arrays(pa.array(parts.ravel()), parts.shape[1]).cast(pa.list_(pa.int32()))]
 
-    asked = materialize(asked.withColumn("asked", F.col("vector")))
     sent = with_computed(asked, "vector", "parts array<int>", routed).select(
         "query_id", "asked", F.explode("parts").alias("part"))
     # A partition with many rows or queries is compared in cells of bounded size.
     grid = F.broadcast(index.rows.groupBy("part").agg(_cells().alias("chunks")).join(
         sent.groupBy("part").agg(_cells().alias("turns")), "part"))
     members = index.rows.join(grid, "part").select(
-        "part", F.pmod(F.xxhash64("id"), "chunks").alias("chunk"),
+        "part", F.pmod(F.xxhash64("id"), "chunks").cast("int").alias("chunk"),
         F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"), "id", "vector")
     sent = sent.join(grid, "part").select(
         "part", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"),
-        F.pmod(F.xxhash64("query_id"), "turns").alias("turn"), "query_id", "asked")
+        F.pmod(F.xxhash64("query_id"), "turns").cast("int").alias("turn"), "query_id", "asked")
+    # Both sides' cells must have the same types: equal numbers of other types may go to other tasks and never meet.
     kinds = {c: t.schema[c].dataType.simpleString() for t, c in ((sent, "query_id"), (members, "id"))}
     cell = ["part", "chunk", "turn"]
     found = members.groupBy(*cell).cogroup(sent.groupBy(*cell)).applyInArrow(

@@ -178,6 +178,28 @@ def test_a_crowded_partition_is_searched_in_cells(spark, scratch, monkeypatch):
     assert {(r.query_id, r.rank, r.vec_id) for r in split} == whole and len(split) == len(whole)
 
 
+def test_partitions_compared_by_different_tasks_are_all_searched(spark, scratch):
+    rng = np.random.default_rng(6)
+    folder = made_up(spark, scratch, [(i, rng.normal(size=8).tolist(), 1) for i in range(2000)])
+    true = true_neighbours(stored(spark, folder))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = queries.nearest_vectors(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r.vec_id in {i for i, _ in true[r.query_id][:5]} for r in found) >= 0.9 * 5 * len(true)
+
+
+def test_queries_unlike_the_other_vectors_find_their_neighbours(spark, scratch):
+    rng = np.random.default_rng(7)
+    centres = rng.normal(size=(30, 8))
+    rows = [(i, (rng.normal(size=8) if i % 50 == 0 else centres[i % 30] + 0.1 * rng.normal(size=8)).tolist(), 1) for i in range(3000)]
+    folder = made_up(spark, scratch, rows)
+    true = true_neighbours(stored(spark, folder))
+    found = queries.nearest_vectors(spark, folder).collect()
+    assert sum(r.vec_id in {i for i, _ in true[r.query_id][:5]} for r in found) >= 0.9 * 5 * len(true)
+
+
 def test_partitions_of_a_graph_are_balanced():
     rng = np.random.default_rng(3)
     centres = np.eye(8)[np.arange(800) % 8]
