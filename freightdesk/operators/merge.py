@@ -32,6 +32,11 @@ def cell(rule: FieldRule) -> Column:
     return qcol(rule.src_field)
 
 
+def distinct_cells(rules: Sequence[FieldRule]) -> list[Column]:
+    """The staged cells that ``rules`` read, each once."""
+    return [qcol(f) for f in dict.fromkeys(r.src_field for r in rules)]
+
+
 def converted(rule: FieldRule, table: TableSpec, spec: LoadSpec) -> Column:
     """A rule's staged cell converted to its target column's type."""
     f = table.field(rule.dst_field)
@@ -329,11 +334,12 @@ def child_candidates(staged: DataFrame, parent: DataFrame, child: DataFrame, spe
     pid = spec.parent_id
     if latest is None:
         latest = latest_rows(staged, spec, status=True)
-    keyed = with_staged_keys(latest, keys, header, spec)
+    # Only the cells that children need go through the joins.
+    keyed = with_staged_keys(latest, keys, header, spec).select(*kn, *distinct_cells(spec.child_rules))
     pk = stored_keys(parent, keys, header, spec,
                      extra=[qcol(header.id_column).alias(pid)] +
                      [qcol(c).alias(f"__parent_{c}") for c in parent_cols])
-    with_parent = attach_parent_id(keyed, pk, kn)
+    with_parent = attach_parent_id(keyed, pk, kn).drop(*kn)
     ck_rules = spec.child_key_rules
     ckn = [r.dst_field for r in ck_rules]
     with_ck = with_parent.select("*", *[converted(r, ctable, spec).alias(f"__ck_{r.dst_field}")

@@ -13,12 +13,14 @@ from freightdesk.operators.changes import net_changes
 from freightdesk.operators.ids import assign_ids
 from freightdesk.operators.merge import (
     apply_updates,
+    child_candidates,
     insert_children,
     insert_cost_lines,
     insert_new,
     new_rows,
     update_matches,
 )
+from freightdesk.plans.context import waybill_job
 from freightdesk.sources.tables import append_rows
 from freightdesk.spec import FieldRule, LoadSpec, TableSpec
 
@@ -229,3 +231,10 @@ def test_spec_rejects_shared_cost_ids():
         assert "share cost id 1" in str(e)
     else:
         raise AssertionError("a mapping giving two fee columns one cost id must be rejected")
+
+
+def test_joins_carry_only_the_cells_that_are_written(spark, sf0001):
+    job = waybill_job(spark, sf0001)
+    wagons = child_candidates(job["bill_stage"], job.header, job.child, job.spec)
+    plan = wagons._jdf.queryExecution().optimizedPlan().toString()
+    assert "loaded_weight_kg" in plan and "consignor_name" not in plan
