@@ -226,7 +226,8 @@ def insert_candidates(staged: DataFrame, target: DataFrame, spec: LoadSpec,
     kn = key_names(len(keys))
     if latest is None:
         latest = latest_rows(staged, spec, status=True)
-    keyed = with_staged_keys(latest, keys, header, spec)
+    # Only the cells that headers need go through the joins.
+    keyed = with_staged_keys(latest.select(*distinct_cells(spec.header_rules)), keys, header, spec)
     out_cols = [r.dst_field for r in spec.header_rules]
     stored = stored_keys(target, keys, header, spec)
     fresh = new_rows(keyed, stored, kn)

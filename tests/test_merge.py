@@ -14,6 +14,7 @@ from freightdesk.operators.ids import assign_ids
 from freightdesk.operators.merge import (
     apply_updates,
     child_candidates,
+    insert_candidates,
     insert_children,
     insert_cost_lines,
     insert_new,
@@ -236,5 +237,7 @@ def test_spec_rejects_shared_cost_ids():
 def test_joins_carry_only_the_cells_that_are_written(spark, sf0001):
     job = waybill_job(spark, sf0001)
     wagons = child_candidates(job["bill_stage"], job.header, job.child, job.spec)
-    plan = wagons._jdf.queryExecution().optimizedPlan().toString()
-    assert "loaded_weight_kg" in plan and "consignor_name" not in plan
+    headers = insert_candidates(job["bill_stage"], job.header, job.spec)
+    plans = [rows._jdf.queryExecution().optimizedPlan().toString() for rows in (wagons, headers)]
+    assert ["consignor_name" in plan for plan in plans] == [False, True]
+    assert ["loaded_weight_kg" in plan for plan in plans] == [True, False]
