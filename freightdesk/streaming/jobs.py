@@ -35,6 +35,8 @@ from freightdesk.sources import reports as R
 from freightdesk.sources.tables import is_file, path_exists, table_path, write_table
 
 BUCKETS = 64
+#: Files that wait are taken together up to this size: every batch costs several jobs, however little it brings.
+BATCH_BYTES = 1 << 30
 #: Batches after which a stream's changes are merged; an even number.
 MERGE_EVERY = 100
 CELL_COLUMNS = ["file_path", "record_no", "position", "column_name", "value"]
@@ -42,10 +44,10 @@ CELL_TYPES = [("file_path", "string"), ("record_no", "int"), ("position", "int")
               ("column_name", "string"), ("value", "string")]
 
 
-def source_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
-    """A Parquet folder (or single file) read as a stream, ``max_files`` files per batch."""
+def source_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A Parquet folder (or single file) read as a stream, up to ``batch_bytes`` of files (at least one) per batch."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if is_file(spark, path):
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)

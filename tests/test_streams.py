@@ -51,15 +51,24 @@ def test_stream_matches_batch_and_survives_restart(spark, scratch):
     os.makedirs(src)
     write_batches(src)
     run = os.path.join(scratch, "run")
-    got = Counter(map(tuple, parse_record_stream(spark, source_stream(spark, src), run).collect()))
+    got = Counter(map(tuple, parse_record_stream(spark, source_stream(spark, src, 1), run).collect()))
     want = batch_cells(spark)
     assert got == want
     assert {k[0] for k in got} == {F_PATH}
     assert got[(F_PATH, 3, 2, "note", "x3")] == 1
-    again = parse_record_stream(spark, source_stream(spark, src), run)
+    again = parse_record_stream(spark, source_stream(spark, src, 1), run)
     assert Counter(map(tuple, again.collect())) == want
 
 
+def test_waiting_files_are_taken_in_one_batch(spark, scratch):
+    src = os.path.join(scratch, "records")
+    os.makedirs(src)
+    write_batches(src)
+    sizes = []
+    jobs.run_to_end(source_stream(spark, src), lambda batch, _: sizes.append(batch.count()), os.path.join(scratch, "progress"))
+    assert sizes == [sum(map(len, BATCHES))]
+
+
 def changes_of(spark, run):
     return Counter(map(tuple, spark.read.parquet(f"{run}/changes").drop("turn").collect()))
 
