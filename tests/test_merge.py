@@ -238,6 +238,6 @@ def test_joins_carry_only_the_cells_that_are_written(spark, sf0001):
     job = waybill_job(spark, sf0001)
     wagons = child_candidates(job["bill_stage"], job.header, job.child, job.spec)
     headers = insert_candidates(job["bill_stage"], job.header, job.spec)
-    plans = [rows._jdf.queryExecution().optimizedPlan().toString() for rows in (wagons, headers)]
+    plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in (wagons, headers)]
     assert ["consignor_name" in plan for plan in plans] == [False, True]
     assert ["loaded_weight_kg" in plan for plan in plans] == [True, False]
