@@ -239,13 +239,14 @@ def by_name(named: DataFrame, columns: Sequence[str], keep: Sequence[str] = ("fi
 
     A column missing from a file's header is NULL there; a header name not
     among ``columns`` is dropped.  No shuffle: each record carries its
-    header, so this is one projection.
+    header.  All cells are found in one expression, so later steps that use
+    a cell several times don't search the header again.
     """
     out = [qcol(c) for c in keep]
-    for c in columns:
-        idx = F.array_position(F.col("names"), F.lit(c)).cast("int")
-        out.append(F.when(idx > 0, F.get(F.col("fields"), idx - 1)).alias(c))
-    return named.select(*out)
+    wanted = F.array(*[F.lit(c) for c in columns]).cast("array<string>")
+    found = F.transform(wanted, lambda c: F.get(F.col("fields"), F.array_position(F.col("names"), c).cast("int") - 1))
+    return named.select(*out, found.alias("__cells")).select(
+        *out, *[F.get(F.col("__cells"), F.lit(i)).alias(c) for i, c in enumerate(columns)])
 
 
 def read_report(spark: SparkSession, paths: str | Sequence[str], sep: str = SEP,

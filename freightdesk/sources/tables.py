@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightdesk.functions.convert import TEXT_LENGTH, qcol
@@ -90,18 +90,16 @@ class Tables:
 
 def overlong_cells_guard(df: DataFrame, limit: int = TEXT_LENGTH,
                          columns: Iterable[str] | None = None) -> DataFrame:
-    """``df`` unchanged, but failing the write on a cell over ``limit`` characters."""
-    cols = list(columns or df.columns)
-    if not cols:
-        return df
-    too_long = F.lit(False)
-    for c in cols:
-        too_long = too_long | (F.length(qcol(c)) > limit)
-    first_bad = F.coalesce(*[F.when(F.length(qcol(c)) > limit, F.lit(c)) for c in cols])
-    check = F.when(too_long, F.raise_error(F.concat(
-        F.lit(f"cell longer than {limit} characters in column "), first_bad))).otherwise(
-        F.lit(True))
-    return df.filter(check)
+    """``df`` unchanged, but failing the write on a cell over ``limit`` characters.
+
+    Each cell is checked where it is selected: Spark would move a filter below
+    the selection and compute every cell again for it.
+    """
+    def checked(name: str) -> Column:
+        error = F.raise_error(F.lit(f"cell longer than {limit} characters in column {name}"))
+        return F.when(F.length(qcol(name)) > limit, error).otherwise(qcol(name))
+
+    return df.withColumns({c: checked(c) for c in columns or df.columns})
 
 
 def stage(df: DataFrame, path: str, limit: int = TEXT_LENGTH, fmt: str = "parquet",

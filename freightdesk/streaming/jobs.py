@@ -222,15 +222,13 @@ def unseen_records(batch: DataFrame, ledger: str, turn: int, buckets: int = BUCK
     spark, key = batch.sparkSession, ["file_path", "record_no"]
     bucket = path_bucket(F.col("file_path"), buckets)
     records = materialize(batch.dropDuplicates(key).withColumn("bucket", bucket))
-    if not path_exists(spark, ledger):
-        new = records.drop("bucket")
-    else:
+    new = records.drop("bucket")
+    if path_exists(spark, ledger):
         hit = [r[0] for r in records.select("bucket").distinct().collect()]
         seen = spark.read.parquet(ledger).where(F.col("bucket").isin(hit) & (F.col("turn") < turn)).drop("bucket", "turn")
-        new = materialize(records.drop("bucket").join(seen, key, "left_anti"))
+        new = materialize(new.join(seen, key, "left_anti"))
         headers = seen.where("record_no = 0").distinct()
-        new = new.unionByName(headers.join(new.select("file_path").distinct(), "file_path", "left_semi"))
-    new = materialize(new)
+        new = materialize(new.unionByName(headers.join(new.select("file_path").distinct(), "file_path", "left_semi")))
     kept = new.select(*key, F.when(F.col("record_no") == 0, F.col("record")).alias("record"),
                       F.lit(turn).alias("turn"), bucket.alias("bucket"))
     kept.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(ledger)

@@ -8,7 +8,9 @@ from collections import Counter
 import duckdb
 import pytest
 
+from freightdesk.session import materialize
 from freightdesk.sources import reports as R
+from freightdesk.sources.tables import overlong_cells_guard
 
 HEADER = "doc\tnote\tamount"
 
@@ -124,3 +126,15 @@ def test_read_report_cells_matches_brute_force(spark, sf001):
 
     got = Counter(tuple(r) for r in read_report_cells(spark, sf001).collect())
     assert got == python_cells(sf001)
+
+
+def test_width_check_finds_each_cell_once(spark):
+    """The check of cell widths must not search the headers again for every column."""
+    named = materialize(spark.createDataFrame(
+        [("f", 1, ["a", "b", "d"], ["1", "x" * 255]), ("g", 1, ["b", "a"], ["2", "3"])],
+        "file_path string, record_no int, names array<string>, fields array<string>"))
+    staged = overlong_cells_guard(R.by_name(named, ["b", "a", "c", "d"]), columns=["b", "a", "c", "d"])
+    assert sorted(map(tuple, staged.collect())) == [("f", 1, "x" * 255, "1", None, None), ("g", 1, "2", "3", None, None)]
+    assert staged._jdf.queryExecution().optimizedPlan().toString().count("array_position") == 1
+    with pytest.raises(Exception, match="cell longer than 254 characters in column b"):
+        overlong_cells_guard(R.by_name(named, ["b", "a"]), 254, ["b", "a"]).collect()
