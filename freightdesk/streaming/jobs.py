@@ -146,8 +146,12 @@ def state_batch(state: str, group: str, version: str, vtype):
         if series and not number:
             before = latest_state(batch.sparkSession.read.parquet(f"{state}/series={series - 1}").drop("batch"))
             write_again(before, f"{state}/series={series}/batch=-1")
-        rows = batch.select("*", norm_text(F.col(group)).alias("__key"), convert(F.col(version), vtype).alias("__ts"))
-        write_again(latest_state(rows), f"{state}/series={series}/batch={batch_id}")
+        rows = batch.select("*", norm_text(F.col(group)).alias("__key"), F.col(version).alias("__version"))
+        # Many rows share a version, so each text is read as a date once for its key, not for every row.
+        versions = materialize(rows.select("__key", "__version").distinct().withColumn(
+            "__ts", convert(F.col("__version"), vtype)))
+        latest = rows.join(latest_state(versions), ["__key", "__version"]).select(*batch.columns, "__key", "__ts")
+        write_again(latest, f"{state}/series={series}/batch={batch_id}")
 
     return process
 
@@ -160,8 +164,12 @@ def latest_state(rows: DataFrame) -> DataFrame:
 def current_state(spark: SparkSession, state: str) -> DataFrame:
     """The latest rows of every key, from the last series of batches."""
     rows = spark.read.parquet(state)
-    last = rows.agg(F.max("series")).first()[0]
-    return latest_state(rows.where(F.col("series") == (0 if last is None else last)))
+    last = rows.groupBy("series").agg(F.count_distinct("batch").alias("batches")).orderBy(F.desc("series")).first()
+    if last is None:
+        return rows
+    rows = rows.where(F.col("series") == last.series)
+    # What a single batch wrote is the latest already.
+    return rows if last.batches == 1 else latest_state(rows)
 
 
 def stream_latest_waybill_state(spark: SparkSession, folder: str) -> DataFrame:

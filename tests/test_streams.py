@@ -124,3 +124,13 @@ def test_latest_state_writes_only_each_batchs_rows(spark, scratch, monkeypatch):
     expected = Counter(r for b in range(5) for r in rows[b * 12:][:14] if r[0] and r[1] and int(r[1].split(".")[0]) == latest[r[0]])
     found = jobs.current_state(spark, scratch).select("key", "version", "note").collect()
     assert Counter(map(tuple, found)) == expected
+
+
+def test_what_one_batch_wrote_is_not_merged_again(spark, scratch):
+    """Made-up versions, one date written in two ways."""
+    rows = [("k", "1.2.2012", "a"), ("k", "01.02.2012", "b"), ("k ", "31.01.2012", "c"), ("m", " ", "d"), ("m", "1.1.2012", "e")]
+    jobs.state_batch(scratch, "key", "version", T.TimestampNTZType())(
+        spark.createDataFrame(rows, "key string, version string, note string"), 0)
+    state = jobs.current_state(spark, scratch)
+    assert sorted(r.note for r in state.collect()) == ["a", "b", "e"]
+    assert "Join" not in state._jdf.queryExecution().optimizedPlan().toString()
