@@ -38,7 +38,10 @@ def files_of(base: DataFrame) -> list[tuple[str, int, int]]:
 
 
 def placed(base: DataFrame, files: list[tuple[str, int, int]], name: str, first: int = 1) -> DataFrame:
-    """The rows in ``files`` with their place among all rows, counted from ``first``, as ``name``."""
+    """The rows in ``files`` with their place among all rows, counted from ``first``, as ``name``.
+
+    The list of files goes to the rows: Spark can't tell that it is short, and would shuffle them all for it.
+    """
     columns = [F.col(f"`{c}`") for c in base.columns]
     schema = T.StructType([
         T.StructField("__file", T.StringType(), False),
@@ -46,7 +49,7 @@ def placed(base: DataFrame, files: list[tuple[str, int, int]], name: str, first:
     ])
     table = base.sparkSession.createDataFrame([(file, start + first) for file, start, _ in files], schema)
     tagged = base.select(F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"), *columns)
-    return tagged.join(table, "__file").select((F.col("__start") + F.col("__row")).cast("bigint").alias(name), *columns)
+    return tagged.join(F.broadcast(table), "__file").select((F.col("__start") + F.col("__row")).cast("bigint").alias(name), *columns)
 
 
 def assign_ids_counted(df: DataFrame, start: int, id_col: str) -> tuple[DataFrame, int]:

@@ -113,6 +113,18 @@ def test_ids_stay_when_rows_are_read_in_other_partitions(spark):
     assert [r["row_id"] for r in read[0]] == list(range(1, 8001))
 
 
+def test_reading_rows_with_ids_does_not_shuffle_them(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    limit = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as for rows that are too large to be sent
+    try:
+        rows = assign_ids(spark.range(0, 100, numPartitions=3).select(F.col("id").alias("x")), 0, "row_id")
+        assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.row_id for r in rows.collect()) == list(range(1, 101))
+    finally:
+        spark.conf.set(setting, limit)
+
+
 def test_bad_cell_counts_only_where_a_row_matches(spark):
     rules = cases.HEADER_RULES + (FieldRule(4, "Src", "place", "docs", "station", update=True),)
     spec = LoadSpec("Src", TableSpec("docs", cases.HEADER, "doc_id"), rules)
