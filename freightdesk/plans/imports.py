@@ -20,7 +20,7 @@ from freightdesk.operators.ids import assign_ids
 from freightdesk.plans.context import Job, card_job, request_job, statement_job, waybill_job
 from freightdesk.plans.history import LAST, NEW, tables_after, write_changes
 from freightdesk.plans.loads import LoadResult, error_text, run_load
-from freightdesk.plans.replay import IMPORT, replay
+from freightdesk.plans.replay import IMPORT, replay, shuffled
 from freightdesk.plans.reports import accepted_records, report_text, stage_batch, write_quarantine
 from freightdesk.session import materialize, new_run_dir
 from freightdesk.sources import checks
@@ -107,6 +107,11 @@ def numbered_in_file_order(files: DataFrame) -> DataFrame:
     return assign_ids(ordered, 0, IMPORT).withColumn(IMPORT, F.col(IMPORT).cast("int"))
 
 
+def numbered(staged: DataFrame, imports: DataFrame) -> DataFrame:
+    """Staged rows with the ``import_no`` of their file; files that ``imports`` doesn't list are left out."""
+    return staged.join(shuffled(imports.select("file_path", IMPORT)), "file_path")
+
+
 def replay_in_file_order(job: Job) -> tuple[DataFrame, DataFrame]:
     """Import a kind's accepted files one at a time in file-date order; the final tables.
 
@@ -118,7 +123,7 @@ def replay_in_file_order(job: Job) -> tuple[DataFrame, DataFrame]:
     run = new_run_dir(spark, f"replay-{kind.name}")
     staged = stage_reports(job, report_text(spark, job.folder, kind.folder, keep=True), run)
     imports = numbered_in_file_order(staged.select("file_path").distinct())
-    replay(kind, job.spec, staged.join(imports, "file_path"), imports, job.header, job.child, run)
+    replay(kind, job.spec, numbered(staged, imports), imports, job.header, job.child, run)
     return tables_after(kind, job.header, job.child, run, LAST)
 
 
@@ -160,8 +165,8 @@ def replay_all_in_file_order(spark: SparkSession, folder: str) -> DataFrame:
         job = make(spark, folder)
         own = imports.where(F.col("kind") == job.kind.folder)
         try:
-            staged = stage_reports(job, text, f"{run}/{job.kind.name}").join(own.select("file_path", IMPORT), "file_path")
-            steps = replay(job.kind, job.spec, staged, own, job.header, job.child, f"{run}/{job.kind.name}")
+            staged = stage_reports(job, text, f"{run}/{job.kind.name}")
+            steps = replay(job.kind, job.spec, numbered(staged, own), own, job.header, job.child, f"{run}/{job.kind.name}")
         except ValueError as unusable:
             steps = own.select(IMPORT, F.lit(1).alias("step_no"), F.lit(0).cast("long").alias("rows_affected"),
                                F.lit(error_text(unusable)).alias("error"))

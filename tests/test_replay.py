@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -10,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import cases
+from freightdesk.plans import replay as replays
 from freightdesk.plans.history import LAST, tables_after, write_changes
+from freightdesk.plans.imports import numbered
 from freightdesk.plans.loads import run_load
 from freightdesk.plans.replay import IMPORT
 from freightdesk.plans.replay import replay as replay_imports
@@ -69,3 +72,31 @@ def test_one_pass_equals_one_import_after_another(spark, scratch, kind, spec, fi
         plain = [(head.drop("doc_id"), head.join(under, "doc_id").drop("doc_id", "line_id")) for head, under in tables]
         for one, other in zip(*plain):
             assert Counter(one.collect()) == Counter(other.collect())
+
+
+@pytest.mark.parametrize("kind,spec,fields", [
+    (LINES, replace(cases.child_spec(), dedupe=True), ["item", "note"]),
+    (COSTS, cases.cost_spec(), [f"fee{i}" for i in range(1, 6)]),
+])
+def test_joins_send_no_rows_through_the_driver(spark, scratch, monkeypatch, kind, spec, fields):
+    def written(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    rows, schema = made_up_imports(4, fields, 10_000)
+    staged = written("staged", [(f"/{r[0]}.txt", *r[1:]) for r in rows], schema.replace(f"{IMPORT} int", "file_path string"))
+    imports = written("imports", [(f"/{n}.txt", n) for n in range(1, 6)], f"file_path string, {IMPORT} int")
+    header = written("header", [(5, "A", 1, None, "old")], cases.HEADER)
+    child = written("child", [(3, 5, 7, None)], cases.CHILD if kind is LINES else cases.COSTS)
+    plans, write = [], replays.materialize
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df)
+
+    monkeypatch.setattr(replays, "materialize", recorded)
+    replay_imports(kind, replace(spec, rules=(*spec.rules, STATION)), numbered(staged, imports), imports, header, child,
+                   f"{scratch}/run")
+    assert sum("SortMergeJoin" in plan for plan in plans) == len(plans) == 7
+    # Only the short list of written files, from which ids are counted, is broadcast.
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)#", "".join(plans))) <= {"__file"}
